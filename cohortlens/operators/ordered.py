@@ -26,12 +26,19 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def bucket_of(df: DataFrame, order_col: str, buckets: int) -> Column:
-    """Range bucket of ``order_col``: how many sketch boundaries lie below the value."""
+def with_bucket(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: how many range boundaries lie below the value of ``order_col``.
+
+    The ``buckets - 1`` boundaries come from one approximate-quantile sketch of
+    the column, evaluated once as a scalar subquery, so the bucketing is a pure
+    function of the value and identical in every branch that uses it.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000)).scalar()
     value = F.col(order_col).cast("double")
-    return F.coalesce(F.size(F.filter(bounds, lambda b: b < value)), F.lit(0))
+    staged = df.withColumn("_bounds", bounds)
+    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
+    return staged.withColumn(BUCKET, F.greatest(bucket, F.lit(0))).drop("_bounds")
 
 
 def ordered_scan(df: DataFrame, order_col: str, *, by: Sequence[str] = (), sums: Sequence[str] = (),
@@ -42,11 +49,11 @@ def ordered_scan(df: DataFrame, order_col: str, *, by: Sequence[str] = (), sums:
     including this one) and ``tot_s`` (sum over the group).  For each ``p`` in
     ``products``: ``cumprod_p``.  For each ``l`` in ``leads``: ``next_l``, the
     value on the following row, NULL on the last row of the group.  A
-    ``_bucket`` column already present (from ``bucket_of``) is reused, so
+    ``_bucket`` column already present (from ``with_bucket``) is reused, so
     several scans over one table share one bucketing.
     """
     by = list(by)
-    staged = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket_of(df, order_col, buckets))
+    staged = df if BUCKET in df.columns else with_bucket(df, order_col, buckets)
     part = [*by, BUCKET]
     w_run = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     w_ord = Window.partitionBy(*part).orderBy(order_col)

@@ -72,9 +72,9 @@ def profile_tables(tables: Sequence[tuple[str, DataFrame]], quantile_method: str
             F.min(ln).cast("long").alias("min_len"),
             F.max(ln).cast("long").alias("max_len"),
             F.sum(F.when(ln == 0, 1).otherwise(0)).cast("long").alias("n_empty"),
-            F.sum(F.when((ln > 0) & F.col("value").rlike(r"^\s+$"), 1).otherwise(0)).cast("long").alias("n_whitespace"),
+            F.sum(F.when((ln > 0) & F.col("value").rlike(r"(?U)^\s+$"), 1).otherwise(0)).cast("long").alias("n_whitespace"),
         )
-        uniq = (long.where(F.col("value").isNotNull()).groupBy("table_name", "variable", "value").agg()
+        uniq = (long.where(F.col("value").isNotNull()).select("table_name", "variable", "value").distinct()
                 .groupBy("table_name", "variable").agg(F.count(F.lit(1)).cast("long").alias("n_unique")))
         txt = stats.join(uniq, ["table_name", "variable"], "left").select(
             "table_name", "variable", F.lit("text").alias("kind"), "rows", "_n",

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ordered import BUCKET, bucket_of, ordered_scan
+from cohortlens.operators.ordered import BUCKET, ordered_scan, with_bucket
 
 Z95 = 1.959964
 MEDIAN_TOLERANCE = 1.5e-8
@@ -40,7 +40,7 @@ def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by
         F.sum(F.when(F.col(event_col) == 1, 1).otherwise(0)).cast("long").alias("n_event"),
         F.sum(F.when(F.col(event_col) == 0, 1).otherwise(0)).cast("long").alias("n_censor"),
     )
-    staged = per_time.withColumn(BUCKET, bucket_of(per_time, "time", buckets))
+    staged = with_bucket(per_time, "time", buckets)
     at_risk = ordered_scan(staged, "time", by=by, sums=["n_at"], buckets=buckets)
     at_risk = at_risk.withColumn("n_risk", (F.col("tot_n_at") - F.col("cum_n_at") + F.col("n_at")).cast("long"))
     nr = F.col("n_risk").cast("double")
