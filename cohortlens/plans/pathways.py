@@ -15,6 +15,9 @@ from cohortlens.functions import canonical_id, contains_sentinel, dose_group, ho
 from cohortlens.functions.codes import CHEMO_DRUG, STUDY_DRUG
 from cohortlens.operators.flow import flow_nodes, index_links, linked_rows, therapy_lines, transition_links
 from cohortlens.operators.quantiles import exact_quantiles, qcol
+from cohortlens.plans.sqlparts import EPISODES, FEEDS, LINES, LINKED, cohort_keys, lines_over, nodes_over
+from cohortlens.plans.sqlparts import dose_group as sql_dose_group
+from cohortlens.plans.sqlparts import parse_date as sql_parse_date
 from cohortlens.sources import publish, publish_csv, read_extract
 
 FEED_STUDY, FEED_CHEMO, FEED_HORMONE = 0, 1, 2
@@ -194,3 +197,90 @@ def partial_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     held = feeds.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "patid", "feed", "verno", "pageno", "recordno", "start_text", "end_text", "reason")
     return publish(held, data_dir, "partial_date_quarantine")
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name): each
+# constant states the result of the job of the same name, for tests.
+
+THERAPY_EPISODES_SQL = f"WITH {EPISODES} SELECT * FROM episodes"
+
+PATIENT_THERAPY_LINES_SQL = f"""WITH {LINES}
+SELECT patid, feed, drug, start_date, end_date, line, label, next_label, next_start FROM lines"""
+
+TREATMENT_PATHWAY_LINKS_SQL = f"""WITH {LINES}, {LINKED},
+links AS (SELECT label AS source, next_label AS target, count(*) AS n FROM linked GROUP BY ALL)
+{nodes_over('links')}
+SELECT l.source, l.target, l.n, s.node_id AS source_id, t.node_id AS target_id
+FROM links l LEFT JOIN nodes s ON s.name = l.source LEFT JOIN nodes t ON t.name = l.target"""
+
+TREATMENT_PATHWAY_NODES_SQL = f"""WITH {LINES}, {LINKED},
+links AS (SELECT label AS source, next_label AS target, count(*) AS n FROM linked GROUP BY ALL)
+{nodes_over('links')}
+SELECT node_id, name, line, drug, inflow, outflow, total, display, colour FROM nodes"""
+
+OVERLAPPING_THERAPY_EPISODES_SQL = f"""WITH {LINES}
+SELECT patid, feed, drug, start_date, end_date, line, label, next_label, next_start FROM lines
+WHERE start_date <= next_start AND next_start < end_date"""
+
+THERAPY_LINES_WIDE_SQL = f"""WITH {LINES}
+SELECT patid, {", ".join(
+    f"CASE WHEN count(*) FILTER (WHERE line = {k}) > 0 THEN array_to_string(list_sort(list_distinct("
+    f"list(drug) FILTER (WHERE line = {k}))), '+') END AS line_{k}" for k in range(1, 7))},
+       count(DISTINCT line) AS n_lines
+FROM lines WHERE line IS NOT NULL AND drug IS NOT NULL GROUP BY patid"""
+
+_POPULATION_LINES = f"""WITH {LINES},
+cohort AS ({cohort_keys()}),
+tagged AS (
+  SELECT 'all' AS population, * FROM lines
+  UNION ALL
+  SELECT 'cohort' AS population, l.* FROM lines l
+  WHERE CASE WHEN length(l.patid) >= 10 THEN l.patid ELSE lpad(l.patid, 10, '0') END IN (SELECT patid FROM cohort)
+),
+pop_links AS (
+  SELECT population, label AS source, next_label AS target, count(*) AS n FROM tagged
+  WHERE drug <> 'Cabz' AND label IS NOT NULL AND next_label IS NOT NULL GROUP BY ALL
+)"""
+
+PATHWAY_FLOWS_BY_COHORT_SQL = _POPULATION_LINES + "\nSELECT population, source, target, n FROM pop_links"
+
+PATHWAY_NODES_BY_COHORT_SQL = (_POPULATION_LINES + nodes_over("pop_links", "population")
+                               + "\nSELECT population, node_id, name, line, drug, inflow, outflow, total, display, "
+                                 "colour FROM nodes")
+
+PATHWAY_FLOWS_BY_DOSE_GROUP_SQL = f"""WITH {LINES},
+groups AS (
+  SELECT CASE WHEN length(patid) >= 10 THEN patid ELSE lpad(patid, 10, '0') END AS key,
+         {sql_dose_group('fstdosen')} AS trtgrp FROM baseline WHERE fstdosen IS NOT NULL
+)
+SELECT g.trtgrp, l.label AS source, l.next_label AS target, count(*) AS n
+FROM lines l JOIN groups g ON g.key = CASE WHEN length(l.patid) >= 10 THEN l.patid ELSE lpad(l.patid, 10, '0') END
+WHERE l.drug <> 'Cabz' AND l.label IS NOT NULL AND l.next_label IS NOT NULL AND g.trtgrp IS NOT NULL
+GROUP BY ALL"""
+
+PATHWAY_SEQUENCE_COUNTS_SQL = f"""WITH {EPISODES},
+unique_episodes AS (SELECT DISTINCT * FROM episodes) {lines_over('unique_episodes', 'ulines')},
+seqs AS (
+  SELECT patid, string_agg(drug, '>' ORDER BY start_date, feed, recordno, pageno, verno, drug, end_date NULLS LAST,
+                           start_text, end_text NULLS LAST) AS sequence
+  FROM ulines WHERE line IS NOT NULL AND drug IS NOT NULL GROUP BY patid
+)
+SELECT sequence, count(*) AS patients, list_contains(string_split(sequence, '>'), 'Cabz') AS has_study_drug
+FROM seqs GROUP BY sequence"""
+
+TRANSITION_GAP_DAYS_SQL = f"""WITH {LINES}, {LINKED}
+SELECT label AS source, next_label AS target, count(*) AS n, count(next_start - start_date) AS n_gap,
+       min(next_start - start_date) AS min_gap, max(next_start - start_date) AS max_gap,
+       median(next_start - start_date) AS median_gap, avg(next_start - start_date) AS mean_gap
+FROM linked GROUP BY ALL"""
+
+PARTIAL_DATE_QUARANTINE_SQL = f"""WITH {FEEDS}
+SELECT patid, feed, verno, pageno, recordno, start_text, end_text,
+       CASE WHEN start_text IS NULL THEN 'null_start'
+            WHEN feed <> 0 AND end_text IS NULL THEN 'null_end'
+            WHEN contains(start_text, '99') THEN 'sentinel_start'
+            WHEN feed <> 0 AND contains(end_text, '99') THEN 'sentinel_end'
+            ELSE 'unparsable_start' END AS reason
+FROM feeds
+WHERE start_text IS NULL OR (feed <> 0 AND end_text IS NULL) OR contains(start_text, '99')
+   OR (feed <> 0 AND contains(end_text, '99')) OR {sql_parse_date('start_text')} IS NULL"""
