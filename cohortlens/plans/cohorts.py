@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, dose_group, parse_date_text
 from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, profile_tables
+from cohortlens.plans.sqlparts import ADR_STOP, EXPOSURE, SUBJECT, canonical, cohort_population, numeric_profile
+from cohortlens.plans.sqlparts import text_profile
 from cohortlens.sources import publish, read_extract
 
 BASELINE_COLUMNS = ("patid", "fstdosen", "fstdosec", "fstdosec2", "fstdate", "enddate", "obsterm", "doses",
@@ -133,3 +135,33 @@ def exposure_baseline_reconciliation(spark: SparkSession, data_dir: str) -> Data
         (F.col("max_cyc") - F.col("dosecyc")).alias("cycle_diff"),
         (F.col("cumdose") - F.col("doses")).alias("dose_diff"))
     return publish(mismatches, data_dir, "exposure_baseline_mismatches")
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+SAFETY_COHORT_POPULATION_SQL = f"""WITH {cohort_population()}
+SELECT 'safety' AS population, patid FROM safety
+UNION ALL SELECT 'cohort' AS population, patid FROM cohort_pop"""
+
+DRUG_EXPOSURE_PER_PATIENT_SQL = f"WITH {EXPOSURE} SELECT patid, max_cyc, max_dur, cumdose FROM exposure"
+
+EXPOSURE_PROFILE_SQL = f"WITH {EXPOSURE} " + " UNION ALL ".join(
+    numeric_profile("exposure", c) for c in EXPOSURE_COLUMNS)
+
+ADR_DISCONTINUATION_FLAG_SQL = f"WITH {ADR_STOP} SELECT patid, adr_stop FROM adr"
+
+SUBJECT_ANALYSIS_TABLE_SQL = f"WITH {SUBJECT} SELECT * FROM subject"
+
+_SUBJECT_TEXT = ("patid", "fstdosec", "fstdosec2", "fstdate", "enddate", "trtgrp")
+SUBJECT_TABLE_PROFILE_SQL = f"WITH {SUBJECT} " + " UNION ALL ".join(
+    text_profile("subject", c) if c in _SUBJECT_TEXT else numeric_profile("subject", c, kinds=True)
+    for c in (*BASELINE_COLUMNS, *EXPOSURE_COLUMNS, "trtgrp", "adr_stop"))
+
+EXPOSURE_BASELINE_RECONCILIATION_SQL = f"""WITH {EXPOSURE},
+both_sides AS (
+  SELECT e.patid, e.max_cyc, b.dosecyc, e.cumdose, b.doses
+  FROM exposure e JOIN baseline b ON {canonical('b.patid')} = e.patid
+)
+SELECT patid, max_cyc, dosecyc, cumdose, doses, max_cyc - dosecyc AS cycle_diff, cumdose - doses AS dose_diff
+FROM both_sides
+WHERE coalesce(max_cyc <> dosecyc, false) OR coalesce(abs(cumdose - doses) > 0.5, false)
+   OR ((max_cyc IS NULL) <> (dosecyc IS NULL)) OR ((cumdose IS NULL) <> (doses IS NULL))"""

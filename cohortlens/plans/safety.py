@@ -41,6 +41,19 @@ from cohortlens.plans.cohorts import (
     safety_ids,
     subject_analysis_table,
 )
+from cohortlens.plans.sqlparts import (
+    AESI_CASE,
+    AESI_COUNT,
+    EXPOSURE,
+    REACTIONS,
+    REASSIGN_CASE,
+    REGROUP_CASE,
+    SUBJECT,
+    aesi_sql,
+    canonical,
+    cohort_population,
+    incidence_sql,
+)
 from cohortlens.sources import publish, read_extract
 
 INCIDENCE_COLUMNS = ("soc", "term", SUBTOTAL, "n_any", "pct_any", "n_g3", "pct_g3")
@@ -294,3 +307,81 @@ def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     out = normed.join(variants.where(F.col("variants") > 1), "norm_term", "inner").select(
         "com_e_pt_j", "norm_term", "events", "variants")
     return publish(out, data_dir, "term_spelling_variants")
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+_BASE = f"WITH {cohort_population()}, {REACTIONS}"
+_SAFETY_N = "SELECT count(*) FROM safety"
+_COHORT_N = "SELECT count(*) FROM cohort_pop"
+
+AESI_CATEGORY_PER_EVENT_SQL = f"""SELECT patid, com_e_pt_j, com_e_soc_j, {AESI_CASE} AS aesi,
+       CAST({AESI_COUNT} AS INTEGER) AS n_flags FROM adverse_events"""
+
+TERM_REGROUPING_SQL = f"""SELECT com_e_pt_j, com_e_soc_j, {REGROUP_CASE} AS term_grouped,
+       {REASSIGN_CASE} AS soc_grouped, count(*) AS n_events FROM adverse_events GROUP BY ALL"""
+
+DRUG_REACTION_FLAGS_SQL = _BASE + f"""
+SELECT {", ".join(REACTION_COLUMNS)} FROM reactions"""
+
+AE_INCIDENCE_COHORT_SQL = _BASE + incidence_sql("cohort", "com_e_soc_j", "com_e_pt_j", _COHORT_N)
+AE_INCIDENCE_COHORT_REGROUPED_SQL = _BASE + incidence_sql("cohort", "soc_grouped", "term_grouped", _COHORT_N)
+AE_INCIDENCE_ALL_SQL = _BASE + incidence_sql("all", "com_e_soc_j", "com_e_pt_j", _SAFETY_N)
+AE_INCIDENCE_ALL_REGROUPED_SQL = _BASE + incidence_sql("all", "soc_grouped", "term_grouped", _SAFETY_N)
+STREAMING_AE_INCIDENCE_SQL = _BASE + incidence_sql("all", "com_e_soc_j", "com_e_pt_j", _SAFETY_N, row_order=False)
+AESI_INCIDENCE_COHORT_SQL = _BASE + aesi_sql("cohort", _COHORT_N)
+AESI_INCIDENCE_ALL_SQL = _BASE + aesi_sql("all", _SAFETY_N)
+
+AE_INCIDENCE_BY_DOSE_GROUP_SQL = f"""WITH {SUBJECT}, {REACTIONS},
+groups AS (SELECT patid, trtgrp FROM subject WHERE trtgrp IS NOT NULL),
+sizes AS (SELECT trtgrp, count(*) AS n_g FROM groups GROUP BY trtgrp),
+per AS (
+  SELECT g.trtgrp, r.com_e_soc_j AS soc, r.com_e_pt_j AS term, r.patid, max(CAST(r.g3 AS INTEGER)) AS g3
+  FROM reactions r JOIN groups g USING (patid) WHERE r.population = 'cohort' GROUP BY ALL
+)
+SELECT p.trtgrp, soc, term, count(*) AS n_any, CAST(count(*) AS DOUBLE) * 100.0 / max(s.n_g) AS pct_any,
+       CAST(sum(g3) AS BIGINT) AS n_g3, CAST(sum(g3) AS DOUBLE) * 100.0 / max(s.n_g) AS pct_g3
+FROM per p JOIN sizes s USING (trtgrp) GROUP BY p.trtgrp, soc, term"""
+
+GRADE_DISTRIBUTION_BY_TERM_SQL = _BASE + """
+SELECT soc, term, CAST(worst_grade AS INTEGER) AS worst_grade, count(*) AS patients
+FROM (SELECT com_e_soc_j AS soc, com_e_pt_j AS term, patid, max(ctcgr) AS worst_grade FROM reactions
+      WHERE population = 'all' GROUP BY ALL)
+GROUP BY ALL"""
+
+TIME_TO_FIRST_ADR_SQL = _BASE + """
+SELECT patid, count(*) AS n_events, min(aebegday) AS first_day,
+       min(com_e_pt_j) FILTER (WHERE aebegday = fd) AS first_term
+FROM (SELECT *, min(aebegday) OVER (PARTITION BY patid) AS fd FROM reactions WHERE population = 'all')
+GROUP BY patid"""
+
+AE_ONSET_DAY_BY_TERM_SQL = _BASE + """
+SELECT com_e_pt_j, count(*) AS events, count(aebegday) AS n_day, median(aebegday) AS median_day,
+       min(aebegday) AS min_day, max(aebegday) AS max_day
+FROM reactions WHERE population = 'all' GROUP BY com_e_pt_j"""
+
+PATIENT_SAFETY_SUMMARY_SQL = f"""WITH {cohort_population()}, {REACTIONS},
+adr AS (SELECT DISTINCT {canonical('patid')} AS patid FROM adverse_events
+        WHERE saf = 1 AND aerl = 2 AND aeflg = 1 AND jettr4 = -1),
+per AS (
+  SELECT patid, count(*) AS n_events, sum(CAST(g3 AS BIGINT)) AS n_g3, count(DISTINCT com_e_pt_j) AS n_terms,
+         max(ctcgr) AS worst_grade
+  FROM reactions WHERE population = 'all' GROUP BY patid
+)
+SELECT s.patid, coalesce(p.n_events, 0) AS n_events, CAST(coalesce(p.n_g3, 0) AS BIGINT) AS n_g3,
+       coalesce(p.n_terms, 0) AS n_terms, CAST(p.worst_grade AS INTEGER) AS worst_grade,
+       s.patid IN (SELECT patid FROM adr) AS stopped
+FROM safety s LEFT JOIN per p USING (patid)"""
+
+EXPOSURE_ADJUSTED_EVENT_RATE_SQL = f"""WITH {cohort_population()}, {REACTIONS}, {EXPOSURE},
+total AS (SELECT CAST(sum(max_cyc) AS BIGINT) AS cycles FROM exposure WHERE patid IN (SELECT patid FROM safety))
+SELECT com_e_pt_j, count(*) AS events, count(DISTINCT patid) AS patients, max(t.cycles) AS exposure_cycles,
+       CAST(count(*) AS DOUBLE) * 100.0 / max(t.cycles) AS rate
+FROM reactions, total t WHERE population = 'all' GROUP BY com_e_pt_j"""
+
+ADR_DISCONTINUATION_BY_TERM_SQL = f"""WITH stops AS (
+  SELECT com_e_soc_j, com_e_pt_j, {canonical('patid')} AS patid FROM adverse_events
+  WHERE saf = 1 AND aerl = 2 AND aeflg = 1 AND jettr4 = -1
+)
+SELECT com_e_soc_j, com_e_pt_j, count(DISTINCT patid) AS patients, count(*) AS events,
+       CAST(count(DISTINCT patid) AS DOUBLE) * 100.0 / (SELECT count(DISTINCT patid) FROM stops) AS share
+FROM stops GROUP BY ALL"""

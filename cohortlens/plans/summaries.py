@@ -15,6 +15,7 @@ from cohortlens.functions.codes import DOSE_GROUPS
 from cohortlens.functions.text import fmt_fixed
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.cohorts import subject_analysis_table
+from cohortlens.plans.sqlparts import SUBJECT, fixed
 from cohortlens.sources import publish
 
 OVERALL = "Overall"
@@ -171,3 +172,87 @@ def approx_exposure_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         "variable", "grp",
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in DECILES]).alias("q"), F.col("_vals").alias("value"))),
         "n").select("variable", "grp", F.col("q").cast("double"), F.col("value").cast("double"), F.col("n").cast("long"))
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+def _long_sql(variables, cast: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT g AS grp, '{v}' AS variable, CAST({v} AS {cast}) AS value FROM subj, "
+        f"(SELECT unnest([trtgrp, 'Overall']) AS g)" for v in variables)
+
+
+def _grid_sql(variables) -> str:
+    vs = ", ".join(f"('{v}')" for v in variables)
+    gs = ", ".join(f"('{g}')" for g in GROUPS)
+    return f"SELECT * FROM (VALUES {vs}) v(variable) CROSS JOIN (VALUES {gs}) g(grp)"
+
+
+_CONTINUOUS_CTES = f"""{SUBJECT},
+subj AS (SELECT * FROM subject WHERE trtgrp IS NOT NULL),
+clong AS ({_long_sql(CONTINUOUS, 'DOUBLE')}),
+cstats AS (
+  SELECT variable, grp, count(*) AS subjects, count(value) AS n, median(value) AS median,
+         min(value) AS min, max(value) AS max FROM clong GROUP BY ALL
+),
+cont AS (
+  SELECT s.variable, s.grp, coalesce(c.subjects, 0) AS subjects, coalesce(c.n, 0) AS n,
+         coalesce(c.subjects, 0) - coalesce(c.n, 0) AS unknown, c.median, c.min, c.max
+  FROM ({_grid_sql(CONTINUOUS)}) s LEFT JOIN cstats c USING (variable, grp)
+)"""
+
+_CATEGORICAL_CTES = f"""
+klong AS ({_long_sql(CATEGORICAL, 'VARCHAR')}),
+kcounts AS (SELECT variable, grp, value AS level, count(*) AS n FROM klong GROUP BY ALL),
+klevels AS (SELECT DISTINCT variable, level FROM kcounts WHERE level IS NOT NULL),
+kgrid AS (SELECT l.variable, l.level, g.grp FROM klevels l CROSS JOIN (VALUES {", ".join(f"('{g}')" for g in GROUPS)}) g(grp)),
+known AS (
+  SELECT k.variable, k.grp, k.level, coalesce(c.n, 0) AS n,
+         sum(coalesce(c.n, 0)) OVER (PARTITION BY k.variable, k.grp) AS denominator
+  FROM kgrid k LEFT JOIN kcounts c USING (variable, grp, level)
+),
+unknowns AS (
+  SELECT s.variable, s.grp, 'Unknown' AS level, coalesce(c.n, 0) AS n
+  FROM ({_grid_sql(CATEGORICAL)}) s LEFT JOIN (SELECT * FROM kcounts WHERE level IS NULL) c USING (variable, grp)
+  WHERE s.variable IN (SELECT variable FROM kcounts WHERE level IS NULL)
+),
+cat AS (
+  SELECT variable, grp, level, n, CAST(denominator AS BIGINT) AS denominator,
+         CASE WHEN denominator > 0 THEN n * 100.0 / denominator END AS pct FROM known
+  UNION ALL
+  SELECT variable, grp, level, n, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE) FROM unknowns
+)"""
+
+DOSE_GROUP_CONTINUOUS_SUMMARY_SQL = f"""WITH {_CONTINUOUS_CTES}
+SELECT variable, grp, subjects, n, unknown, median, min, max FROM cont"""
+
+DOSE_GROUP_CATEGORICAL_SUMMARY_SQL = f"""WITH {_CONTINUOUS_CTES}, {_CATEGORICAL_CTES}
+SELECT variable, grp, level, n, denominator, pct FROM cat"""
+
+
+def _case(col, mapping) -> str:
+    return "CASE " + " ".join(f"WHEN {col} = '{k}' THEN {v!r}" for k, v in mapping.items()) + " END"
+
+
+_ONE_DECIMAL = tuple(v for v in CONTINUOUS if DIGITS[v] == 1)
+
+COHORT_CHARACTERISTICS_REPORT_SQL = f"""WITH {_CONTINUOUS_CTES}, {_CATEGORICAL_CTES},
+cells AS (
+  SELECT variable, CAST(NULL AS VARCHAR) AS level, grp,
+         max(CASE WHEN grp = 'Overall' THEN n END) OVER (PARTITION BY variable) AS n_total,
+         CASE WHEN variable IN {_ONE_DECIMAL}
+              THEN {fixed('median', 1)} || '(' || {fixed('min', 1)} || ', ' || {fixed('max', 1)} || ')'
+              ELSE {fixed('median', 0)} || '(' || {fixed('min', 0)} || ', ' || {fixed('max', 0)} || ')' END AS cell
+  FROM cont
+  UNION ALL
+  SELECT variable, level, grp,
+         max(CASE WHEN grp = 'Overall' THEN denominator END) OVER (PARTITION BY variable) AS n_total,
+         CASE WHEN level = 'Unknown' THEN CAST(n AS VARCHAR)
+              ELSE CAST(n AS VARCHAR) || '/' || CAST(denominator AS VARCHAR) || ' (' || {fixed('pct', PCT_DIGITS)} || '%)'
+         END AS cell
+  FROM cat
+)
+SELECT row_number() OVER (ORDER BY {_case('variable', {k: i for i, k in enumerate(LABELS)})},
+                                   (level = 'Unknown') ASC NULLS FIRST, level ASC NULLS FIRST,
+                                   {_case('grp', {g: i for i, g in enumerate(GROUPS)})}) AS row_order,
+       {_case('variable', LABELS)} AS label, level, grp, CAST(n_total AS BIGINT) AS n_total, cell
+FROM cells"""
