@@ -11,7 +11,10 @@ from cohortlens.functions import canonical_id, date_text_outcome, dose_group, pa
 from cohortlens.operators.profile import PROFILE_COLUMNS, profile_tables
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.operators.replicate import replicate
-from cohortlens.sources import EXTRACTS, dataset_dir, publish, read_extract
+from cohortlens.plans.sqlparts import canonical, numeric_profile, text_profile
+from cohortlens.plans.sqlparts import dose_group as sql_dose_group
+from cohortlens.plans.sqlparts import parse_date as sql_parse_date
+from cohortlens.sources import EXTRACTS, dataset_dir, extract_columns, publish, read_extract
 
 CYCLE_DAYS = 21
 
@@ -234,3 +237,85 @@ def patient_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             sc.setCheckpointDir(f"{dataset_dir(spark, data_dir)}/_work/checkpoints")
         merged = merged.checkpoint(eager=True)
     return publish(merged.select(*MASTER_COLUMNS), data_dir, "patient_master")
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+PATIENT_KEY_REGISTRY_SQL = "WITH refs AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT CAST(patid AS VARCHAR) AS raw, '{t}' AS tbl FROM {t}" for t in EXTRACTS) + f""")
+SELECT {canonical('raw')} AS patid, {", ".join(f"bool_or(tbl = '{t}') AS in_{t}" for t in EXTRACTS)},
+       count(DISTINCT raw) AS raw_forms, bool_or(tbl = 'safety_flags') AS enrolled
+FROM refs GROUP BY 1"""
+
+ORPHAN_PATIENT_REPORT_SQL = "WITH refs AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, CAST(patid AS VARCHAR) AS raw_patid FROM {t}"
+    for t in EXTRACTS if t != "safety_flags") + f""")
+SELECT source_table, raw_patid, {canonical('raw_patid')} AS patid, count(*) AS rows FROM refs
+WHERE {canonical('raw_patid')} NOT IN (SELECT {canonical('patid')} FROM safety_flags)
+GROUP BY ALL"""
+
+DOSE_RECORD_VALIDATION_SQL = """WITH g AS (SELECT patid, jetcycle, jetdosen, count(*) AS copies FROM dosing GROUP BY ALL),
+prev AS (SELECT DISTINCT patid, jetcycle + 1 AS jetcycle FROM g),
+c AS (SELECT g.*, p.patid IS NOT NULL AS has_prev FROM g LEFT JOIN prev p USING (patid, jetcycle)),
+out AS (
+  SELECT patid, jetcycle, jetdosen, CASE WHEN jetdosen IS NULL THEN 'null_dose' ELSE 'negative_dose' END AS reason,
+         copies AS n FROM c WHERE jetdosen IS NULL OR jetdosen < 0
+  UNION ALL SELECT patid, jetcycle, jetdosen, 'repeat', copies - 1 FROM c WHERE jetdosen >= 0
+  UNION ALL SELECT patid, jetcycle, jetdosen, 'cycle_gap', 1 FROM c
+            WHERE jetdosen >= 0 AND jetcycle > 1 AND NOT has_prev
+)
+SELECT patid, jetcycle, jetdosen, reason FROM (SELECT *, unnest(range(n)) AS i FROM out)"""
+
+EVENTS_AFTER_TREATMENT_END_SQL = f"""WITH ae AS (
+  SELECT {canonical('patid')} AS patid, com_e_pt_j, {sql_parse_date('aebeg')} AS aebeg FROM adverse_events
+), ends AS (
+  SELECT {canonical('patid')} AS patid, {sql_parse_date('enddate')} AS enddate FROM safety_flags
+)
+SELECT patid, com_e_pt_j, aebeg, enddate, CAST(aebeg - enddate AS INTEGER) AS days_after
+FROM ae JOIN ends USING (patid) WHERE aebeg > enddate"""
+
+PATIENT_MASTER_UPSERT_SQL = f"""WITH enrol AS (
+  SELECT {canonical('patid')} AS patid, saf, fstdate, enddate FROM safety_flags
+), base AS (
+  SELECT {canonical('patid')} AS patid, fstdosen, {sql_dose_group('fstdosen')} AS trtgrp FROM baseline
+)
+SELECT coalesce(e.patid, b.patid) AS patid, e.saf, e.fstdate, e.enddate, b.fstdosen, b.trtgrp,
+       coalesce(e.patid, b.patid) IN (SELECT {canonical('patid')} FROM cohort_list) AS in_cohort
+FROM enrol e FULL OUTER JOIN base b ON e.patid = b.patid"""
+
+
+def _outcome_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN length({c}) = 0 THEN 'empty' "
+            f"WHEN regexp_full_match({c}, '[0-9]{{8}}') AND (substr({c}, 5, 2) = '99' OR substr({c}, 7, 2) = '99') "
+            f"THEN 'partial' WHEN {sql_parse_date(c)} IS NOT NULL THEN 'valid' ELSE 'malformed' END")
+
+
+DATE_TEXT_QUALITY_SQL = "WITH long AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS text FROM {t}"
+    for t, cols in DATE_COLUMNS for c in cols) + f""")
+SELECT table_name, column_name, {_outcome_sql('text')} AS outcome, count(*) AS rows,
+       count(*) FILTER (WHERE {_outcome_sql('text')} = 'valid'
+                        AND year({sql_parse_date('text')}) BETWEEN 1990 AND 1999) AS valid_1990s
+FROM long GROUP BY ALL"""
+
+RAW_TABLE_PROFILES_SQL = " UNION ALL ".join(
+    (text_profile(t, c, table=t) if ty == "string" else numeric_profile(t, c, table=t, kinds=True))
+    for t in EXTRACTS for c, ty in extract_columns(t))
+
+DOSE_BY_CYCLE_SQL = f"""SELECT jetcycle, count(DISTINCT {canonical('patid')}) AS patients, count(*) AS records,
+       count(jetdosen) AS n_dose, median(jetdosen) AS median_dose, avg(jetdosen) AS mean_dose,
+       min(jetdosen) AS min_dose, max(jetdosen) AS max_dose, count(*) FILTER (WHERE jetdosen < 0) AS n_negative
+FROM dosing GROUP BY jetcycle"""
+
+STUDY_DRUG_CYCLE_DELAYS_SQL = f"""WITH s AS (SELECT DISTINCT * FROM study_drug_starts WHERE jetcycle IS NOT NULL),
+c AS (SELECT patid, jetcycle, min({sql_parse_date('jetfdt')}) AS st FROM s GROUP BY ALL),
+l AS (SELECT *, lag(jetcycle) OVER w AS pc, lag(st) OVER w AS ps FROM c
+      WINDOW w AS (PARTITION BY patid ORDER BY jetcycle))
+SELECT patid, jetcycle, CAST(st - ps AS INTEGER) AS gap_days, CAST(st - ps - 21 AS INTEGER) AS deviation
+FROM l WHERE jetcycle > 1 AND pc = jetcycle - 1"""
+
+COHORT_LIST_RECONCILIATION_SQL = f"""WITH listed AS (SELECT {canonical('patid')} AS patid, patid AS raw FROM cohort_list),
+flags AS (SELECT {canonical('patid')} AS patid, bool_or(coalesce(saf = 1, false)) AS in_safety
+          FROM safety_flags GROUP BY 1)
+SELECT l.patid, count(*) AS times_listed, count(DISTINCT raw) AS raw_forms,
+       bool_or(f.patid IS NOT NULL) AS enrolled, coalesce(bool_or(f.in_safety), false) AS in_safety
+FROM listed l LEFT JOIN flags f USING (patid) GROUP BY l.patid"""

@@ -21,6 +21,8 @@ from cohortlens.operators.survival import (
     risk_table,
     usable,
 )
+from cohortlens.plans.sqlparts import canonical
+from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.sources import read_extract
 from cohortlens.sources.sinks import scratch_dir
 
@@ -99,3 +101,99 @@ def cox_hazard_ratio_dose_group(spark: SparkSession, data_dir: str) -> DataFrame
                       F.sum(F.when(F.col("event") == 1, 1).otherwise(0)).cast("long").alias("events"))
     return counts.select("n", "events", *[F.lit(fit[c]).cast("double").alias(c)
                                           for c in ("coef", "hr", "se", "lower", "upper", "z", "p_value")])
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+_INPUT = f"""
+inp AS (
+  SELECT {canonical('s.patid')} AS patid, CASE WHEN isnan(s.os_4l_cabz) THEN NULL ELSE s.os_4l_cabz END AS time,
+         CAST(s.censored AS INTEGER) AS censored, CAST(1 - s.censored AS INTEGER) AS event, b.fstdosen,
+         {sql_dose_group('b.fstdosen')} AS trtgrp
+  FROM survival s LEFT JOIN baseline b ON {canonical('b.patid')} = {canonical('s.patid')}
+),
+usable AS (SELECT * FROM inp WHERE time IS NOT NULL AND event IS NOT NULL)"""
+
+
+def _curve_sql(by: str = "") -> str:
+    keys = f"{by}, " if by else ""
+    part = f"PARTITION BY {by}" if by else ""
+    return f""",
+per_time AS (
+  SELECT {keys}CAST(time AS DOUBLE) AS time, count(*) AS n_at,
+         CAST(sum(CASE WHEN event = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_event,
+         CAST(sum(CASE WHEN event = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_censor
+  FROM usable GROUP BY ALL
+),
+risk AS (
+  SELECT *, CAST(sum(n_at) OVER ({part} ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS BIGINT) AS n_risk
+  FROM per_time
+),
+terms AS (
+  SELECT *, 1.0 - CAST(n_event AS DOUBLE) / n_risk AS factor,
+         CASE WHEN n_event = 0 THEN 0.0 WHEN n_risk = n_event THEN NULL
+              ELSE CAST(n_event AS DOUBLE) / (CAST(n_risk AS DOUBLE) * (n_risk - n_event)) END AS gw
+  FROM risk
+),
+steps AS (
+  SELECT {keys}time, n_risk, n_event, n_censor,
+         product(factor) OVER ({part} ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS surv,
+         sum(gw) OVER ({part} ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g
+  FROM terms
+),
+curve AS (
+  SELECT {keys}time, n_risk, n_event, n_censor, surv,
+         CASE WHEN surv > 0 THEN surv * sqrt(g) END AS std_err,
+         CASE WHEN surv > 0 THEN surv * exp(-1.959964 * sqrt(g)) END AS lower,
+         CASE WHEN surv > 0 THEN least(1.0, surv * exp(1.959964 * sqrt(g))) END AS upper
+  FROM steps
+)"""
+
+
+def _median_sql(col: str) -> str:
+    t1 = f"min(time) FILTER (WHERE {col} <= 0.5 + 1.5e-8)"
+    s1 = f"max({col}) FILTER (WHERE {col} <= 0.5 + 1.5e-8)"
+    t2 = f"min(time) FILTER (WHERE {col} < 0.5 - 1.5e-8)"
+    return (f"CASE WHEN {t1} IS NULL THEN NULL WHEN abs({s1} - 0.5) <= 1.5e-8 "
+            f"THEN coalesce(({t1} + {t2}) / 2.0, {t1}) ELSE {t1} END")
+
+
+SURVIVAL_ANALYSIS_INPUT_SQL = f"WITH {_INPUT} SELECT patid, time, censored, event, fstdosen, trtgrp FROM inp"
+
+KAPLAN_MEIER_CURVE_SQL = f"WITH {_INPUT}{_curve_sql()} SELECT * FROM curve"
+
+SURVIVAL_LIFE_TABLE_SQL = (f"WITH {_INPUT}{_curve_sql()} SELECT time, n_risk, n_event, surv, std_err, lower, upper "
+                           "FROM curve WHERE n_event > 0")
+
+SURVIVAL_RISK_TABLE_SQL = f"""WITH {_INPUT},
+breaks AS (
+  SELECT unnest(generate_series(0, CAST(floor((SELECT max(time) FROM usable) / 6.0) AS BIGINT))) AS k
+)
+SELECT CAST(k * 6.0 AS DOUBLE) AS break_time,
+       (SELECT count(*) FROM usable WHERE time >= k * 6.0) AS n_risk,
+       (SELECT count(*) FROM usable WHERE event = 1 AND time < k * 6.0) AS n_event_before
+FROM breaks"""
+
+SURVIVAL_CURVE_POINTS_SQL = f"""WITH {_INPUT}{_curve_sql()},
+pts AS (
+  SELECT time AS t_from, surv, lower, upper, n_censor AS n_censor_mark FROM curve
+  UNION ALL
+  SELECT 0.0, 1.0, 1.0, 1.0, 0 WHERE NOT EXISTS (SELECT 1 FROM curve WHERE time = 0)
+)
+SELECT t_from, lead(t_from) OVER (ORDER BY t_from) AS t_to, surv, lower, upper, n_censor_mark FROM pts"""
+
+MEDIAN_SURVIVAL_SQL = f"""WITH {_INPUT}{_curve_sql()}
+SELECT (SELECT count(*) FROM usable) AS n,
+       (SELECT CAST(sum(CASE WHEN event = 1 THEN 1 ELSE 0 END) AS BIGINT) FROM usable) AS events,
+       {_median_sql('surv')} AS median, {_median_sql('lower')} AS lower_limit, {_median_sql('upper')} AS upper_limit
+FROM curve"""
+
+KAPLAN_MEIER_BY_DOSE_GROUP_SQL = (
+    _INPUT.replace("usable AS (SELECT * FROM inp WHERE time IS NOT NULL AND event IS NOT NULL)",
+                   "usable AS (SELECT * FROM inp WHERE time IS NOT NULL AND event IS NOT NULL AND trtgrp IS NOT NULL)")
+    + _curve_sql("trtgrp")
+    + f""",
+medians AS (SELECT trtgrp, {_median_sql('surv')} AS median FROM curve GROUP BY trtgrp)
+SELECT c.trtgrp, time, n_risk, n_event, n_censor, surv, std_err, lower, upper, m.median
+FROM curve c LEFT JOIN medians m USING (trtgrp)""")
+KAPLAN_MEIER_BY_DOSE_GROUP_SQL = "WITH " + KAPLAN_MEIER_BY_DOSE_GROUP_SQL

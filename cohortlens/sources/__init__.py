@@ -1,6 +1,6 @@
 """Reading study extracts and publishing results."""
 
-from cohortlens.sources.tables import EXTRACTS, read_extract
+from cohortlens.sources.tables import EXTRACT_SCHEMAS, EXTRACTS, extract_columns, read_extract, read_extract_csv
 from cohortlens.sources.sinks import (
     dataset_dir,
     output_root,
@@ -11,6 +11,9 @@ from cohortlens.sources.sinks import (
 
 __all__ = [
     "EXTRACTS",
+    "EXTRACT_SCHEMAS",
+    "extract_columns",
+    "read_extract_csv",
     "dataset_dir",
     "output_root",
     "publish",

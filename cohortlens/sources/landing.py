@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from cohortlens.functions import canonical_id, clean_names
 from cohortlens.sources.sinks import publish
-from cohortlens.sources.tables import EXTRACTS, read_extract
+from cohortlens.sources.tables import EXTRACTS, extract_columns, read_extract
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -75,3 +75,34 @@ def land_study_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     for m in manifests[1:]:
         out = out.unionByName(m)
     return out
+
+
+# Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
+def _landed_sql(table: str, keep_raw_key: bool = False) -> str:
+    cols = []
+    for c, ty in extract_columns(table):
+        if c == "patid":
+            cols.append("CASE WHEN length(patid) >= 10 THEN patid ELSE lpad(patid, 10, '0') END AS patid")
+            if keep_raw_key:
+                cols.append("patid AS raw_patid")
+        elif ty == "double":
+            cols.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+LAND_ADVERSE_EVENTS_SQL = _landed_sql("adverse_events")
+INCREMENTAL_EVENT_LANDING_SQL = _landed_sql("adverse_events")
+LAND_FOLLOWUP_WORKSHEET_SQL = _landed_sql("survival", keep_raw_key=True)
+
+
+def _manifest_sql(table: str) -> str:
+    cols = [c for c, _ in extract_columns(table)]
+    if table == "survival":
+        cols = ["patid", "raw_patid", *cols[1:]]
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows, CAST({len(cols)} AS BIGINT) AS n_columns, "
+            f"'{','.join(cols)}' AS columns FROM {table}")
+
+
+LAND_STUDY_EXTRACTS_SQL = " UNION ALL ".join(_manifest_sql(t) for t in EXTRACTS)

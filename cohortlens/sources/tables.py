@@ -24,6 +24,30 @@ EXTRACTS = (
 )
 
 
+# Declared schema of each extract, in file column order.  Dates stay text as the
+# forms wrote them; patient keys are text (never numbers, which would drop zeros).
+EXTRACT_SCHEMAS = {
+    "prior_chemo": "verno int, patid string, pageno int, recordno int, pchedfdt string, pchedtdt string",
+    "prior_hormone": "verno int, patid string, pageno int, recordno int, phor2 int, phor2fdt string, phor2tdt string",
+    "study_drug_starts": "verno int, patid string, pageno int, recordno int, jetcycle int, jetfdt string",
+    "dosing": "patid string, jetcycle int, jetdosen double",
+    "safety_flags": "patid string, saf int, fstdate string, enddate string",
+    "baseline": ("patid string, fstdosen double, fstdosec string, fstdosec2 string, fstdate string, "
+                 "enddate string, obsterm double, doses double, dosecyc double, rdi double, prepsa_a double, "
+                 "psaeff2_a int, stopum int, stop_ae int, ttf double, os double, os_csr int"),
+    "cohort_list": "patid string",
+    "survival": "patid string, os_4l_cabz double, censored int",
+    "adverse_events": ("patid string, saf int, aerl int, aeflg int, com_e_pt_j string, com_e_soc_j string, "
+                       "aebeg string, aebegday double, ctcgr int, jettr4 int, aekbn1 int, aekbn2 int, aekbn3 int, "
+                       "aekbn4 int, aekbn5 int, aekbn6 int, aekbn7 int, neutbase double, neutmin double"),
+}
+
+
+def extract_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of an extract's declared schema."""
+    return [tuple(part.strip().split(" ")) for part in EXTRACT_SCHEMAS[name].split(",")]
+
+
 def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,3 +55,13 @@ def extract_path(data_dir: str, name: str) -> str:
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one extract of the study folder ``data_dir``."""
     return spark.read.parquet(extract_path(data_dir, name))
+
+
+def read_extract_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of an extract with a header, using the declared schema.
+
+    Empty fields and ``NA`` are NULL.  A declared schema keeps patient keys as
+    text; schema inference would turn ``0000012`` into 12.
+    """
+    return (spark.read.schema(EXTRACT_SCHEMAS[name]).option("header", True).option("nullValue", "NA")
+            .option("emptyValue", None).csv(path))
