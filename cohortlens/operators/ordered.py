@@ -1,11 +1,16 @@
 """Running totals over a global order, computed in parallel.
 
 A window with no partition key sends every row to one task.  ``ordered_scan``
-instead cuts the order into range buckets (boundaries from an approximate
-quantile sketch, at most ``buckets`` of them), computes running values
-inside each bucket in parallel, and adds each bucket's offset from a small
-table of bucket totals.  The bucket table has at most ``buckets`` rows per
-group, so joining it back is cheap at any scale.
+instead cuts the order into range buckets, computes running values inside
+each bucket in parallel, and adds each bucket's offset from a small table of
+bucket totals.
+
+Buckets are a fixed monotone function of the value - 32 per power of two of
+its magnitude, mirrored for negative values - so they need no pass over the
+data to find boundaries, are identical in every branch of a plan and on every
+retry, and number at most about 140,000 per group whatever the row count:
+the bucket-total table stays small, while the per-bucket windows spread the
+rows over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +22,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+PER_BINADE = 32
+_EXPONENT_LIMIT = 1100
+
+
+def value_bucket(col: Column | str, per_binade: int = PER_BINADE) -> Column:
+    """Monotone range bucket of a numeric value: 0 for zero, positive above, negative below."""
+    v = (F.col(col) if isinstance(col, str) else col).cast("double")
+    mag = F.least(F.greatest(F.log2(F.abs(v)), F.lit(-_EXPONENT_LIMIT)), F.lit(_EXPONENT_LIMIT))
+    pos = F.floor(mag * per_binade) + (_EXPONENT_LIMIT * per_binade + 1)
+    return F.when(v > 0, pos).when(v < 0, -pos).otherwise(F.lit(0)).cast("long")
+
+
+def with_bucket(df: DataFrame, order_col: str, per_binade: int = PER_BINADE) -> DataFrame:
+    """Add the ``_bucket`` column of ``order_col`` (see ``value_bucket``)."""
+    return df.withColumn(BUCKET, value_bucket(order_col, per_binade))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,23 +46,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def with_bucket(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
-    """Add ``_bucket``: how many range boundaries lie below the value of ``order_col``.
-
-    The ``buckets - 1`` boundaries come from one approximate-quantile sketch of
-    the column, evaluated once as a scalar subquery, so the bucketing is a pure
-    function of the value and identical in every branch that uses it.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000)).scalar()
-    value = F.col(order_col).cast("double")
-    staged = df.withColumn("_bounds", bounds)
-    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < value)), F.lit(0))
-    return staged.withColumn(BUCKET, F.greatest(bucket, F.lit(0))).drop("_bounds")
-
-
 def ordered_scan(df: DataFrame, order_col: str, *, by: Sequence[str] = (), sums: Sequence[str] = (),
-                 products: Sequence[str] = (), leads: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                 products: Sequence[str] = (), leads: Sequence[str] = ()) -> DataFrame:
     """Add running values to a table with one row per (``by``, ``order_col``).
 
     For each column ``s`` in ``sums``: ``cum_s`` (sum over rows up to and
@@ -53,7 +58,7 @@ def ordered_scan(df: DataFrame, order_col: str, *, by: Sequence[str] = (), sums:
     several scans over one table share one bucketing.
     """
     by = list(by)
-    staged = df if BUCKET in df.columns else with_bucket(df, order_col, buckets)
+    staged = df if BUCKET in df.columns else with_bucket(df, order_col)
     part = [*by, BUCKET]
     w_run = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     w_ord = Window.partitionBy(*part).orderBy(order_col)

@@ -1,9 +1,10 @@
 """Column profiles: completeness, numeric summaries and text statistics.
 
-All columns of a table are profiled in one pass each for numbers and text:
-the table is unpivoted into long (table, variable, value) rows and grouped by
-variable, so the number of Spark jobs does not grow with the number of
-columns.  Quantiles use the rank scan, which holds no per-group value map, so
+Counts, moments and text lengths of all columns of a table come from one
+aggregate over the table.  Quantiles and distinct counts need the values
+themselves: the table is unpivoted into long (table, variable, value) rows
+and grouped by variable, so the number of Spark jobs does not grow with the
+number of columns.  Quantiles use the rank scan, which holds no per-group value map, so
 columns with millions of distinct values are safe.
 """
 
@@ -25,6 +26,7 @@ PROFILE_COLUMNS = ("table_name", "variable", "kind", "rows", "n_missing", "compl
 
 
 def _long(df: DataFrame, table: str, cols: Sequence[str], cast: str) -> DataFrame:
+    """(table_name, variable, value) rows, produced in the same single pass over the table."""
     return df.select(
         F.lit(table).alias("table_name"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast(cast).alias("value"))
@@ -32,62 +34,73 @@ def _long(df: DataFrame, table: str, cols: Sequence[str], cast: str) -> DataFram
     ).select("table_name", "_kv.variable", "_kv.value")
 
 
+def _wide_stats(name: str, df: DataFrame, ncols: Sequence[str], tcols: Sequence[str]) -> DataFrame:
+    """One pass over the table: per-column counts, moments and text lengths, unpivoted to rows."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in ncols:
+        v = F.col(c).cast("double")
+        aggs += [F.count(c).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd")]
+    for c in tcols:
+        ln = F.length(c)
+        aggs += [F.count(c).alias(f"{c}__n"), F.min(ln).alias(f"{c}__min"), F.max(ln).alias(f"{c}__max"),
+                 F.sum(F.when(ln == 0, 1).otherwise(0)).alias(f"{c}__empty"),
+                 F.sum(F.when((ln > 0) & F.col(c).rlike(r"(?U)^\s+$"), 1).otherwise(0)).alias(f"{c}__ws")]
+    one = df.agg(*aggs)
+
+    def cell(c, kind):
+        num = kind == "number"
+        return F.struct(
+            F.lit(c).alias("variable"), F.lit(kind).alias("kind"), F.col(f"{c}__n").cast("long").alias("_n"),
+            (F.col(f"{c}__mean") if num else F.lit(None).cast("double")).alias("mean"),
+            (F.col(f"{c}__sd") if num else F.lit(None).cast("double")).alias("sd"),
+            *[(F.lit(None) if num else F.col(f"{c}__{k}")).cast("long").alias(out)
+              for k, out in (("min", "min_len"), ("max", "max_len"), ("empty", "n_empty"), ("ws", "n_whitespace"))])
+
+    cells = [cell(c, "number") for c in ncols] + [cell(c, "text") for c in tcols]
+    return one.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("rows"),
+                      F.explode(F.array(*cells)).alias("_s")).select("table_name", "rows", "_s.*")
+
+
 def profile_tables(tables: Sequence[tuple[str, DataFrame]], quantile_method: str = "scan") -> DataFrame:
     """Profile every numeric and string column of every (name, DataFrame) pair.
 
     One row per (table_name, variable).  Numbers: mean, sample sd, p0..p100 by
     linear interpolation.  Text: min/max length in characters, empty,
     whitespace-only and distinct counts.  Fields of the other kind are NULL.
+    Counts and moments come from one aggregate per table; only the quantiles
+    and distinct counts need the values in long form.
     """
-    nums, texts, order = [], [], []
+    stats, nums, texts = [], [], []
     for name, df in tables:
         ncols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
         tcols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        order += [(name, c) for c in df.columns if c in ncols or c in tcols]
+        if not ncols and not tcols:
+            continue
+        stats.append(_wide_stats(name, df, ncols, tcols))
         if ncols:
             nums.append(_long(df, name, ncols, "double"))
         if tcols:
             texts.append(_long(df, name, tcols, "string"))
-    parts = []
+    out = _union(stats)
+    keys = ["table_name", "variable"]
     if nums:
-        long = _union(nums)
-        base = long.groupBy("table_name", "variable").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("value").alias("_n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("sd"),
-        )
-        qs = exact_quantiles(long, ["table_name", "variable"], "value", PROBS, method=quantile_method)
-        num = base.join(qs.drop("n"), ["table_name", "variable"], "left").select(
-            "table_name", "variable", F.lit("number").alias("kind"), "rows", "_n", "mean", "sd",
-            *[F.col(qcol(q)).alias(f"p{int(q * 100)}") for q in PROBS],
-            *[F.lit(None).cast("long").alias(c) for c in TEXT_STATS])
-        parts.append(num)
+        qs = exact_quantiles(_union(nums), keys, "value", PROBS, method=quantile_method)
+        out = out.join(qs.select(*keys, *[F.col(qcol(q)).alias(f"p{int(q * 100)}") for q in PROBS]), keys, "left")
+    else:
+        out = out.select("*", *[F.lit(None).cast("double").alias(f"p{int(q * 100)}") for q in PROBS])
     if texts:
-        long = _union(texts)
-        ln = F.length("value")
-        stats = long.groupBy("table_name", "variable").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("value").alias("_n"),
-            F.min(ln).cast("long").alias("min_len"),
-            F.max(ln).cast("long").alias("max_len"),
-            F.sum(F.when(ln == 0, 1).otherwise(0)).cast("long").alias("n_empty"),
-            F.sum(F.when((ln > 0) & F.col("value").rlike(r"(?U)^\s+$"), 1).otherwise(0)).cast("long").alias("n_whitespace"),
-        )
-        uniq = (long.where(F.col("value").isNotNull()).select("table_name", "variable", "value").distinct()
-                .groupBy("table_name", "variable").agg(F.count(F.lit(1)).cast("long").alias("n_unique")))
-        txt = stats.join(uniq, ["table_name", "variable"], "left").select(
-            "table_name", "variable", F.lit("text").alias("kind"), "rows", "_n",
-            *[F.lit(None).cast("double").alias(c) for c in NUMERIC_STATS],
-            "min_len", "max_len", "n_empty", "n_whitespace",
-            F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"))
-        parts.append(txt)
-    out = _union(parts)
+        uniq = (_union(texts).where(F.col("value").isNotNull()).select(*keys, "value").distinct()
+                .groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("_u")))
+        out = out.join(uniq, keys, "left")
+    else:
+        out = out.withColumn("_u", F.lit(None).cast("long"))
+    text = F.col("kind") == "text"
     return out.select(
-        "table_name", "variable", "kind", F.col("rows").cast("long").alias("rows"),
+        "table_name", "variable", "kind", "rows",
         (F.col("rows") - F.col("_n")).cast("long").alias("n_missing"),
         F.try_divide(F.col("_n").cast("double"), F.col("rows").cast("double")).alias("complete_rate"),
-        *NUMERIC_STATS, *TEXT_STATS)
+        "mean", "sd", *[f"p{int(q * 100)}" for q in PROBS], "min_len", "max_len", "n_empty", "n_whitespace",
+        F.when(text, F.coalesce("_u", F.lit(0))).cast("long").alias("n_unique"))
 
 
 def _union(dfs: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ the upper capped at 1; where S is 0 they are NULL.
 
 Rows are first reduced to one per distinct time (a map-side aggregation),
 then the running sums and products come from ``ordered_scan``, which works in
-parallel range buckets instead of one global window.
+parallel range buckets of time instead of one global window.
 """
 
 from __future__ import annotations
@@ -31,8 +31,7 @@ def usable(df: DataFrame, time_col: str = "time", event_col: str = "event") -> D
     return df.where(F.col(time_col).isNotNull() & ~F.isnan(time_col) & F.col(event_col).isNotNull())
 
 
-def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by: Sequence[str] = (),
-             buckets: int = 64) -> DataFrame:
+def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by: Sequence[str] = ()) -> DataFrame:
     """Product-limit curve: one row per (``by``, distinct time) with the columns of ``CURVE_COLUMNS``."""
     by = list(by)
     per_time = usable(df, time_col, event_col).groupBy(*by, F.col(time_col).cast("double").alias("time")).agg(
@@ -40,8 +39,8 @@ def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by
         F.sum(F.when(F.col(event_col) == 1, 1).otherwise(0)).cast("long").alias("n_event"),
         F.sum(F.when(F.col(event_col) == 0, 1).otherwise(0)).cast("long").alias("n_censor"),
     )
-    staged = with_bucket(per_time, "time", buckets)
-    at_risk = ordered_scan(staged, "time", by=by, sums=["n_at"], buckets=buckets)
+    staged = with_bucket(per_time, "time")
+    at_risk = ordered_scan(staged, "time", by=by, sums=["n_at"])
     at_risk = at_risk.withColumn("n_risk", (F.col("tot_n_at") - F.col("cum_n_at") + F.col("n_at")).cast("long"))
     nr = F.col("n_risk").cast("double")
     ne = F.col("n_event").cast("double")
@@ -50,7 +49,7 @@ def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by
         (F.lit(1.0) - ne / nr).alias("factor"),
         F.when(F.col("n_event") == 0, F.lit(0.0)).otherwise(F.try_divide(ne, nr * (nr - ne))).alias("gw"),
     )
-    scanned = ordered_scan(terms, "time", by=by, sums=["gw"], products=["factor"], buckets=buckets)
+    scanned = ordered_scan(terms, "time", by=by, sums=["gw"], products=["factor"])
     surv = F.col("cumprod_factor")
     root_g = F.sqrt(F.col("cum_gw"))
     positive = surv > 0

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ordered import ordered_scan
+from cohortlens.operators.ordered import ordered_scan, value_bucket, with_bucket
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.operators.replicate import replicate
 from cohortlens.plans import pathways, safety, survival
@@ -20,10 +20,11 @@ groups = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-50, 5
 
 
 @SETTINGS
-@given(rows=groups, buckets=st.integers(1, 7))
-def test_ordered_scan_matches_sequential(spark, rows, buckets):
+@given(rows=groups, per_binade=st.sampled_from([1, 4, 32]))
+def test_ordered_scan_matches_sequential(spark, rows, per_binade):
     df = spark.createDataFrame(rows, "g string, t int, v int").withColumn("f", F.col("v") / 10.0)
-    out = ordered_scan(df, "t", by=["g"], sums=["v"], products=["f"], leads=["t"], buckets=buckets).collect()
+    staged = with_bucket(df, "t", per_binade)
+    out = ordered_scan(staged, "t", by=["g"], sums=["v"], products=["f"], leads=["t"]).collect()
     for r in out:
         mine = sorted((t, v) for g, t, v in rows if g == r.g)
         upto = [v for t, v in mine if t <= r.t]
@@ -80,3 +81,10 @@ def test_survival_curve_has_no_single_partition_window_over_rows(spark, small_di
     # table of bucket totals (at most 64 rows) is scanned in a single partition.
     plan = _plan(survival.kaplan_meier_curve(spark, small_dir))
     assert "hashpartitioning(_bucket" in plan
+
+
+def test_value_bucket_is_monotone(spark):
+    values = [float("-inf"), -1e300, -3.5, -1.0, -1e-300, 0.0, 1e-300, 0.5, 1.0, 1.01, 2.0, 1e300, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    buckets = [r[0] for r in df.select(value_bucket("v")).collect()]
+    assert buckets == sorted(buckets) and buckets[5] == 0
