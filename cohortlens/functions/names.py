@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 def snake_case(name: str) -> str:
     """Lower snake case: camel humps split, runs of other characters become one underscore."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    s = re.sub(r"([a-z])([A-Z])", r"\1_\2", name.strip())
     s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
     if not s:
         s = "x"

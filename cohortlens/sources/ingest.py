@@ -1,0 +1,163 @@
+"""Ingest study files that Spark cannot read natively: SAS datasets and Excel workbooks.
+
+Files are listed and read with Spark's ``binaryFile`` source, one row per
+file, and decoded inside the tasks by ``mapInPandas``, so many files are
+decoded in parallel and nothing passes through the driver.  Each decoder
+yields pandas chunks; the chunks are conformed to the declared extract schema
+(names normalised to lower snake case, absent columns NULL, values coerced to
+the declared types).  A single file is decoded by one task, and ``binaryFile``
+holds a file's bytes in memory, which limits one file to about 2 GiB.
+
+Decoders are built as closures that import only pandas and the standard
+library, so executors need nothing beyond a Python with pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+Decoder = Callable[[str, bytes], Iterator[pd.DataFrame]]
+
+
+def sas_decoder(encoding: str = "cp932", chunksize: int = 100_000) -> Decoder:
+    """Decode ``sas7bdat`` files in chunks of rows, text in the given encoding."""
+
+    def decode(path: str, content: bytes):
+        import io
+
+        import pandas as pandas_mod
+
+        reader = pandas_mod.read_sas(io.BytesIO(content), format="sas7bdat", encoding=encoding,
+                                     chunksize=chunksize)
+        with reader:
+            yield from reader
+
+    return decode
+
+
+def xlsx_decoder(sheet: str | None = None, skip_rows: int = 0) -> Decoder:
+    """Decode one sheet of ``xlsx`` workbooks: plain cell values, header row after ``skip_rows`` rows.
+
+    Reads the workbook's XML parts directly; formulas give their cached
+    values, and shared and inline strings are both supported.
+    """
+
+    def decode(path: str, content: bytes):
+        import io
+        import re
+        import zipfile
+        import xml.etree.ElementTree as ET
+
+        import pandas as pandas_mod
+
+        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+              "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+              "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+        book = zipfile.ZipFile(io.BytesIO(content))
+        wb = ET.fromstring(book.read("xl/workbook.xml"))
+        sheets = wb.find("m:sheets", ns)
+        chosen = next((s for s in sheets if sheet is None or s.get("name") == sheet), None)
+        if chosen is None:
+            raise ValueError(f"{path}: no sheet {sheet!r}")
+        rid = chosen.get(f"{{{ns['r']}}}id")
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels if r.get("Id") == rid)
+        target = target.lstrip("/")
+        target = target if target.startswith("xl/") else f"xl/{target}"
+        shared = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            for si in ET.fromstring(book.read("xl/sharedStrings.xml")).findall("m:si", ns):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
+
+        def column_index(ref: str) -> int:
+            letters = re.match(r"[A-Z]+", ref).group(0)
+            n = 0
+            for ch in letters:
+                n = n * 26 + (ord(ch) - 64)
+            return n - 1
+
+        grid = []
+        for row in ET.fromstring(book.read(target)).iter(f"{{{ns['m']}}}row"):
+            values = {}
+            for c in row.findall("m:c", ns):
+                kind, v = c.get("t"), c.find("m:v", ns)
+                if kind == "s" and v is not None:
+                    value = shared[int(v.text)]
+                elif kind == "inlineStr":
+                    value = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
+                elif kind in ("str", "b") and v is not None:
+                    value = v.text
+                elif v is not None:
+                    value = float(v.text)
+                else:
+                    value = None
+                values[column_index(c.get("r"))] = value
+            width = max(values) + 1 if values else 0
+            grid.append([values.get(i) for i in range(width)])
+        body = grid[skip_rows:]
+        if not body:
+            return
+        header = [str(h) if h is not None else "" for h in body[0]]
+        rows = [r + [None] * (len(header) - len(r)) for r in body[1:]]
+        yield pandas_mod.DataFrame([r[: len(header)] for r in rows], columns=header)
+
+    return decode
+
+
+def _conformer(schema: StructType):
+    """Map a decoded pandas chunk onto the declared schema (a closure over plain Python values)."""
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+    def conform(chunk):
+        import re
+
+        import pandas as pandas_mod
+
+        def norm(name: str) -> str:
+            s = re.sub(r"([a-z])([A-Z])", r"\1_\2", str(name).strip())
+            return re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
+
+        first = {}
+        for col in chunk.columns:
+            first.setdefault(norm(col), col)
+        out = {}
+        for name, kind in fields:
+            src = first.get(name)
+            values = chunk[src] if src is not None else pandas_mod.Series([None] * len(chunk), dtype=object)
+            if kind in ("int", "bigint", "smallint", "tinyint"):
+                out[name] = pandas_mod.to_numeric(values, errors="coerce").round().astype("Int64")
+            elif kind in ("double", "float"):
+                out[name] = pandas_mod.to_numeric(values, errors="coerce").astype("float64")
+            else:
+                def text(v):
+                    if v is None or (isinstance(v, float) and v != v):
+                        return None
+                    if isinstance(v, bytes):
+                        return v.decode("utf-8", "replace")
+                    if isinstance(v, float) and v.is_integer():
+                        return str(int(v))
+                    return str(v)
+                out[name] = values.map(text).astype(object)
+        return pandas_mod.DataFrame(out)
+
+    return conform
+
+
+def read_encoded_files(spark: SparkSession, path_glob: str, decoder: Decoder, schema: StructType | str) -> DataFrame:
+    """Decode every file matching ``path_glob`` into rows of ``schema``, in parallel across files."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    conform = _conformer(schema)
+
+    def decode_batches(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for chunk in decoder(path, bytes(content)):
+                    yield conform(chunk)
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(decode_batches, schema)

@@ -1,0 +1,73 @@
+"""Decoding binary study files in Spark tasks: a workbook built here, and a stand-in decoder."""
+
+from __future__ import annotations
+
+import zipfile
+
+import pandas as pd
+
+from cohortlens.sources import EXTRACT_SCHEMAS
+from cohortlens.sources.ingest import read_encoded_files, xlsx_decoder
+from cohortlens.sources.landing import landed
+
+SHEET_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def write_workbook(path: str, sheet: str, rows: list[list]) -> None:
+    """A minimal workbook: made up for the test, with shared strings, an inline string and numbers."""
+    strings = sorted({v for r in rows for v in r if isinstance(v, str) and v != "inline"})
+    cells = []
+    for i, row in enumerate(rows, start=1):
+        out = []
+        for j, v in enumerate(row):
+            ref = f"{chr(65 + j)}{i}"
+            if v is None:
+                continue
+            if v == "inline":
+                out.append(f'<c r="{ref}" t="inlineStr"><is><t>inline</t></is></c>')
+            elif isinstance(v, str):
+                out.append(f'<c r="{ref}" t="s"><v>{strings.index(v)}</v></c>')
+            else:
+                out.append(f'<c r="{ref}"><v>{v}</v></c>')
+        cells.append(f'<row r="{i}">{"".join(out)}</row>')
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {SHEET_NS} {REL_NS}><sheets>'
+                   f'<sheet name="Other" sheetId="1" r:id="rId1"/><sheet name="{sheet}" sheetId="2" r:id="rId2"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {SHEET_NS}><sheetData/></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet {SHEET_NS}><sheetData>{"".join(cells)}</sheetData></worksheet>')
+        z.writestr("xl/sharedStrings.xml", f'<sst {SHEET_NS}>' + "".join(f"<si><t>{s}</t></si>" for s in strings)
+                   + "</sst>")
+
+
+def test_workbooks_decode_in_parallel_to_declared_schema(spark, scratch):
+    # Two made-up follow-up worksheets: two title rows, then a header and patient rows.
+    write_workbook(f"{scratch}/a.xlsx", "OS", [["title"], [None], ["patid", "OS_4L_CABZ", "Censored"],
+                                                 [123, 5.5, 1], ["0000000456", 7, 0]])
+    write_workbook(f"{scratch}/b.xlsx", "OS", [["title"], [None], ["PATID", "OS_4L_CABZ", "Censored"],
+                                                 ["inline", None, 1]])
+    df = read_encoded_files(spark, f"{scratch}/*.xlsx", xlsx_decoder("OS", skip_rows=2),
+                            EXTRACT_SCHEMAS["survival"])
+    got = sorted(map(tuple, landed(df).collect()), key=str)
+    assert got == sorted([("0000000123", 5.5, 1), ("0000000456", 7.0, 0), ("0000inline", None, 1)], key=str)
+
+
+def test_stand_in_decoder_chunks_and_missing_columns(spark, scratch):
+    # Stand-in for a SAS reader: each made-up file decodes to two chunks with upper-case names.
+    for name in ("x.bin", "y.bin"):
+        open(f"{scratch}/{name}", "wb").write(name.encode())
+
+    def decode(path, content):
+        tag = content.decode()
+        yield pd.DataFrame({"PATID": [f"{tag}-1"], "SAF": [1.0]})
+        yield pd.DataFrame({"PATID": [f"{tag}-2"], "SAF": [float("nan")]})
+
+    df = read_encoded_files(spark, f"{scratch}/*.bin", decode, EXTRACT_SCHEMAS["safety_flags"])
+    got = sorted(map(tuple, df.collect()))
+    assert got == [("x.bin-1", 1, None, None), ("x.bin-2", None, None, None),
+                   ("y.bin-1", 1, None, None), ("y.bin-2", None, None, None)]
