@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, dose_group, parse_date_text
-from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, profile_tables
+from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, histograms, profile_tables
 from cohortlens.plans.sqlparts import ADR_STOP, EXPOSURE, SUBJECT, canonical, cohort_population, numeric_profile
 from cohortlens.plans.sqlparts import text_profile
 from cohortlens.sources import publish, read_extract
@@ -91,6 +91,14 @@ def exposure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile_rows(drug_exposure_per_patient(spark, data_dir).select(*EXPOSURE_COLUMNS), kinds=False)
 
 
+HISTOGRAM_BINS = 5
+
+
+def exposure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five equal-width bins of last cycle, days on treatment and cumulative dose, with counts."""
+    return histograms(drug_exposure_per_patient(spark, data_dir), EXPOSURE_COLUMNS, bins=HISTOGRAM_BINS)
+
+
 def adr_stop_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical ids with a counted, drug-related event that ended treatment."""
     ae = read_extract(spark, data_dir, "adverse_events")
@@ -147,6 +155,24 @@ DRUG_EXPOSURE_PER_PATIENT_SQL = f"WITH {EXPOSURE} SELECT patid, max_cyc, max_dur
 EXPOSURE_PROFILE_SQL = f"WITH {EXPOSURE} " + " UNION ALL ".join(
     numeric_profile("exposure", c) for c in EXPOSURE_COLUMNS)
 
+EXPOSURE_HISTOGRAMS_SQL = f"""WITH {EXPOSURE},
+long AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS variable, CAST({c} AS DOUBLE) AS value FROM exposure WHERE {c} IS NOT NULL"
+    for c in EXPOSURE_COLUMNS) + f"""),
+ranges AS (SELECT variable, min(value) AS lo, max(value) AS hi FROM long GROUP BY variable),
+binned AS (
+  SELECT l.variable, CAST(CASE WHEN r.hi = r.lo THEN 0
+              ELSE least(floor((l.value - r.lo) / ((r.hi - r.lo) / {float(HISTOGRAM_BINS)})), {HISTOGRAM_BINS - 1}) END
+              AS INTEGER) AS bin
+  FROM long l JOIN ranges r USING (variable)
+),
+counts AS (SELECT variable, bin, count(*) AS n FROM binned GROUP BY ALL),
+grid AS (SELECT variable, lo, hi, CAST(unnest(range({HISTOGRAM_BINS})) AS INTEGER) AS bin FROM ranges)
+SELECT g.variable, g.bin, g.lo + g.bin * ((g.hi - g.lo) / {float(HISTOGRAM_BINS)}) AS lower,
+       g.lo + g.bin * ((g.hi - g.lo) / {float(HISTOGRAM_BINS)}) + (g.hi - g.lo) / {float(HISTOGRAM_BINS)} AS upper,
+       coalesce(c.n, 0) AS count
+FROM grid g LEFT JOIN counts c USING (variable, bin)"""
+
 ADR_DISCONTINUATION_FLAG_SQL = f"WITH {ADR_STOP} SELECT patid, adr_stop FROM adr"
 
 SUBJECT_ANALYSIS_TABLE_SQL = f"WITH {SUBJECT} SELECT * FROM subject"

@@ -8,6 +8,8 @@ never appended to, so running a landing job twice leaves the same table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -59,18 +61,26 @@ def land_followup_worksheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(table, data_dir, "landed/survival")
 
 
-def land_study_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every extract of the folder; return a manifest with each landed table's size and columns."""
-    manifests = []
-    for name in EXTRACTS:
+def land_study_extracts(spark: SparkSession, data_dir: str, parallel_jobs: int = 4) -> DataFrame:
+    """Land every extract of the folder; return a manifest with each landed table's size and columns.
+
+    The extracts are independent, so their landing jobs are submitted from a
+    few threads at once and Spark runs them side by side on the cluster.
+    """
+
+    def land(name: str) -> DataFrame:
         if name == "survival":
-            stored = land_followup_worksheet(spark, data_dir)
-        else:
-            stored = land_extract(spark, data_dir, name)
-        manifests.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            return land_followup_worksheet(spark, data_dir)
+        return land_extract(spark, data_dir, name)
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        stored = list(pool.map(land, EXTRACTS))
+    manifests = [
+        table.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows",
-            F.lit(len(stored.columns)).cast("long").alias("n_columns"),
-            F.lit(",".join(stored.columns)).alias("columns")))
+            F.lit(len(table.columns)).cast("long").alias("n_columns"),
+            F.lit(",".join(table.columns)).alias("columns"))
+        for name, table in zip(EXTRACTS, stored)]
     out = manifests[0]
     for m in manifests[1:]:
         out = out.unionByName(m)

@@ -14,7 +14,7 @@ JOBS = {
                "overlapping_therapy_episodes", "therapy_lines_wide", "pathway_flows_by_cohort",
                "pathway_sequence_counts", "transition_gap_days", "partial_date_quarantine",
                "pathway_nodes_by_cohort", "pathway_flows_by_dose_group"],
-    cohorts: ["safety_cohort_population", "drug_exposure_per_patient", "exposure_profile",
+    cohorts: ["safety_cohort_population", "drug_exposure_per_patient", "exposure_profile", "exposure_histograms",
               "adr_discontinuation_flag", "subject_analysis_table", "subject_table_profile",
               "exposure_baseline_reconciliation"],
     summaries: ["dose_group_continuous_summary", "dose_group_categorical_summary", "cohort_characteristics_report"],
