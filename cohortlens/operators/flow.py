@@ -40,16 +40,28 @@ def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "s
     next rank skips; a NULL date has no line).  ``label`` is ``<line>_<drug>``.
     The next values come from the following episode in date-then-tie-break
     order, so same-day episodes link to each other.
+
+    One sort per patient serves both windows: the next episode's line is this
+    line when it starts the same day, and otherwise its row number (it is the
+    first episode of its date), so the date rank can be evaluated on rows
+    already in date-then-tie-break order.
     """
     ties = [F.col(c).asc_nulls_last() for c in tie_breaks if c in episodes.columns]
-    by_date = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
     in_order = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last(), *ties)
-    lined = episodes.withColumn(
+    by_date = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
+    stepped = (episodes
+               .withColumn("_rn", F.row_number().over(in_order))
+               .withColumn("next_start", F.lead(date_col).over(in_order))
+               .withColumn("_next_drug", F.lead(drug_col).over(in_order)))
+    lined = stepped.withColumn(
         "line", F.when(F.col(date_col).isNotNull(), F.rank().over(by_date)).cast("long"))
-    lined = lined.withColumn("label", F.concat(F.col("line").cast("string"), F.lit("_"), F.col(drug_col)))
+    next_line = (F.when(F.col("next_start").isNull(), F.lit(None).cast("long"))
+                 .when(F.col("next_start") == F.col(date_col), F.col("line"))
+                 .otherwise(F.col("_rn") + 1).cast("long"))
     return (lined
-            .withColumn("next_label", F.lead("label").over(in_order))
-            .withColumn("next_start", F.lead(date_col).over(in_order)))
+            .withColumn("label", F.concat(F.col("line").cast("string"), F.lit("_"), F.col(drug_col)))
+            .withColumn("next_label", F.concat(next_line.cast("string"), F.lit("_"), F.col("_next_drug")))
+            .drop("_rn", "_next_drug"))
 
 
 def linked_rows(lines: DataFrame, exclude_drug: str | None = "Cabz", drug_col: str = "drug") -> DataFrame:

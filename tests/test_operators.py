@@ -67,6 +67,7 @@ def test_pathway_plan_prunes_columns_and_stays_in_jvm(spark, small_dir):
     assert "ReadSchema: struct<verno:int,patid:string,pageno:int,recordno:int,pchedfdt:string,pchedtdt:string>" in plan
     assert "EqualTo(jetcycle,1)" in plan and "Not(StringContains(pchedfdt,99))" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
 
 
 def test_incidence_plan_pushes_filters_and_avoids_python(spark, small_dir):
