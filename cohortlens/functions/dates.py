@@ -36,13 +36,15 @@ def contains_sentinel(col: Column | str, sentinel: str = SENTINEL) -> Column:
     return _c(col).contains(sentinel)
 
 
-def date_text_outcome(col: Column | str) -> Column:
+def date_text_outcome(col: Column | str, parsed: Column | None = None) -> Column:
     """Classify date text as 'null', 'empty', 'partial', 'valid' or 'malformed'.
 
     'partial' is eight digits whose month or day is 99; 'valid' is a real date in
-    one of the accepted layouts.
+    one of the accepted layouts.  Pass ``parsed`` (``parse_date_text`` of the same
+    text, already computed) to avoid parsing twice.
     """
     s = _c(col)
+    parsed = parse_date_text(s) if parsed is None else parsed
     partial = s.rlike(COMPACT_PATTERN) & (
         (F.substring(s, 5, 2) == F.lit(SENTINEL)) | (F.substring(s, 7, 2) == F.lit(SENTINEL))
     )
@@ -50,6 +52,6 @@ def date_text_outcome(col: Column | str) -> Column:
         F.when(s.isNull(), F.lit("null"))
         .when(F.length(s) == 0, F.lit("empty"))
         .when(partial, F.lit("partial"))
-        .when(parse_date_text(s).isNotNull(), F.lit("valid"))
+        .when(parsed.isNotNull(), F.lit("valid"))
         .otherwise(F.lit("malformed"))
     )

@@ -18,7 +18,7 @@ from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.sqlparts import EPISODES, FEEDS, LINES, LINKED, cohort_keys, lines_over, nodes_over
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.plans.sqlparts import parse_date as sql_parse_date
-from cohortlens.sources import publish, publish_csv, read_extract
+from cohortlens.sources import materialize, publish, publish_csv, read_extract
 
 FEED_STUDY, FEED_CHEMO, FEED_HORMONE = 0, 1, 2
 EPISODE_COLUMNS = ("patid", "verno", "pageno", "recordno", "feed", "drug", "start_text", "end_text")
@@ -78,8 +78,8 @@ def _links_with_ids(lines: DataFrame, by=()) -> tuple[DataFrame, DataFrame]:
 
 def treatment_pathway_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition counts between consecutive lines, with node ids; exported as CSV."""
-    links, nodes = _links_with_ids(lines_of(therapy_episodes(spark, data_dir)))
-    table = index_links(links, nodes).select("source", "target", "n", "source_id", "target_id")
+    links = materialize(transition_links(lines_of(therapy_episodes(spark, data_dir))), data_dir)
+    table = index_links(links, flow_nodes(links)).select("source", "target", "n", "source_id", "target_id")
     return publish_csv(table, data_dir, "pathway_links_csv")
 
 

@@ -14,7 +14,7 @@ from cohortlens.operators.replicate import replicate
 from cohortlens.plans.sqlparts import canonical, numeric_profile, text_profile
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.plans.sqlparts import parse_date as sql_parse_date
-from cohortlens.sources import EXTRACTS, dataset_dir, extract_columns, publish, read_extract
+from cohortlens.sources import EXTRACTS, dataset_dir, extract_columns, materialize, publish, read_extract
 
 CYCLE_DAYS = 21
 
@@ -132,11 +132,13 @@ def date_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
-    outcome = date_text_outcome("text")
-    year = F.year(parse_date_text("text"))
-    in_1990s = (outcome == "valid") & year.between(1990, 1999)
-    return long.groupBy("table_name", "column_name", outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(in_1990s.cast("long")).alias("valid_1990s"))
+    classified = long.withColumn("_date", parse_date_text("text")).select(
+        "table_name", "column_name", date_text_outcome("text", F.col("_date")).alias("outcome"),
+        F.year("_date").between(1990, 1999).alias("_in_1990s"))
+    return classified.groupBy("table_name", "column_name", "outcome").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when((F.col("outcome") == "valid") & F.col("_in_1990s"), 1).otherwise(0)).cast("long")
+        .alias("valid_1990s"))
 
 
 def raw_table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,10 +234,7 @@ def patient_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         existing = None
     merged = merge_by_key(existing, patient_master_source(spark, data_dir), "patid")
     if existing is not None:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(f"{dataset_dir(spark, data_dir)}/_work/checkpoints")
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged, data_dir)
     return publish(merged.select(*MASTER_COLUMNS), data_dir, "patient_master")
 
 

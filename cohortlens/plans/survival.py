@@ -24,7 +24,7 @@ from cohortlens.operators.survival import (
 from cohortlens.plans.sqlparts import canonical
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.sources import read_extract
-from cohortlens.sources.sinks import scratch_dir
+from cohortlens.sources.sinks import materialize
 
 RISK_STEP_MONTHS = 6.0
 
@@ -92,10 +92,7 @@ def cox_hazard_ratio_dose_group(spark: SparkSession, data_dir: str) -> DataFrame
     """
     rows = usable(survival_analysis_input(spark, data_dir).where(F.col("trtgrp").isNotNull())).withColumn(
         "x", F.when(F.col("trtgrp") == HIGH_DOSE_GROUP, 1).when(F.col("trtgrp") == LOW_DOSE_GROUP, 0))
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(scratch_dir(spark, data_dir, "checkpoints"))
-    table = risk_sets(rows).checkpoint(eager=True)
+    table = materialize(risk_sets(rows), data_dir)
     fit = fit_binary_cox(table)
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.when(F.col("event") == 1, 1).otherwise(0)).cast("long").alias("events"))

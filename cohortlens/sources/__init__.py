@@ -3,6 +3,8 @@
 from cohortlens.sources.tables import EXTRACT_SCHEMAS, EXTRACTS, extract_columns, read_extract, read_extract_csv
 from cohortlens.sources.sinks import (
     dataset_dir,
+    ensure_checkpoint_dir,
+    materialize,
     output_root,
     publish,
     publish_csv,
@@ -15,6 +17,8 @@ __all__ = [
     "extract_columns",
     "read_extract_csv",
     "dataset_dir",
+    "ensure_checkpoint_dir",
+    "materialize",
     "output_root",
     "publish",
     "publish_csv",

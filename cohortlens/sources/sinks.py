@@ -64,3 +64,22 @@ def publish_csv(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     path = f"{dataset_dir(spark, data_dir)}/{name}"
     df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
     return spark.read.schema(df.schema).option("header", True).option("nullValue", "NA").csv(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession, data_dir: str) -> None:
+    """Use the session's checkpoint folder; only if none is set, use one beside the results."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{dataset_dir(spark, data_dir)}/_work/checkpoints")
+
+
+def materialize(df: DataFrame, data_dir: str) -> DataFrame:
+    """Checkpoint a small intermediate reused by several branches of a plan.
+
+    The rows are written once to the checkpoint folder (shared storage on a
+    cluster), so later branches read them instead of recomputing the lineage,
+    and a lost executor cannot take them away.
+    """
+    ensure_checkpoint_dir(df.sparkSession, data_dir)
+    return df.checkpoint(eager=True)

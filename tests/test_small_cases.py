@@ -1,4 +1,7 @@
-"""Hand-worked small cases, each with rows built here, including odd ones."""
+"""Hand-worked small cases, each with rows built here, including odd ones.
+
+Every patient, event, term and dose below is made up for the tests.
+"""
 
 from __future__ import annotations
 
