@@ -56,16 +56,23 @@ def exposure_from_doses(dosing: DataFrame, id_col: str = "patid", cycle: str = "
     """Per patient: last cycle and the peak running sum of doses in cycle order.
 
     The running peak differs from the plain sum only after a negative
-    correction.  Unless ``skip_nulls``, one missing dose makes it NULL.  The
-    window and the aggregate share one shuffle by patient.
+    correction.  Unless ``skip_nulls``, one missing dose makes it NULL.
+
+    Identical records are first collapsed with a count (map-side), so the
+    window by patient runs over distinct (cycle, dose) pairs, never over a
+    patient's raw copies.  Within a run of ``k`` equal doses ``d`` the running
+    sum peaks at the run's end when ``d >= 0`` and at its first copy otherwise.
     """
     keyed = dosing.select(canonical_id(id_col).alias("patid"), F.col(cycle).alias("_cyc"), F.col(dose).alias("_dose"))
+    runs = keyed.groupBy("patid", "_cyc", "_dose").agg(F.count(F.lit(1)).alias("_k"))
     w = (Window.partitionBy("patid").orderBy(F.col("_cyc").asc_nulls_last(), F.col("_dose").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, 0))
-    running = keyed.withColumn("_run", F.sum("_dose").over(w))
-    peak = F.max("_run")
+    run_total = F.col("_dose") * F.col("_k")
+    running = runs.withColumn("_run", F.sum(run_total).over(w))
+    peak_in_run = F.when(F.col("_dose") >= 0, F.col("_run")).otherwise(F.col("_run") - run_total + F.col("_dose"))
+    peak = F.max(peak_in_run)
     if not skip_nulls:
-        peak = F.when(F.count("_dose") == F.count(F.lit(1)), peak)
+        peak = F.when(F.sum(F.when(F.col("_dose").isNull(), F.col("_k")).otherwise(0)) == 0, peak)
     return running.groupBy("patid").agg(F.max("_cyc").alias("max_cyc"), peak.alias("cumdose"))
 
 

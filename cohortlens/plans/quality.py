@@ -168,11 +168,11 @@ def dose_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_drug_cycle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between consecutive study-drug cycle starts, and the delay against the 21-day schedule.
 
-    The rows are hash-partitioned by patient once; de-duplication, the
-    per-cycle minimum and the lag window all reuse that partitioning.
+    Repeats are removed and each cycle reduced to its earliest start with
+    map-side aggregation, so the window by patient sees one row per cycle
+    however many copies a patient's rows have.
     """
-    starts = (read_extract(spark, data_dir, "study_drug_starts").where(F.col("jetcycle").isNotNull())
-              .repartition("patid").distinct())
+    starts = read_extract(spark, data_dir, "study_drug_starts").where(F.col("jetcycle").isNotNull()).distinct()
     per_cycle = starts.groupBy("patid", "jetcycle").agg(F.min(parse_date_text("jetfdt")).alias("_start"))
     w = Window.partitionBy("patid").orderBy("jetcycle")
     lagged = (per_cycle.withColumn("_prev_cycle", F.lag("jetcycle").over(w))
