@@ -5,9 +5,11 @@ episode is linked to the next one in time; counting (source, target) pairs
 over patients gives the links of a flow diagram, and the distinct labels at
 either end give its nodes.
 
-All patient-level work is one shuffle by patient followed by windows inside
-each patient.  Link counting aggregates map-side, so only the small link
-table crosses the network again; node numbering runs on that link table.
+Patient-level work never puts one patient in one task: episodes are ordered
+within patient-days, and only each patient's distinct start dates are scanned
+per patient.  Exact copies travel as a count.  Link counting aggregates
+map-side, so only the small link table crosses the network again; node
+numbering runs on that link table.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.replicate import replicate
+
 # Order of episodes within a patient: start date (NULL last), then the feed
 # priority (0 study drug, 1 chemotherapy, 2 hormone therapy) and the record
 # keys; drug and raw texts only make ties between distinct rows deterministic.
@@ -32,19 +36,45 @@ DRUG_COLOURS = {
 FALLBACK_COLOUR = "rgb(153,153,153)"
 
 
-def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
-                  drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
-    """Add ``line``, ``label``, ``next_label`` and ``next_start`` to dated episodes.
+WEIGHT = "copies"
 
-    ``line`` ranks the start date within the patient (ties share a rank and the
-    next rank skips; a NULL date has no line).  ``label`` is ``<line>_<drug>``.
-    The next values come from the following episode in date-then-tie-break
-    order, so same-day episodes link to each other.
+# Largest number of episodes one patient may have for its lines to be computed
+# by a single window over the patient's rows (one task per patient).  Beyond
+# it the lines are computed per patient-day, which has no such limit.
+HOT_PATIENT_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group of ``keys`` (0 for no rows); one map-side-combined aggregate."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
+def counted_therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
+                          drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
+                          hot_rows: int = HOT_PATIENT_ROWS) -> DataFrame:
+    """``therapy_lines`` for jobs that only count or group: exact copies may be carried as a count.
+
+    The size of the largest patient decides the plan.  Up to ``hot_rows``
+    episodes, one window per patient numbers the rows (one shuffle); rows
+    come out one per episode, with no ``copies`` column.  Above it,
+    ``day_ordered_lines`` computes the same lines with copies counted in
+    ``copies``.  ``row_weight`` reads either form.
+    """
+    if largest_group(episodes, [id_col]) <= hot_rows:
+        return patient_window_lines(episodes, id_col, date_col, drug_col, tie_breaks)
+    return day_ordered_lines(episodes, id_col, date_col, drug_col, tie_breaks)
+
+
+def patient_window_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
+                         drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
+    """Lines from one window per patient: one row per episode, one shuffle by patient.
 
     One sort per patient serves both windows: the next episode's line is this
     line when it starts the same day, and otherwise its row number (it is the
-    first episode of its date), so the date rank can be evaluated on rows
-    already in date-then-tie-break order.
+    first episode of its date), so the date rank is evaluated on rows already
+    in date-then-tie-break order.  Each patient's rows meet in one task, so
+    this is for patients of bounded size (see ``counted_therapy_lines``).
     """
     ties = [F.col(c).asc_nulls_last() for c in tie_breaks if c in episodes.columns]
     in_order = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last(), *ties)
@@ -64,6 +94,87 @@ def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "s
             .drop("_rn", "_next_drug"))
 
 
+def day_ordered_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
+                      drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
+    """``therapy_lines`` with exact copies counted in a ``copies`` column instead of repeated.
+
+    Each distinct episode gives one row for its last copy, linked to the next
+    distinct episode, and - when it has ``c > 1`` copies - one row of weight
+    ``c - 1`` for the copies that link to their own twin (same label, same
+    start).  Repeating every row ``copies`` times gives ``therapy_lines``.
+
+    No window sees a whole patient's rows: copies are collapsed map-side,
+    episodes are ordered inside each patient-day, and only the table of a
+    patient's distinct start dates - bounded by the calendar, not by the row
+    count - is scanned per patient for line numbers and the next day's first
+    episode.  A patient holding a large share of all episodes is spread over
+    as many tasks as it has days.
+    """
+    cols = episodes.columns
+    ties = [F.col(c).asc_nulls_last() for c in tie_breaks if c in cols]
+    counted = episodes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+    day = Window.partitionBy(id_col, date_col).orderBy(*ties)
+    in_day = (counted
+              .withColumn("_day_pos", F.row_number().over(day))
+              .withColumn("_next_drug_day", F.lead(drug_col).over(day))
+              .withColumn("_last_in_day", F.lead("_copies").over(day).isNull()))
+
+    days = in_day.groupBy(id_col, date_col).agg(
+        F.sum("_copies").alias("_day_rows"),
+        F.max(F.when(F.col("_day_pos") == 1, F.col(drug_col))).alias("_first_drug"))
+    by_day = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
+    before = F.coalesce(F.sum("_day_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    day_info = days.select(
+        F.col(id_col).alias("_d_id"), F.col(date_col).alias("_d_date"),
+        F.when(F.col(date_col).isNotNull(), before + 1).cast("long").alias("line"),
+        F.lead(date_col).over(by_day).alias("_next_day_start"),
+        F.lead("_first_drug").over(by_day).alias("_next_day_drug"),
+        (before + F.col("_day_rows") + 1).cast("long").alias("_next_day_line"))
+
+    # Null-safe on both keys: a NULL date is a day of its own, and no inferred
+    # not-NULL filter makes the two readers of ``counted`` differ, so the
+    # shuffle of ``counted`` by patient-day is planned once and reused.
+    cond = in_day[id_col].eqNullSafe(day_info["_d_id"]) & in_day[date_col].eqNullSafe(day_info["_d_date"])
+    joined = in_day.join(day_info, cond, "inner")
+
+    last = F.col("_last_in_day")
+    next_start = F.when(last, F.col("_next_day_start")).otherwise(F.col(date_col))
+    next_drug = F.when(last, F.col("_next_day_drug")).otherwise(F.col("_next_drug_day"))
+    next_line = F.when(last, F.col("_next_day_line")).otherwise(F.col("line"))
+    label = F.concat(F.col("line").cast("string"), F.lit("_"), F.col(drug_col))
+    next_label = F.when(next_start.isNotNull(), F.concat(next_line.cast("string"), F.lit("_"), next_drug))
+    links = F.array(
+        F.struct(label.alias("next_label"), F.col(date_col).alias("next_start"),
+                 (F.col("_copies") - 1).alias(WEIGHT)),
+        F.struct(next_label.alias("next_label"), next_start.alias("next_start"), F.lit(1).cast("long").alias(WEIGHT)))
+    out = joined.select(*cols, "line", label.alias("label"), F.explode(links).alias("_l"))
+    return (out.select(*cols, "line", "label", "_l.next_label", "_l.next_start", "_l." + WEIGHT)
+            .where(F.col(WEIGHT) > 0))
+
+
+def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
+                  drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
+                  hot_rows: int = HOT_PATIENT_ROWS) -> DataFrame:
+    """Add ``line``, ``label``, ``next_label`` and ``next_start`` to dated episodes.
+
+    ``line`` ranks the start date within the patient (ties share a rank and the
+    next rank skips; a NULL date has no line).  ``label`` is ``<line>_<drug>``.
+    The next values come from the following episode in date-then-tie-break
+    order, so same-day episodes link to each other, and exact copies of an
+    episode link to each other.  One row per input row, whichever plan
+    ``counted_therapy_lines`` picks.
+    """
+    return expand_copies(counted_therapy_lines(episodes, id_col, date_col, drug_col, tie_breaks, hot_rows))
+
+
+def expand_copies(lines: DataFrame) -> DataFrame:
+    """One row per episode again: repeat counted rows ``copies`` times (plain rows pass through)."""
+    if WEIGHT not in lines.columns:
+        return lines
+    return replicate(lines, WEIGHT).drop(WEIGHT)
+
+
 def linked_rows(lines: DataFrame, exclude_drug: str | None = "Cabz", drug_col: str = "drug") -> DataFrame:
     """The episodes a flow diagram counts: labelled, with a successor, not leaving ``exclude_drug``.
 
@@ -75,11 +186,19 @@ def linked_rows(lines: DataFrame, exclude_drug: str | None = "Cabz", drug_col: s
     return lines.where(keep)
 
 
+def row_weight(df: DataFrame) -> F.Column:
+    """How many rows a row stands for: its ``copies`` when counted, else 1."""
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1).cast("long")
+
+
 def transition_links(lines: DataFrame, by: Sequence[str] = (), exclude_drug: str | None = "Cabz") -> DataFrame:
-    """Count (source, target) transitions: one row per distinct pair (and ``by`` keys)."""
+    """Count (source, target) transitions: one row per distinct pair (and ``by`` keys).
+
+    Takes plain or counted lines; counted rows add their ``copies``.
+    """
     return (linked_rows(lines, exclude_drug)
             .groupBy(*by, F.col("label").alias("source"), F.col("next_label").alias("target"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.sum(row_weight(lines)).cast("long").alias("n")))
 
 
 def _colour(drug):

@@ -29,22 +29,25 @@ def _qname(q: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                    method: str = "hash") -> DataFrame:
+                    method: str = "hash", weight: str | None = None) -> DataFrame:
     """One row per group of ``by`` with a non-NULL value: ``n`` and one column per quantile.
 
     Column names are ``q_0_5`` for 0.5 and so on.  NULL and NaN values are skipped.
+    ``weight`` names a positive integer column saying how many rows each row
+    stands for (counted copies); by default every row counts once.
     """
     by = list(by)
     v = F.col(value).cast("double")
-    clean = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    clean = df.select(*by, v.alias("_v"), w.alias("_w")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     if method == "hash":
         return clean.groupBy(*by).agg(
-            F.count("_v").alias("n"),
-            *[F.percentile("_v", q).alias(_qname(q)) for q in probs],
+            F.sum("_w").cast("long").alias("n"),
+            *[F.percentile("_v", q, F.col("_w")).alias(_qname(q)) for q in probs],
         )
     if method != "scan":
         raise ValueError(f"unknown method {method!r}")
-    counts = clean.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = clean.groupBy(*by, "_v").agg(F.sum("_w").cast("long").alias("_c"))
     ranked = ordered_scan(counts, "_v", by=by, sums=["_c"])
     first = F.col("cum__c") - F.col("_c")
     last = F.col("cum__c") - 1

@@ -3,8 +3,9 @@
 Aggregating identical rows first (map-side) is the cheap way to find
 duplicates, but some outputs need one row per copy again.  Expanding a count
 with a single ``explode(sequence(...))`` would build an array as long as the
-largest group inside one task; instead the count is cut into chunks, the
-chunks are spread over tasks, and each chunk expands to at most ``chunk`` rows.
+largest group inside one task; instead a count above ``chunk`` is cut into
+chunks, the chunks are spread over tasks, and each chunk expands to at most
+``chunk`` rows.  Rows with smaller counts expand where they are, unshuffled.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ CHUNK = 10_000
 def replicate(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
     """Repeat each row ``count_col`` times (rows with a count of 0 or less vanish)."""
     n = F.col(count_col).cast("long")
-    chunks = df.where(n > 0).withColumn(
+    small = df.where((n > 0) & (n <= chunk)).withColumn(
+        "_i", F.explode(F.sequence(F.lit(1).cast("long"), n))).drop("_i")
+    chunks = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
     spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
-    return spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_i")
+    large = spread.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_i")
+    return small.unionByName(large)

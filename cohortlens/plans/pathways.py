@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, contains_sentinel, dose_group, hormone_drug, parse_date_text
 from cohortlens.functions.codes import CHEMO_DRUG, STUDY_DRUG
-from cohortlens.operators.flow import flow_nodes, index_links, linked_rows, therapy_lines, transition_links
+from cohortlens.operators.flow import (counted_therapy_lines, expand_copies, flow_nodes, index_links, linked_rows,
+                                       row_weight, therapy_lines, transition_links)
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.sqlparts import EPISODES, FEEDS, LINES, LINKED, cohort_keys, lines_over, nodes_over
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
@@ -62,9 +63,15 @@ def therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_of(episodes: DataFrame) -> DataFrame:
+    """One row per episode with its line and successor."""
     return therapy_lines(episodes)
 
 
+def counted_lines_of(episodes: DataFrame) -> DataFrame:
+    """Lines for jobs that only count or group: exact copies may come as a ``copies`` count."""
+    return counted_therapy_lines(episodes)
+
+
 def patient_therapy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode with its line of therapy, label, and the next episode's label and start."""
     return lines_of(therapy_episodes(spark, data_dir)).select(*LINE_COLUMNS)
@@ -78,22 +85,26 @@ def _links_with_ids(lines: DataFrame, by=()) -> tuple[DataFrame, DataFrame]:
 
 def treatment_pathway_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition counts between consecutive lines, with node ids; exported as CSV."""
-    links = materialize(transition_links(lines_of(therapy_episodes(spark, data_dir))), data_dir)
+    links = materialize(transition_links(counted_lines_of(therapy_episodes(spark, data_dir))), data_dir)
     table = index_links(links, flow_nodes(links)).select("source", "target", "n", "source_id", "target_id")
     return publish_csv(table, data_dir, "pathway_links_csv")
 
 
 def treatment_pathway_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow-diagram nodes with line, drug, id, flow totals, label and colour; exported as CSV."""
-    _, nodes = _links_with_ids(lines_of(therapy_episodes(spark, data_dir)))
+    _, nodes = _links_with_ids(counted_lines_of(therapy_episodes(spark, data_dir)))
     table = nodes.select("node_id", "name", "line", "drug", "inflow", "outflow", "total", "display", "colour")
     return publish_csv(table, data_dir, "pathway_nodes_csv")
 
 
 def overlapping_therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes during which the next episode already started (start <= next start < end)."""
-    lines = patient_therapy_lines(spark, data_dir)
-    return lines.where((F.col("start_date") <= F.col("next_start")) & (F.col("next_start") < F.col("end_date")))
+    """Episodes during which the next episode already started (start <= next start < end).
+
+    The test runs on counted lines; only the kept rows are expanded back to one row per episode.
+    """
+    lines = counted_lines_of(therapy_episodes(spark, data_dir))
+    kept = lines.where((F.col("start_date") <= F.col("next_start")) & (F.col("next_start") < F.col("end_date")))
+    return expand_copies(kept).select(*LINE_COLUMNS)
 
 
 WIDE_LINES = 6
@@ -101,7 +112,8 @@ WIDE_LINES = 6
 
 def therapy_lines_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient: the drugs of lines 1..6 (distinct, sorted, joined by '+'), and the line count."""
-    lines = patient_therapy_lines(spark, data_dir).where(F.col("line").isNotNull() & F.col("drug").isNotNull())
+    lines = counted_lines_of(therapy_episodes(spark, data_dir)).where(
+        F.col("line").isNotNull() & F.col("drug").isNotNull())
     cells = []
     for k in range(1, WIDE_LINES + 1):
         drugs = F.array_sort(F.collect_set(F.when(F.col("line") == k, F.col("drug"))))
@@ -120,7 +132,7 @@ def _lines_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
     A patient's lines depend only on its own rows, so lines computed once over
     everyone equal lines computed on the cohort's rows alone.
     """
-    lines = lines_of(therapy_episodes(spark, data_dir)).withColumn("_key", canonical_id("patid"))
+    lines = counted_lines_of(therapy_episodes(spark, data_dir)).withColumn("_key", canonical_id("patid"))
     tagged = lines.join(_cohort_keys(spark, data_dir).withColumn("_in", F.lit(True)), "_key", "left")
     pops = F.when(F.col("_in"), F.array(F.lit("all"), F.lit("cohort"))).otherwise(F.array(F.lit("all")))
     return tagged.withColumn("population", F.explode(pops))
@@ -143,7 +155,7 @@ def pathway_flows_by_dose_group(spark: SparkSession, data_dir: str) -> DataFrame
     """Link counts per first-dose group (patients without a group are left out)."""
     groups = read_extract(spark, data_dir, "baseline").select(
         canonical_id("patid").alias("_key"), dose_group("fstdosen").alias("trtgrp")).where(F.col("trtgrp").isNotNull())
-    lines = lines_of(therapy_episodes(spark, data_dir)).withColumn("_key", canonical_id("patid"))
+    lines = counted_lines_of(therapy_episodes(spark, data_dir)).withColumn("_key", canonical_id("patid"))
     grouped = lines.join(groups, "_key", "inner")
     return transition_links(grouped, by=["trtgrp"]).select("trtgrp", "source", "target", "n")
 
@@ -157,7 +169,7 @@ def pathway_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact repeated episodes count once; distinct same-day episodes each appear.
     """
     episodes = therapy_episodes(spark, data_dir).distinct()
-    lines = lines_of(episodes).where(F.col("line").isNotNull() & F.col("drug").isNotNull())
+    lines = counted_lines_of(episodes).where(F.col("line").isNotNull() & F.col("drug").isNotNull())
     ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in SEQUENCE_ORDER])))
     per_patient = lines.groupBy("patid").agg(
         F.array_join(F.transform(ordered, lambda e: e["drug"]), ">").alias("sequence"))
@@ -166,18 +178,23 @@ def pathway_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transition_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from one therapy's start to the next one's, per pathway link: counts, range, median, mean."""
-    rows = linked_rows(lines_of(therapy_episodes(spark, data_dir))).select(
+    """Days from one therapy's start to the next one's, per pathway link: counts, range, median, mean.
+
+    Works on counted lines: each row stands for ``copies`` transitions.
+    """
+    lines = counted_lines_of(therapy_episodes(spark, data_dir))
+    rows = linked_rows(lines).select(
         F.col("label").alias("source"), F.col("next_label").alias("target"),
-        F.datediff("next_start", "start_date").cast("long").alias("gap"))
+        F.datediff("next_start", "start_date").cast("long").alias("gap"), row_weight(lines).alias("_w"))
+    gap_w = F.when(F.col("gap").isNotNull(), F.col("_w"))
     stats = rows.groupBy("source", "target").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("gap").alias("n_gap"),
+        F.sum("_w").cast("long").alias("n"),
+        F.coalesce(F.sum(gap_w), F.lit(0)).cast("long").alias("n_gap"),
         F.min("gap").alias("min_gap"),
         F.max("gap").alias("max_gap"),
-        F.avg("gap").alias("mean_gap"),
+        (F.sum(F.col("gap") * F.col("_w")) / F.sum(gap_w)).alias("mean_gap"),
     )
-    med = exact_quantiles(rows, ["source", "target"], "gap", [0.5]).select(
+    med = exact_quantiles(rows, ["source", "target"], "gap", [0.5], weight="_w").select(
         "source", "target", F.col(qcol(0.5)).alias("median_gap"))
     return stats.join(med, ["source", "target"], "left").select(
         "source", "target", "n", "n_gap", "min_gap", "max_gap", "median_gap", "mean_gap")
