@@ -39,7 +39,8 @@ def with_bucket(df: DataFrame, order_col: str, per_binade: int = PER_BINADE) ->
     return df.withColumn(BUCKET, value_bucket(order_col, per_binade))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; the result keeps the left key columns."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[F.col(c) for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
@@ -93,7 +94,7 @@ def ordered_scan(df: DataFrame, order_col: str, *, by: Sequence[str] = (), sums:
     offs = offs.select(*part, *[c for c in offs.columns
                                 if c.startswith(("_off_", "tot_", "_offp_", "_nf_"))])
 
-    out = _null_safe_join(local, offs, part)
+    out = null_safe_join(local, offs, part)
     for s in sums:
         out = out.withColumn(f"cum_{s}", F.col(f"_off_{s}") + F.col(f"_loc_{s}"))
     for p in products:

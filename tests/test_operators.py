@@ -51,6 +51,23 @@ def test_quantile_methods_agree_with_numpy(spark, values):
             assert r[qcol(q)] == pytest.approx(float(np.quantile(present, q)), abs=1e-9)
 
 
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                               st.one_of(st.floats(-1e12, 1e12, allow_nan=False), st.integers(-3, 3).map(float)),
+                               st.integers(1, 3)), min_size=1, max_size=60))
+def test_weighted_quantiles_over_wide_ranges_match_numpy(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double, w long")
+    probs = [0.0, 0.1, 0.5, 0.75, 1.0]
+    for method in ("hash", "scan"):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, method=method, weight="w").collect()}
+        assert set(got) == {g for g, _, _ in rows}
+        for g, r in got.items():
+            values = [v for k, v, w in rows if k == g for _ in range(w)]
+            assert r.n == len(values)
+            for q in probs:
+                assert r[qcol(q)] == pytest.approx(float(np.quantile(values, q)), rel=1e-9, abs=1e-6)
+
+
 def test_replicate_expands_counts_in_chunks(spark):
     df = spark.createDataFrame([("x", 5), ("y", 0), ("z", 23)], "k string, n long")
     out = replicate(df, "n", chunk=4).groupBy("k").count().collect()
