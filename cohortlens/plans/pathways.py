@@ -167,12 +167,18 @@ def pathway_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per whole treatment sequence (drugs in line order joined by '>').
 
     Exact repeated episodes count once; distinct same-day episodes each appear.
+    Each patient-day's drugs are joined first, then the days of a patient in
+    date order, so no list gathered in one task holds more than one day's
+    episodes or one patient's days.
     """
     episodes = therapy_episodes(spark, data_dir).distinct()
     lines = counted_lines_of(episodes).where(F.col("line").isNotNull() & F.col("drug").isNotNull())
-    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in SEQUENCE_ORDER])))
-    per_patient = lines.groupBy("patid").agg(
-        F.array_join(F.transform(ordered, lambda e: e["drug"]), ">").alias("sequence"))
+    within_day = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in SEQUENCE_ORDER[1:]])))
+    per_day = lines.groupBy("patid", "start_date").agg(
+        F.array_join(F.transform(within_day, lambda e: e["drug"]), ">").alias("_day"))
+    days = F.array_sort(F.collect_list(F.struct("start_date", "_day")))
+    per_patient = per_day.groupBy("patid").agg(
+        F.array_join(F.transform(days, lambda e: e["_day"]), ">").alias("sequence"))
     return per_patient.groupBy("sequence").agg(F.count(F.lit(1)).alias("patients")).select(
         "sequence", "patients", F.array_contains(F.split("sequence", ">"), STUDY_DRUG).alias("has_study_drug"))
 
