@@ -23,6 +23,7 @@ from cohortlens.functions import (
     aesi_flag_count,
     canonical_id,
     is_grade3,
+    parse_date_text,
     reassign_class,
     regroup_term,
 )
@@ -53,6 +54,7 @@ from cohortlens.plans.sqlparts import (
     canonical,
     cohort_population,
     incidence_sql,
+    parse_date,
 )
 from cohortlens.sources import publish, read_extract
 
@@ -93,7 +95,7 @@ def reaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
         is_grade3("ctcgr").alias("g3"), aesi_category().alias("aesi"),
         regroup_term("com_e_pt_j").alias("term_grouped"),
         reassign_class("com_e_pt_j", "com_e_soc_j").alias("soc_grouped"),
-        "aebegday", "jettr4")
+        "aebegday", "aebeg", "jettr4")
 
 
 def drug_reaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +103,30 @@ def drug_reaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reaction_events(spark, data_dir).select(*REACTION_COLUMNS)
 
 
+LISTING_COLUMNS = ("patid", "onset_day", "onset_date", "onset_text", "soc", "term", "soc_grouped", "term_grouped",
+                   "grade", "g3", "aesi", "ended_treatment")
+LISTING_ORDER = ("patid", "onset_day", "onset_date", "soc", "term", "grade")
+
+
+def adverse_event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug-related event of the safety population, one row per report, in medical-review order.
+
+    Each row carries the onset (treatment day, parsed date and raw text), the
+    original and regrouped class and term, the grade with its grade >= 3 flag,
+    the special-interest category and whether the event ended treatment.
+    Rows are sorted by patient, onset day, onset date, class, term and grade
+    (NULL last) with Spark's range-partitioned sort, so a patient with very
+    many events is spread over several tasks rather than one.
+    """
+    events = _population_events(spark, data_dir, "all")
+    listing = events.select(
+        "patid", F.col("aebegday").alias("onset_day"), parse_date_text("aebeg").alias("onset_date"),
+        F.col("aebeg").alias("onset_text"), F.col("com_e_soc_j").alias("soc"), F.col("com_e_pt_j").alias("term"),
+        "soc_grouped", "term_grouped", F.col("ctcgr").alias("grade"), "g3", "aesi",
+        F.coalesce(F.col("jettr4") == -1, F.lit(False)).alias("ended_treatment"))
+    return listing.orderBy(*[F.col(c).asc_nulls_last() for c in LISTING_ORDER])
+
+
 def _population_events(spark: SparkSession, data_dir: str, population: str) -> DataFrame:
     return reaction_events(spark, data_dir).where(F.col("population") == population)
 
@@ -323,6 +349,12 @@ TERM_REGROUPING_SQL = f"""SELECT com_e_pt_j, com_e_soc_j, {REGROUP_CASE} AS term
 DRUG_REACTION_FLAGS_SQL = _BASE + f"""
 SELECT {", ".join(REACTION_COLUMNS)} FROM reactions"""
 
+ADVERSE_EVENT_LISTING_SQL = _BASE + f"""
+SELECT patid, aebegday AS onset_day, {parse_date('aebeg')} AS onset_date, aebeg AS onset_text, com_e_soc_j AS soc,
+       com_e_pt_j AS term, soc_grouped, term_grouped, ctcgr AS grade, g3, aesi,
+       coalesce(jettr4 = -1, false) AS ended_treatment
+FROM reactions WHERE population = 'all'"""
+
 AE_INCIDENCE_COHORT_SQL = _BASE + incidence_sql("cohort", "com_e_soc_j", "com_e_pt_j", _COHORT_N)
 AE_INCIDENCE_COHORT_REGROUPED_SQL = _BASE + incidence_sql("cohort", "soc_grouped", "term_grouped", _COHORT_N)
 AE_INCIDENCE_ALL_SQL = _BASE + incidence_sql("all", "com_e_soc_j", "com_e_pt_j", _SAFETY_N)

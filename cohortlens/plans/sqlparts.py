@@ -234,7 +234,7 @@ REASSIGN_CASE = _reassign_sql("com_e_pt_j", "com_e_soc_j")
 REACTIONS = f"""
 related AS (
   SELECT {canonical('patid')} AS patid, saf, com_e_pt_j, com_e_soc_j, ctcgr, coalesce(ctcgr >= 3, false) AS g3,
-         {AESI_CASE} AS aesi, {REGROUP_CASE} AS term_grouped, {REASSIGN_CASE} AS soc_grouped, aebegday, jettr4
+         {AESI_CASE} AS aesi, {REGROUP_CASE} AS term_grouped, {REASSIGN_CASE} AS soc_grouped, aebegday, aebeg, jettr4
   FROM adverse_events WHERE aerl = 2 AND aeflg = 1
 ),
 reactions AS (

@@ -22,7 +22,7 @@ JOBS = {
              "ae_incidence_cohort_regrouped", "aesi_incidence_cohort", "ae_incidence_all",
              "ae_incidence_all_regrouped", "aesi_incidence_all", "ae_incidence_by_dose_group",
              "grade_distribution_by_term", "time_to_first_adr", "ae_onset_day_by_term", "patient_safety_summary",
-             "exposure_adjusted_event_rate", "adr_discontinuation_by_term"],
+             "exposure_adjusted_event_rate", "adr_discontinuation_by_term", "adverse_event_listing"],
     survival: ["survival_analysis_input", "kaplan_meier_curve", "survival_life_table", "survival_risk_table",
                "survival_curve_points", "median_survival", "kaplan_meier_by_dose_group"],
     quality: ["patient_key_registry", "orphan_patient_report", "dose_record_validation",
