@@ -40,8 +40,10 @@ WEIGHT = "copies"
 
 # Largest number of episodes one patient may have for its lines to be computed
 # by a single window over the patient's rows (one task per patient).  Beyond
-# it the lines are computed per patient-day, which has no such limit.
+# it the lines are computed per patient-day, which has no such limit.  A
+# session may set its own limit under HOT_PATIENT_ROWS_CONF.
 HOT_PATIENT_ROWS = 1_000_000
+HOT_PATIENT_ROWS_CONF = "spark.cohortlens.hotPatientRows"
 
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
@@ -52,15 +54,18 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
 
 def counted_therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
                           drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
-                          hot_rows: int = HOT_PATIENT_ROWS) -> DataFrame:
+                          hot_rows: int | None = None) -> DataFrame:
     """``therapy_lines`` for jobs that only count or group: exact copies may be carried as a count.
 
     The size of the largest patient decides the plan.  Up to ``hot_rows``
-    episodes, one window per patient numbers the rows (one shuffle); rows
+    episodes (default: the session's ``spark.cohortlens.hotPatientRows``, else
+    one million), one window per patient numbers the rows (one shuffle); rows
     come out one per episode, with no ``copies`` column.  Above it,
     ``day_ordered_lines`` computes the same lines with copies counted in
     ``copies``.  ``row_weight`` reads either form.
     """
+    if hot_rows is None:
+        hot_rows = int(episodes.sparkSession.conf.get(HOT_PATIENT_ROWS_CONF, str(HOT_PATIENT_ROWS)))
     if largest_group(episodes, [id_col]) <= hot_rows:
         return patient_window_lines(episodes, id_col, date_col, drug_col, tie_breaks)
     return day_ordered_lines(episodes, id_col, date_col, drug_col, tie_breaks)
@@ -155,7 +160,7 @@ def day_ordered_lines(episodes: DataFrame, id_col: str = "patid", date_col: str
 
 def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
                   drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
-                  hot_rows: int = HOT_PATIENT_ROWS) -> DataFrame:
+                  hot_rows: int | None = None) -> DataFrame:
     """Add ``line``, ``label``, ``next_label`` and ``next_start`` to dated episodes.
 
     ``line`` ranks the start date within the patient (ties share a rank and the

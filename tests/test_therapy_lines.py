@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.flow import (TIE_BREAKS, counted_therapy_lines, day_ordered_lines, expand_copies,
                                        patient_window_lines, therapy_lines, transition_links)
+from cohortlens.plans import pathways
 
 SCHEMA = ("patid string, verno int, pageno int, recordno int, feed int, drug string, start_text string, "
           "end_text string, start_date date, end_date date")
@@ -83,6 +84,18 @@ def test_both_plans_match_brute_force(spark):
     assert rows_of(therapy_lines(df)) == want
 
 
+def test_session_setting_picks_the_patient_day_plan(spark, small_dir):
+    episodes = pathways.therapy_episodes(spark, small_dir)
+    default = Counter(tuple(r) for r in transition_links(counted_therapy_lines(episodes)).collect())
+    spark.conf.set("spark.cohortlens.hotPatientRows", "0")
+    try:
+        counted = counted_therapy_lines(episodes)
+        assert "copies" in counted.columns
+        assert Counter(tuple(r) for r in transition_links(counted).collect()) == default
+    finally:
+        spark.conf.unset("spark.cohortlens.hotPatientRows")
+
+
 def test_counted_lines_give_the_same_links(spark):
     df = spark.createDataFrame(odd_episodes(), SCHEMA)
     plain = Counter(tuple(r) for r in transition_links(patient_window_lines(df)).collect())
