@@ -94,6 +94,13 @@ def test_incidence_plan_pushes_filters_and_avoids_python(spark, small_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_event_listing_sorts_by_range_and_pushes_filters(spark, small_dir):
+    plan = _plan(safety.adverse_event_listing(spark, small_dir))
+    assert "rangepartitioning(patid" in plan
+    assert "Window" not in plan
+    assert "EqualTo(aerl,2)" in plan and "EqualTo(aeflg,1)" in plan
+
+
 def test_survival_curve_has_no_single_partition_window_over_rows(spark, small_dir):
     # Running windows over the per-time rows are partitioned by range bucket; only the
     # table of bucket totals (at most 64 rows) is scanned in a single partition.
