@@ -1,8 +1,9 @@
-"""Properties of the incidence tables that hold for any data.
+"""Properties of the incidence and survival tables that hold for any data.
 
 Severe counts never exceed any-grade counts, which never exceed the
 population; a class row lies between its largest term and the sum of its
-terms; repeating events or changing the partitioning changes nothing.
+terms; repeating events or changing the partitioning changes nothing; a
+survival curve never rises.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from cohortlens.plans import safety
+from cohortlens.plans import safety, survival
 from cohortlens.plans.cohorts import safety_ids
 
 
@@ -40,3 +41,15 @@ def test_repeated_events_and_partitioning_change_nothing(spark, odd_dir):
     again = safety.incidence_table(doubled, "com_e_soc_j", "com_e_pt_j", size)
     single = safety.incidence_table(events.coalesce(1), "com_e_soc_j", "com_e_pt_j", size)
     assert _rows(again) == _rows(base) == _rows(single)
+
+
+def test_survival_never_rises_overall_or_per_group(spark, odd_dir):
+    overall = sorted((r.time, r.surv) for r in survival.kaplan_meier_curve(spark, odd_dir).collect())
+    assert all(b[1] <= a[1] + 1e-12 for a, b in zip(overall, overall[1:]))
+    assert all(0.0 <= s <= 1.0 for _, s in overall)
+    groups = defaultdict(list)
+    for r in survival.kaplan_meier_by_dose_group(spark, odd_dir).collect():
+        groups[r.trtgrp].append((r.time, r.surv))
+    for curve in groups.values():
+        curve.sort()
+        assert all(b[1] <= a[1] + 1e-12 for a, b in zip(curve, curve[1:]))
