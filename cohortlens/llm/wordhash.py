@@ -77,7 +77,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]] if len(offsets) else raw, offsets - offsets[0]
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most_bytes`` of text each, so that arrays per byte stay small."""
     _, offsets = text_bytes(column)
     begin, rows = 0, len(column)
