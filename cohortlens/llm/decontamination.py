@@ -16,42 +16,44 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from .columns import find_words, let, span
+from .columns import let, span, split_words
 
-WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 K = 5
 WIDTH = 13
 
+_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: A fingerprint's low bits hold its first word's place, the others a hash.
+_PLACE_BITS = 29
+
 
 def _words(text: Column) -> Column:
-    return find_words(F.translate(text, _UPPER, _LOWER), WORDS)
+    return split_words(F.translate(text, _UPPER, _LOWER), _SEPARATORS)
 
 
-def _run_hashes(words: Column, length: int) -> Column:
-    return F.transform(span(F.size(words) - (length - 1)), lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))
+def _prints(words: Column, length: int) -> Column:
+    """Hash and place of every run of ``length`` words."""
+    runs = F.slice(words, F.lit(1), F.greatest(F.size(words) - (length - 1), F.lit(0)))
+    return F.transform(runs, lambda word, i: F.shiftleft(
+        F.xxhash64(F.lit(length), word, *(F.get(words, i + j) for j in range(1, length))), _PLACE_BITS)
+        .bitwiseOR(i.cast("long")))
 
 
 def _fingerprints(words: Column, width: int) -> Column:
-    """Array of (print, at): hash and first word's place of the smallest run in each window."""
+    """The smallest print of each window of ``width`` words."""
     inner = width - K + 1
 
-    def chosen(hashes: Column) -> Column:
-        def smallest(i: Column) -> Column:
-            return let(F.slice(hashes, i, F.lit(inner)),
-                       lambda part: (i + F.array_position(part, F.array_min(part)) - 1).cast("int"))
-
-        places = F.array_distinct(F.transform(span(F.size(hashes) - (inner - 1)), smallest))
-        return F.transform(places, lambda p: F.struct(F.element_at(hashes, p).alias("print"), p.alias("at")))
-
-    return let(_run_hashes(words, K), chosen)
+    def smallest(prints: Column, reach: int = 1, least: Column | None = None) -> Column:
+        # ``least`` holds the minimum of ``reach`` prints from each on; doubling takes few steps.
+        least = prints if least is None else least
+        if reach == inner:
+            return F.array_distinct(F.slice(least, F.lit(1), F.greatest(F.size(prints) - (inner - 1), F.lit(0))))
+        step = min(reach, inner - reach)
+        return let(F.transform(least, lambda x, i: F.least(x, F.get(least, i + step))),
+                   lambda wider: smallest(prints, reach + step, wider))
 
-
-def _whole_runs(words: Column, length: int) -> Column:
-    """Array of (print, at) of every run of ``length`` words."""
-    return F.transform(_run_hashes(words, length), lambda h, i: F.struct(
-        F.xxhash64(F.lit(length), h).alias("print"), (i + 1).cast("int").alias("at")))
+    return let(_prints(words, K), smallest)
 
 
 def _matches(words: Column, item: Column, offset: Column, width: int) -> Column:
@@ -81,17 +83,26 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, width: int = WIDT
     short = sorted(r[0] for r in items.select(F.size("item")).filter(F.size("item") < width).distinct().collect())
     of_item = F.when(F.size("item") >= width, _fingerprints(F.col("item"), width))
     for length in short:
-        of_item = of_item.when(F.size("item") == length, _whole_runs(F.col("item"), length))
-    item_prints = items.select("key", F.inline(of_item)).withColumnRenamed("at", "item_at")
+        of_item = of_item.when(F.size("item") == length, _prints(F.col("item"), length))
+
+    def placed(prints: str) -> list[Column]:
+        """The hash that sides meet on, and the place."""
+        return [F.shiftright(prints, _PLACE_BITS).alias("print"),
+                F.col(prints).bitwiseAND((1 << _PLACE_BITS) - 1).cast("int").alias("at")]
 
+    item_prints = (items.select("key", F.explode(of_item).alias("p")).select("key", *placed("p"))
+                   .withColumnRenamed("at", "item_at"))
     texts = documents.select("doc_id", "text")
-    prints = let(_words(F.col("text")), lambda w: F.concat(
-        _fingerprints(w, width), *(_whole_runs(w, length) for length in short)))
-    offsets = (texts.select("doc_id", F.inline(prints)).join(item_prints, "print")
+    # One pass over the words of all texts; later steps read them again only where there are hits.
+    printed = texts.select("doc_id", let(_words(F.col("text")), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.concat(_fingerprints(w, width), *(_prints(w, length) for length in short)).alias("prints"))).alias("of"))
+    printed = printed.select("doc_id", "of.n_words", "of.prints").checkpoint()
+    offsets = (printed.select("doc_id", F.explode("prints").alias("p")).select("doc_id", *placed("p"))
+               .join(item_prints, "print")
                .select("doc_id", "key", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-               .groupBy("doc_id").agg(F.collect_list(F.struct("key", "offset")).alias("hits")))
-    joined = texts.join(offsets, "doc_id", "left")
-    counted = joined.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
+               .groupBy("doc_id").agg(F.collect_list(F.struct("key", "offset")).alias("hits")).checkpoint())
+    counted = printed.select("doc_id", "n_words")
     matches = (texts.join(offsets, "doc_id").select("doc_id", _words(F.col("text")).alias("words"), "hits")
                .select("doc_id", "words", F.inline("hits")).join(items, "key")
                .select("doc_id", "item_id", F.inline(_matches(F.col("words"), F.col("item"), F.col("offset"), width))))
