@@ -87,11 +87,13 @@ def _measured(text: Column) -> Column:
 def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``kept_text`` (the lines that pass), what was counted, and the verdict ``kept``.
 
-    Null texts count as empty: they have no words and aren't kept.
+    Null texts count as empty: they have no words and aren't kept.  Columns of
+    the same names as the new ones are replaced.
     """
     counts = ("w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words")
     found = documents.withColumn("_of", let(F.coalesce(F.col(text), F.lit("")), _measured))
-    found = found.select(*documents.columns, F.col("_of.l.kept_text").alias("kept_text"),
+    new = {"kept_text", "base_failed", "kept", *(c.split(".")[-1] for c in counts)}
+    found = found.select(*(c for c in documents.columns if c not in new), F.col("_of.l.kept_text").alias("kept_text"),
                          *(F.col(f"_of.{c}").cast("long").alias(c.split(".")[-1]) for c in counts))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.length(_without(F.col("kept_text"), _SPACES))

@@ -180,11 +180,11 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix of ``documents`` (doc_id, text, source and others): one row for each piece, with its own text.
 
     Pieces keep their document's other columns; ``n_chars``, if there is one,
-    is that of the piece.
+    is that of the piece.  Ids are taken to be unique.  Documents without words
+    have no piece.
     """
-    sized = _sized(documents.withColumn("id", F.col("doc_id")), F.col("text"))
-    light = sized.select("id", "source", "size")
-    pieces = mix_pieces(light, plan_shares(light), **options).select("id", "first", "last", "shard", "slot", "size")
+    light = _sized(documents.select(F.col("doc_id").alias("id"), "source", "text"), F.col("text")).drop("text")
+    pieces = mix_pieces(light, plan_shares(light), **options).select(F.struct("id", "first", "last", "size").alias("_piece"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, first: pd.Series, last: pd.Series, size: pd.Series) -> pd.Series:
@@ -195,7 +195,8 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
             return text[begins[a]:begins[b] if b < n else len(text)]
         return pd.Series([piece(*x) for x in zip(texts, first, last, size)])
 
-    mixed = documents.join(pieces, documents["doc_id"] == pieces["id"]).withColumn("text", cut("text", "first", "last", "size"))
+    mixed = documents.join(pieces, F.col("doc_id") == F.col("_piece.id")).withColumn(
+        "text", cut("text", "_piece.first", "_piece.last", "_piece.size"))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)
