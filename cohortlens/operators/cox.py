@@ -42,18 +42,24 @@ def risk_sets(df: DataFrame, time_col: str = "time", event_col: str = "event", x
     )
 
 
+#: Longest step of the coefficient; flat stretches of the likelihood would send it far off.
+LONGEST_STEP = 2.0
+
+
 def _score_info(table: DataFrame, beta: float) -> tuple[float, float, float]:
-    eb = math.exp(beta)
-    r = F.col("r1") * F.lit(eb) / (F.col("r0") + F.col("r1") * F.lit(eb))
+    # Divided by the larger of 1 and e^b, so that no coefficient overflows.
+    w0, w1 = math.exp(-max(beta, 0.0)), math.exp(min(beta, 0.0))
+    risk = F.col("r0") * F.lit(w0) + F.col("r1") * F.lit(w1)
+    r = F.col("r1") * F.lit(w1) / risk
     row = table.agg(
         F.sum(F.col("s") - F.col("d") * r).alias("u"),
         F.sum(F.col("d") * r * (F.lit(1.0) - r)).alias("i"),
-        F.sum(F.col("s") * F.lit(beta) - F.col("d") * F.log(F.col("r0") + F.col("r1") * F.lit(eb))).alias("ll"),
+        F.sum(F.col("s") * F.lit(beta) - F.col("d") * (F.log(risk) + F.lit(max(beta, 0.0)))).alias("ll"),
     ).first()
     return float(row["u"] or 0.0), float(row["i"] or 0.0), float(row["ll"] or 0.0)
 
 
-def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-10) -> dict:
+def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-9) -> dict:
     """Newton-Raphson with step halving on a ``risk_sets`` table; returns coef, se and the tests."""
     ends = table.agg(
         F.sum(F.col("s") - F.col("d") * (F.col("r1") > 0).cast("double")).alias("u_hi"),
@@ -67,7 +73,7 @@ def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-10) ->
     for _ in range(max_iter):
         if info <= 0:
             return empty
-        step = u / info
+        step = max(-LONGEST_STEP, min(LONGEST_STEP, u / info))
         new_beta = beta + step
         nu, ninfo, nll = _score_info(table, new_beta)
         halvings = 0
@@ -79,6 +85,8 @@ def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-10) ->
         beta, u, info, ll = new_beta, nu, ninfo, nll
         if abs(step) < tol:
             break
+    else:
+        raise ArithmeticError(f"the Cox fit did not converge in {max_iter} steps")
     if info <= 0:
         return empty
     se = 1.0 / math.sqrt(info)

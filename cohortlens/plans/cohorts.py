@@ -128,6 +128,15 @@ def subject_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(*BASELINE_COLUMNS, *EXPOSURE_COLUMNS, dose_group("fstdosen").alias("trtgrp"), "adr_stop")
 
 
+def subject_table_all_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per treated patient: all baseline columns, exposure, first-dose group and a 0/1 discontinuation flag."""
+    base = read_extract(spark, data_dir, "baseline").withColumn("patid", canonical_id("patid"))
+    treated = base.join(drug_exposure_per_patient(spark, data_dir), "patid")
+    flagged = treated.join(adr_discontinuation_flag(spark, data_dir), "patid", "left")
+    return flagged.select(*BASELINE_COLUMNS, "os", "os_csr", *EXPOSURE_COLUMNS, dose_group("fstdosen").alias("trtgrp"),
+                          F.coalesce("adr_stop", F.lit(0)).alias("adr_stop"))
+
+
 def subject_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the subject analysis table."""
     return _profile_rows(subject_analysis_table(spark, data_dir), kinds=True)

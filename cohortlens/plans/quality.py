@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cohortlens.functions import canonical_id, date_text_outcome, dose_group, parse_date_text
 from cohortlens.operators.profile import PROFILE_COLUMNS, profile_tables
@@ -14,7 +13,7 @@ from cohortlens.operators.replicate import replicate
 from cohortlens.plans.sqlparts import canonical, numeric_profile, text_profile
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.plans.sqlparts import parse_date as sql_parse_date
-from cohortlens.sources import EXTRACTS, dataset_dir, extract_columns, materialize, publish, read_extract
+from cohortlens.sources import EXTRACTS, extract_columns, materialize, publish, read_extract, stored_table
 
 CYCLE_DAYS = 21
 
@@ -223,18 +222,12 @@ def merge_by_key(existing: DataFrame | None, updates: DataFrame, key: str) -> Da
 def patient_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge enrolment, baseline and cohort membership into the stored patient table by key.
 
-    The merge result is checkpointed to the cluster's checkpoint folder before
-    the table is rewritten, so the rewrite never reads the files it replaces.
-    Merging the same inputs again rewrites identical content.
+    Each merge reads the latest complete table and stores a new one beside it,
+    so an interrupted run loses no patient.  Merging the same inputs again
+    stores identical content.
     """
-    path = f"{dataset_dir(spark, data_dir)}/patient_master"
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
+    existing = stored_table(spark, data_dir, "patient_master")
     merged = merge_by_key(existing, patient_master_source(spark, data_dir), "patid")
-    if existing is not None:
-        merged = materialize(merged, data_dir)
     return publish(merged.select(*MASTER_COLUMNS), data_dir, "patient_master")
 
 

@@ -335,6 +335,22 @@ def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(out, data_dir, "term_spelling_variants")
 
 
+def neutropenia_grade_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neutropenia events by reported grade and the grade that the lowest neutrophil count (10^9/L) supports.
+
+    ``grade_diff`` above 0 means that events were graded more severely than the count supports.
+    """
+    lowest = F.nanvl(F.col("neutmin"), F.lit(None).cast("double"))
+    lab = F.when(lowest < 0.5, 4).when(lowest < 1.0, 3).when(lowest < 1.5, 2).when(lowest >= 1.5, 1)
+    events = read_extract(spark, data_dir, "adverse_events").where(F.col("aekbn1") == 1)
+    # Events per patient first, so that a grade held by most events is spread over many tasks.
+    per_patient = events.groupBy(F.col("ctcgr").cast("int").alias("ctcgr"), lab.alias("lab_grade"),
+                                 canonical_id("patid").alias("patid")).agg(F.count(F.lit(1)).alias("n"))
+    return per_patient.groupBy("ctcgr", "lab_grade").agg(
+        F.sum("n").alias("events"), F.count(F.lit(1)).alias("patients")).withColumn(
+        "grade_diff", F.col("ctcgr") - F.col("lab_grade"))
+
+
 # Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
 _BASE = f"WITH {cohort_population()}, {REACTIONS}"
 _SAFETY_N = "SELECT count(*) FROM safety"

@@ -139,7 +139,7 @@ def characteristics_cells(subjects: DataFrame) -> DataFrame:
     cat_cell = F.when(F.col("level") == UNKNOWN, F.col("n").cast("string")).otherwise(F.concat(
         F.col("n").cast("string"), F.lit("/"), F.col("denominator").cast("string"), F.lit(" ("),
         fmt_fixed(F.col("pct"), PCT_DIGITS), F.lit("%)")))
-    cat_cells = cat.select("variable", "level", "grp", cat_total.cast("long").alias("n_total"), cat_cell.alias("cell"))
+    cat_cells = cat.select("variable", "level", "grp", F.coalesce(cat_total, F.lit(0)).cast("long").alias("n_total"), cat_cell.alias("cell"))
     cells = cont_cells.unionByName(cat_cells)
     order = Window.orderBy(
         _position(F.col("variable"), list(LABELS)), (F.col("level") == UNKNOWN).asc_nulls_first(),

@@ -29,21 +29,25 @@ from cohortlens.sources.sinks import materialize
 RISK_STEP_MONTHS = 6.0
 
 
-def survival_analysis_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per worksheet row: canonical key, time in months, censoring, event, dose covariates."""
-    worksheet = read_extract(spark, data_dir, "survival").select(
+def follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per worksheet row: canonical key, time in months, censoring and event."""
+    censored = F.col("censored").cast("int")
+    return read_extract(spark, data_dir, "survival").select(
         canonical_id("patid").alias("patid"),
         F.nanvl(F.col("os_4l_cabz"), F.lit(None).cast("double")).alias("time"),
-        F.col("censored").cast("int").alias("censored"))
+        censored.alias("censored"), (F.lit(1) - censored).cast("int").alias("event"))
+
+
+def survival_analysis_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per worksheet row: canonical key, time in months, censoring, event, dose covariates."""
     base = read_extract(spark, data_dir, "baseline").select(canonical_id("patid").alias("patid"), "fstdosen")
-    joined = worksheet.join(base, "patid", "left")
-    return joined.select("patid", "time", "censored", (F.lit(1) - F.col("censored")).cast("int").alias("event"),
-                         "fstdosen", dose_group("fstdosen").alias("trtgrp"))
+    return follow_up(spark, data_dir).join(base, "patid", "left").select(
+        "patid", "time", "censored", "event", "fstdosen", dose_group("fstdosen").alias("trtgrp"))
 
 
 def kaplan_meier_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-limit survival with Greenwood error and 95% limits at every distinct time."""
-    return km_curve(survival_analysis_input(spark, data_dir)).select(*CURVE_COLUMNS)
+    return km_curve(follow_up(spark, data_dir)).select(*CURVE_COLUMNS)
 
 
 def survival_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def survival_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients at risk every six months, and deaths before each time."""
-    return risk_table(survival_analysis_input(spark, data_dir), step=RISK_STEP_MONTHS)
+    return risk_table(follow_up(spark, data_dir), step=RISK_STEP_MONTHS)
 
 
 def survival_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def survival_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median survival with 95% limits, and the numbers of rows and deaths behind it."""
-    rows = usable(survival_analysis_input(spark, data_dir))
+    rows = usable(follow_up(spark, data_dir))
     counts = rows.agg(F.count(F.lit(1)).alias("n"),
                       F.sum(F.when(F.col("event") == 1, 1).otherwise(0)).cast("long").alias("events"))
     med = median_times(km_curve(rows))

@@ -9,6 +9,7 @@ from cohortlens.sources.sinks import (
     publish,
     publish_csv,
     scratch_dir,
+    stored_table,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "publish_csv",
     "read_extract",
     "scratch_dir",
+    "stored_table",
 ]

@@ -5,12 +5,15 @@ so that results of different data snapshots never mix:
 
 * ``spark.cohortlens.outputDir`` if the session sets it, else
 * ``<spark.checkpoint.dir>/cohortlens`` - the shared folder the cluster names
-  for durable intermediate data, else
-* ``<spark.sql.warehouse.dir>/cohortlens``.
+  for durable intermediate data.
 
-``publish`` writes with Spark's commit protocol and returns a fresh scan of
-what was written, so a caller's later actions read the small stored result
-instead of recomputing the plan, and lineage is cut at the table.
+A session with neither setting is an error, since results would land on one
+machine's disk.
+
+``publish`` writes every run to a folder of its own and returns a scan of it:
+later actions read the stored result instead of recomputing the plan, results
+of earlier runs stay readable, and an interrupted write harms none of them.
+``stored_table`` finds the latest complete run.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +30,7 @@ OUTPUT_CONF = "spark.cohortlens.outputDir"
 
 
 def output_root(spark: SparkSession) -> str:
-    for key, suffix in ((OUTPUT_CONF, ""), ("spark.checkpoint.dir", "/cohortlens"),
-                        ("spark.sql.warehouse.dir", "/cohortlens")):
+    for key, suffix in ((OUTPUT_CONF, ""), ("spark.checkpoint.dir", "/cohortlens")):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/") + suffix
@@ -47,10 +51,10 @@ def scratch_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def publish(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the stored table ``name`` with ``df`` (parquet) and return a scan of it."""
+    """Store ``df`` (parquet) as the newest run of the table ``name`` and return a scan of it."""
     spark = df.sparkSession
-    path = f"{dataset_dir(spark, data_dir)}/{name}"
-    writer = df.write.mode("overwrite")
+    path = f"{dataset_dir(spark, data_dir)}/{name}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -58,6 +62,14 @@ def publish(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | N
     return stored.select(*df.columns)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The latest complete run of a published table, or None before its first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{dataset_dir(spark, data_dir)}/{name}/run-*/_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    runs = sorted(f.getPath().getParent().toString() for f in files or ())
+    return spark.read.parquet(runs[-1]) if runs else None
+
+
 def publish_csv(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Replace the CSV export ``name``: header row, NULL written as NA; return the parsed export."""
     spark = df.sparkSession

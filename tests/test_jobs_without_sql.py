@@ -181,7 +181,7 @@ def test_csv_export_writes_na_and_reads_back(spark, scratch):
 
 def test_dose_validation_keeps_valid_rows(spark, odd_dir):
     quarantine = quality.dose_record_validation(spark, odd_dir)
-    from cohortlens.sources import dataset_dir
-    valid = spark.read.parquet(f"{dataset_dir(spark, odd_dir)}/dosing_valid")
+    from cohortlens.sources import stored_table
+    valid = stored_table(spark, odd_dir, "dosing_valid")
     total = spark.read.parquet(f"{odd_dir}/dosing.parquet").count()
     assert valid.count() + quarantine.count() == total
