@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .columns import let, span, split_words
+from .columns import SPACED_WORDS, let, split_words
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPACES = " \t\n\x0b\f\r"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOLS = "[#*$%&|<>]"
+_SEPARATORS = "[|»›•]"
 
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture, in lower case; they start where a word starts.
 BOILERPLATE = (
-    r"cookie|all rights reserved|terms of (use|service)|privacy policy|javascript|subscribe to|sign up|log ?in\b"
-    r"|click here|read more|share this|powered by|newsletter|©|alle rechte vorbehalten|datenschutz"
-    r"|tous droits réservés|todos los derechos reservados"
+    r"©|\b(?:cookie|all rights reserved|terms of (use|service)|privacy policy|javascript|subscribe to|sign up|log ?in\b"
+    r"|click here|read more|share this|powered by|newsletter|alle rechte vorbehalten|datenschutz"
+    r"|tous droits réservés|todos los derechos reservados)"
 )
 
 MIN_WORDS = 50
@@ -30,19 +31,23 @@ MOST_REPEATED = 0.5
 LEAST_KEPT = 0.5
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _word_characters(text: Column) -> Column:
+    return F.length(F.translate(text, _SPACES, ""))
+
+
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose; lines without words pass."""
-    size = F.length(line)
-    symbols = size - F.length(_without(line, _SYMBOLS))
-    words = F.size(F.split(line, " "))
-    punctuated = line.rlike(r"[.!?:;,…»”\"')\]][\x20\x09-\x0D]*$") | (words >= 8)
-    navigation = (size - F.length(_without(line, "|»›•"))) * 5 >= words
-    return ~((symbols * 10 > size) | (navigation & (words > 1)) | ~punctuated | F.lower(line).rlike(BOILERPLATE)) | (
-        F.trim(line) == "")
+    def fails(words: Column) -> Column:
+        punctuated = (words >= 8) | line.rlike(r"[.!?:;,…»”\"')\]][\x20\x09-\x0D]*$")
+        navigation = (words > 1) & (_count(line, _SEPARATORS) * 5 >= words)
+        symbols = _count(line, _SYMBOLS) * 10 > F.length(line)
+        return ~punctuated | navigation | symbols | F.lower(line).rlike(BOILERPLATE)
+
+    return (F.trim(line) == "") | ~let(F.size(F.split(line, " ")), fails)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -76,11 +81,11 @@ def _measured(text: Column) -> Column:
         kept = F.array_join(F.filter(distinct, line_passes), "\n")
         return F.struct((F.size(lines) - F.size(distinct)).alias("n_dup_lines"), kept.alias("kept_text"))
 
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(_without(x, _SPACES)) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORDS))
     return F.struct(
         let(split_words(text, _SPACE), lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("w"),
-        F.length(_without(text, _SPACES)).alias("word_chars"),
-        (F.length(text) - F.length(_without(text, _SYMBOLS))).alias("n_symbols"),
+        _word_characters(text).alias("word_chars"),
+        _count(text, _SYMBOLS).alias("n_symbols"),
         let(lines, of_lines).alias("l"))
 
 
@@ -91,12 +96,12 @@ def clean_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     the same names as the new ones are replaced.
     """
     counts = ("w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words")
-    found = documents.withColumn("_of", let(F.coalesce(F.col(text), F.lit("")), _measured))
+    found = documents.withColumn("_of", _measured(F.coalesce(F.col(text), F.lit(""))))
     new = {"kept_text", "base_failed", "kept", *(c.split(".")[-1] for c in counts)}
     found = found.select(*(c for c in documents.columns if c not in new), F.col("_of.l.kept_text").alias("kept_text"),
                          *(F.col(f"_of.{c}").cast("long").alias(c.split(".")[-1]) for c in counts))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    left = F.length(_without(F.col("kept_text"), _SPACES))
+    left = _word_characters(F.col("kept_text"))
     return (found.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_KEPT * F.col("word_chars"))))
 
