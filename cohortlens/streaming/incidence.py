@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import canonical_id, is_grade3
 from cohortlens.plans.cohorts import safety_ids
 from cohortlens.sources.sinks import dataset_dir, scratch_dir
-from cohortlens.streaming.landing import event_files
+from cohortlens.streaming.landing import event_files, event_stream
 
 INCIDENCE_STREAM_COLUMNS = ("soc", "term", "is_subtotal", "n_any", "pct_any", "n_g3", "pct_g3")
 
@@ -60,10 +60,9 @@ def incidence_from_counts(counts: DataFrame, population_size: int) -> DataFrame:
 
 
 def live_incidence(spark: SparkSession, source: str, population: DataFrame, table: str, checkpoint: str,
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int | None = None) -> DataFrame:
     """Process every available event file under ``source``, keep ``table`` current, then stop."""
-    schema = spark.read.parquet(source).schema
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    events = event_stream(spark, source, files_per_batch)
     population = population.select("patid").distinct()
     size = population.count()
     versions = f"{checkpoint.rstrip('/')}/counts"

@@ -133,6 +133,14 @@ def test_incremental_landing_survives_restarts(spark, odd_dir, scratch):
     assert got == want
 
 
+def test_waiting_files_land_in_one_batch(spark, odd_dir, scratch):
+    _split_events(odd_dir, f"{scratch}/incoming", 3)
+    source = f"{scratch}/incoming/adverse_events*.parquet"
+    landed = land_event_stream(spark, source, f"{scratch}/landed", f"{scratch}/ckpt")
+    assert landed.count() == land_adverse_events(spark, odd_dir).count()
+    assert [x for x in os.listdir(f"{scratch}/ckpt/commits") if x.isdigit()] == ["0"]
+
+
 def test_streaming_incidence_equals_batch(spark, odd_dir, scratch):
     incoming = f"{scratch}/incoming"
     files = _split_events(odd_dir, f"{scratch}/staged", 4)
