@@ -13,10 +13,11 @@ as likely as the two multisets are similar, without bias.  Points are drawn
 only up to the time by which all slots of a text have one.
 
 Texts whose bands of slots agree are candidates.  In each bucket every text is
-compared with the bucket's most connected text and with its neighbour in a
-pseudorandom order, so the number of comparisons is linear in the bucket's
-size.  The comparison counts the whole multisets.  Groups are the connected
-components of the links found.
+first compared with the bucket's most connected text and with its neighbour in a
+pseudorandom order, which joins most groups with few comparisons.  Then all
+candidates that are still in different groups are compared, so no pair of a
+bucket that could join two groups is left out.  The comparison counts the whole
+multisets.  Groups are the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -135,6 +136,7 @@ def _signed(batches):
             empty = sizes == 0
             yield pa.record_batch({
                 "id": part["id"], "c1": pa.array(content[0], mask=empty), "c2": pa.array(content[1], mask=empty),
+                "shingles": pa.array(np.maximum(sizes - SHINGLE_WORDS + 1, 1)),
                 "bands": pa.ListArray.from_arrays(
                     pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1)))})
 
@@ -186,6 +188,29 @@ def connected_groups(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are near duplicates."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    some = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    return (pairs.join(some.withColumnsRenamed({"id": "a", "text": "one"}), "a")
+            .join(some.withColumnsRenamed({"id": "b", "text": "other"}), "b")
+            .select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long"))
+
+
+def _across_groups(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a bucket but not a group, and whose numbers of shingles allow the similarity."""
+    members = placed.join(groups, "id", "left").select("band", "id", "shingles", F.coalesce("group", "id").alias("group"))
+    mixed = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    members = members.join(mixed.select("band"), "band", "left_semi").checkpoint()
+    # Groups meet first, so that members of one group, however large, never do.
+    kinds = members.select("band", "group").distinct()
+    meeting = (kinds.withColumnRenamed("group", "g").join(kinds.withColumnRenamed("group", "h"), "band").filter("g < h")
+               .join(members.select("band", F.col("group").alias("g"), F.col("id").alias("x"), F.col("shingles").alias("n")), ["band", "g"])
+               .join(members.select("band", F.col("group").alias("h"), F.col("id").alias("y"), F.col("shingles").alias("m")), ["band", "h"]))
+    return (meeting.filter(F.least("n", "m") >= SIMILARITY * F.greatest("n", "m") - 1e-9)
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The id of every row with ``group_id``, the smallest id among its near duplicates.
 
@@ -194,10 +219,10 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     own; rows with a null id get the group of their text's copies, or null.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = rows.mapInArrow(_signed, "id long, c1 long, c2 long, bands array<long>").checkpoint()
+    signed = rows.mapInArrow(_signed, "id long, c1 long, c2 long, shingles long, bands array<long>").checkpoint()
     texts = (signed.filter("c1 is not null and id is not null").groupBy("c1", "c2")
-             .agg(F.min("id").alias("first"), F.min("bands").alias("bands")).checkpoint())
-    placed = texts.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+             .agg(F.min("id").alias("first"), F.min("bands").alias("bands"), F.min("shingles").alias("shingles")).checkpoint())
+    placed = texts.select(F.col("first").alias("id"), "shingles", F.explode("bands").alias("band"))
     sizes = placed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     placed = placed.join(sizes, "band").checkpoint()
     degree = placed.groupBy("id").agg(F.sum("size").alias("degree"))
@@ -210,12 +235,11 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     chains = placed.select("id", F.lead("id").over(near).alias("to"))
     pairs = (stars.union(chains).filter("id <> to")
              .select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct().checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    some = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    links = (pairs.join(some.withColumnsRenamed({"id": "a", "text": "one"}), "a")
-             .join(some.withColumnsRenamed({"id": "b", "text": "other"}), "b")
-             .select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long"))
+    links = _links(rows, pairs).checkpoint()
     groups = connected_groups(links)
+    more = _links(rows, _across_groups(placed, groups).join(pairs, ["a", "b"], "left_anti").checkpoint()).checkpoint()
+    if not more.isEmpty():
+        groups = connected_groups(links.union(more))
     classes = texts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "c1", "c2", F.coalesce("group", "first").alias("class"))
     return signed.select("id", "c1", "c2").join(classes, ["c1", "c2"], "left").select(

@@ -48,8 +48,20 @@ def _shingles(text):
     return Counter(tuple(words[a:a + 5]) for a in range(max(1, len(words) - 4))) if words else Counter()
 
 
-def test_groups_match_all_pairs(spark):
-    texts = made_up(150)
+def _edited_family(count=240, size=400, seed=5):
+    """Made-up copies of one text, each edited so that two are similar at about 0.69; every sixth edits the one before, at 0.84."""
+    rng = random.Random(seed)
+    base, texts = [f"w{i}" for i in range(size)], []
+    for i in range(count):
+        words = list(texts[-1] if i % 6 == 5 else base)
+        for at in rng.sample(range(size // 8), 7):
+            words[at * 8 + 4] = f"edit{i}-{at}"
+        texts.append(words)
+    return [(i, " ".join(words)) for i, words in enumerate(texts)]
+
+
+@pytest.mark.parametrize("texts", [made_up(150), _edited_family()], ids=["mixed", "edited family"])
+def test_groups_match_all_pairs(spark, texts):
     bags = {i: _shingles(t) for i, t in texts}
     group = {i: i for i in bags}
     for i in bags:
