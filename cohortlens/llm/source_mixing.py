@@ -181,8 +181,9 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
 
     Pieces keep their document's other columns; ``n_chars``, if there is one,
     is that of the piece.  Ids are taken to be unique.  Documents without words
-    have no piece.
+    have no piece.  Rows with a null id are left out, and no target counts them.
     """
+    documents = documents.filter("doc_id is not null")
     light = _sized(documents.select(F.col("doc_id").alias("id"), "source", "text"), F.col("text")).drop("text")
     pieces = mix_pieces(light, plan_shares(light), **options).select(F.struct("id", "first", "last", "size").alias("_piece"))
 

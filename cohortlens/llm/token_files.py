@@ -115,7 +115,7 @@ def read_groups(path: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Tokenize whole texts and write them in ascending ``doc_id`` order.
 
-    Null texts are empty: only the end id.  Returns one row for each file, in
+    Null texts are empty: only the end id.  Rows with a null id are left out.  Returns one row for each file, in
     order: ``part``, ``path``, ``documents`` and ``ids``.  The tokenizer must
     drop white space and treat the words on either side of it separately.
     """

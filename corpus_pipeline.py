@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before kept and returns documents
 of the same columns; the last writes token files and returns what they hold.
+Documents with a null id are left out from the near-duplicate stage on.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group; rows with a null id are left out."""
     kept = weighted_minhash.duplicate_groups(docs).filter("doc_id = group_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 

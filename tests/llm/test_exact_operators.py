@@ -109,6 +109,13 @@ def test_coded_blocks_round_trip(ids):
     assert (range_coder.decode_blocks(range_coder.encode_blocks(ids), ids.shape[1]) == ids).all()
 
 
+def test_mix_leaves_out_rows_without_id(spark):
+    known = frame(spark, made_up(12))
+    both = known.union(known.withColumn("doc_id", F.lit(None).cast("long")))
+    one, other = (sorted(map(str, source_mixing.mix_documents(x, block_words=32).collect())) for x in (known, both))
+    assert one == other
+
+
 def test_token_files_round_trip_and_notice_damage(spark, scratch):
     import os
     from tokenizers import Tokenizer
