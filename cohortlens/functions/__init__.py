@@ -4,6 +4,7 @@ from cohortlens.functions.keys import canonical_id
 from cohortlens.functions.dates import (
     contains_sentinel,
     date_text_outcome,
+    has_unknown_part,
     parse_date_text,
 )
 from cohortlens.functions.codes import (
@@ -31,6 +32,7 @@ __all__ = [
     "date_text_outcome",
     "dose_group",
     "fmt_fixed",
+    "has_unknown_part",
     "hormone_drug",
     "is_grade3",
     "parse_date_text",

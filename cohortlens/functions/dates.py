@@ -36,6 +36,11 @@ def contains_sentinel(col: Column | str, sentinel: str = SENTINEL) -> Column:
     return _c(col).contains(sentinel)
 
 
+def has_unknown_part(col: Column | str) -> Column:
+    """True where 99 stands as the month or the day of ``yyyymmdd`` or ``yyyy-m-d`` (``-`` or ``/``) text."""
+    return _c(col).rlike(r"^[0-9]{4}(99[0-9]{2}|[0-9]{2}99|[-/]99[-/][0-9]{1,2}|[-/][0-9]{1,2}[-/]99)$")
+
+
 def date_text_outcome(col: Column | str, parsed: Column | None = None) -> Column:
     """Classify date text as 'null', 'empty', 'partial', 'valid' or 'malformed'.
 

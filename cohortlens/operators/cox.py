@@ -1,6 +1,10 @@
-"""Cox proportional-hazards fit for one binary covariate, Breslow ties.
+"""Cox proportional-hazards fits with Breslow ties.
 
-The partial likelihood depends on the data only through, at each distinct
+``fit_cox`` takes any number of numeric covariates: each Newton-Raphson step is
+one pass over the rows, which sums the weights, their products with the
+covariates and those with pairs of covariates over every risk set.
+
+``fit_binary_cox`` is for one binary covariate, which needs no more passes: the partial likelihood depends on the data only through, at each distinct
 death time, the deaths ``d``, the deaths with x = 1 ``s``, and the numbers at
 risk with x = 0 and x = 1 (``r0``, ``r1``).  Spark reduces the rows to that
 per-time table (running sums come from ``ordered_scan``); the table is
@@ -16,7 +20,11 @@ as b -> +inf.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +97,80 @@ def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-9) -> d
         raise ArithmeticError(f"the Cox fit did not converge in {max_iter} steps")
     if info <= 0:
         return empty
-    se = 1.0 / math.sqrt(info)
-    z = beta / se
-    return {
-        "coef": beta, "hr": math.exp(beta), "se": se,
-        "lower": math.exp(beta - Z95 * se), "upper": math.exp(beta + Z95 * se),
-        "z": z, "p_value": math.erfc(abs(z) / math.sqrt(2.0)),
-    }
+    return wald(beta, 1.0 / math.sqrt(info))
+
+
+#: Information per death, in units of the covariates' deviations, below which the likelihood counts as flat.
+FLAT = 1e-10
+
+
+def standardized(df: DataFrame, covariates: Sequence[str], time_col: str = "time",
+                 event_col: str = "event") -> tuple[DataFrame, list[float]]:
+    """Time, event and covariates ``z0``, ``z1``, ... with mean 0 and deviation 1, and the deviations."""
+    rows = usable(df, time_col, event_col)
+    found = rows.agg(*[f(F.col(c).cast("double")) for c in covariates for f in (F.avg, F.stddev_pop)]).first()
+    means, scales = found[0::2], [x or 0.0 for x in found[1::2]]
+    return rows.select(
+        F.col(time_col).cast("double").alias("time"), (F.col(event_col) == 1).cast("double").alias("event"),
+        *[((F.col(c) - F.lit(m)) / F.lit(s or 1.0)).alias(f"z{i}")
+          for i, (c, m, s) in enumerate(zip(covariates, means, scales))]), scales
+
+
+def _derivatives(rows: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log partial likelihood, its gradient and the observed information at ``beta``."""
+    k = len(beta)
+    z = [F.col(f"z{i}") for i in range(k)]
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    weight = F.exp(reduce(add, [F.lit(float(b)) * x for b, x in zip(beta, z)]))
+    per_time = rows.withColumn("w", weight).groupBy("time").agg(
+        F.sum("event").alias("d"), *[F.sum(F.col("event") * z[i]).alias(f"d{i}") for i in range(k)],
+        F.sum("w").alias("s"), *[F.sum(F.col("w") * z[i]).alias(f"s{i}") for i in range(k)],
+        *[F.sum(F.col("w") * z[i] * z[j]).alias(f"s{i}_{j}") for i, j in pairs])
+    # Running sums from the last time down are the sums over those still at risk.
+    sums = ["s", *[f"s{i}" for i in range(k)], *[f"s{i}_{j}" for i, j in pairs]]
+    at_risk = ordered_scan(per_time.withColumn("before_end", -F.col("time")), "before_end", sums=sums).where("d > 0")
+    mean = [F.col(f"cum_s{i}") / F.col("cum_s") for i in range(k)]
+    row = at_risk.agg(
+        F.sum(reduce(add, [F.lit(float(b)) * F.col(f"d{i}") for i, b in enumerate(beta)]) - F.col("d") * F.log("cum_s")),
+        *[F.sum(F.col(f"d{i}") - F.col("d") * mean[i]) for i in range(k)],
+        *[F.sum(F.col("d") * (F.col(f"cum_s{i}_{j}") / F.col("cum_s") - mean[i] * mean[j])) for i, j in pairs]).first()
+    information = np.zeros((k, k))
+    for (i, j), value in zip(pairs, row[k + 1:]):
+        information[i, j] = information[j, i] = value or 0.0
+    return row[0] or 0.0, np.array([x or 0.0 for x in row[1:k + 1]]), information
+
+
+def fit_cox(rows: DataFrame, scales: Sequence[float], deaths: int, max_iter: int = 100,
+            tol: float = 1e-9) -> list[tuple[float, float]] | None:
+    """Coefficient and standard error of each covariate of ``standardized`` rows, which are read once per step.
+
+    None if the likelihood has no unique finite maximum: a covariate is
+    constant or follows from others, or some combination of them tells the
+    deaths from all others at risk.  Newton steps then run into a flat stretch.
+    """
+    if not deaths or not all(scales):
+        return None
+    beta = np.zeros(len(scales))
+    likelihood, gradient, information = _derivatives(rows, beta)
+    for _ in range(max_iter):
+        if np.linalg.eigvalsh(information)[0] < FLAT * deaths:
+            return None
+        step = np.linalg.solve(information, gradient)
+        step *= min(1.0, LONGEST_STEP / max(np.abs(step).max(), 1e-300))
+        while True:
+            following = _derivatives(rows, beta + step)
+            if following[0] >= likelihood - 1e-9 * abs(likelihood) or np.abs(step).max() < tol:
+                break
+            step /= 2
+        beta, (likelihood, gradient, information) = beta + step, following
+        if np.abs(step).max() < tol:
+            errors = np.sqrt(np.diag(np.linalg.inv(information)))
+            return [(float(b / s), float(e / s)) for b, e, s in zip(beta, errors, scales)]
+    raise ArithmeticError(f"the Cox fit did not converge in {max_iter} steps")
+
+
+def wald(coef: float, se: float) -> dict:
+    """Hazard ratio with 95% limits, z and two-sided p of a coefficient."""
+    z = coef / se
+    return {"coef": coef, "hr": math.exp(coef), "se": se, "lower": math.exp(coef - Z95 * se),
+            "upper": math.exp(coef + Z95 * se), "z": z, "p_value": math.erfc(abs(z) / math.sqrt(2.0))}

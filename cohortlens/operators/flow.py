@@ -38,69 +38,9 @@ FALLBACK_COLOUR = "rgb(153,153,153)"
 
 WEIGHT = "copies"
 
-# Largest number of episodes one patient may have for its lines to be computed
-# by a single window over the patient's rows (one task per patient).  Beyond
-# it the lines are computed per patient-day, which has no such limit.  A
-# session may set its own limit under HOT_PATIENT_ROWS_CONF.
-HOT_PATIENT_ROWS = 1_000_000
-HOT_PATIENT_ROWS_CONF = "spark.cohortlens.hotPatientRows"
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest group of ``keys`` (0 for no rows); one map-side-combined aggregate."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
 
 def counted_therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
-                          drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
-                          hot_rows: int | None = None) -> DataFrame:
-    """``therapy_lines`` for jobs that only count or group: exact copies may be carried as a count.
-
-    The size of the largest patient decides the plan.  Up to ``hot_rows``
-    episodes (default: the session's ``spark.cohortlens.hotPatientRows``, else
-    one million), one window per patient numbers the rows (one shuffle); rows
-    come out one per episode, with no ``copies`` column.  Above it,
-    ``day_ordered_lines`` computes the same lines with copies counted in
-    ``copies``.  ``row_weight`` reads either form.
-    """
-    if hot_rows is None:
-        hot_rows = int(episodes.sparkSession.conf.get(HOT_PATIENT_ROWS_CONF, str(HOT_PATIENT_ROWS)))
-    if largest_group(episodes, [id_col]) <= hot_rows:
-        return patient_window_lines(episodes, id_col, date_col, drug_col, tie_breaks)
-    return day_ordered_lines(episodes, id_col, date_col, drug_col, tie_breaks)
-
-
-def patient_window_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
-                         drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
-    """Lines from one window per patient: one row per episode, one shuffle by patient.
-
-    One sort per patient serves both windows: the next episode's line is this
-    line when it starts the same day, and otherwise its row number (it is the
-    first episode of its date), so the date rank is evaluated on rows already
-    in date-then-tie-break order.  Each patient's rows meet in one task, so
-    this is for patients of bounded size (see ``counted_therapy_lines``).
-    """
-    ties = [F.col(c).asc_nulls_last() for c in tie_breaks if c in episodes.columns]
-    in_order = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last(), *ties)
-    by_date = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
-    stepped = (episodes
-               .withColumn("_rn", F.row_number().over(in_order))
-               .withColumn("next_start", F.lead(date_col).over(in_order))
-               .withColumn("_next_drug", F.lead(drug_col).over(in_order)))
-    lined = stepped.withColumn(
-        "line", F.when(F.col(date_col).isNotNull(), F.rank().over(by_date)).cast("long"))
-    next_line = (F.when(F.col("next_start").isNull(), F.lit(None).cast("long"))
-                 .when(F.col("next_start") == F.col(date_col), F.col("line"))
-                 .otherwise(F.col("_rn") + 1).cast("long"))
-    return (lined
-            .withColumn("label", F.concat(F.col("line").cast("string"), F.lit("_"), F.col(drug_col)))
-            .withColumn("next_label", F.concat(next_line.cast("string"), F.lit("_"), F.col("_next_drug")))
-            .drop("_rn", "_next_drug"))
-
-
-def day_ordered_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
-                      drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
+                          drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
     """``therapy_lines`` with exact copies counted in a ``copies`` column instead of repeated.
 
     Each distinct episode gives one row for its last copy, linked to the next
@@ -108,69 +48,54 @@ def day_ordered_lines(episodes: DataFrame, id_col: str = "patid", date_col: str
     ``c - 1`` for the copies that link to their own twin (same label, same
     start).  Repeating every row ``copies`` times gives ``therapy_lines``.
 
-    No window sees a whole patient's rows: copies are collapsed map-side,
-    episodes are ordered inside each patient-day, and only the table of a
-    patient's distinct start dates - bounded by the calendar, not by the row
-    count - is scanned per patient for line numbers and the next day's first
-    episode.  A patient holding a large share of all episodes is spread over
-    as many tasks as it has days.
+    No task sees a whole patient's rows: copies are collapsed map-side, the
+    distinct episodes of a patient-day are ordered in one array, and only these
+    days - bounded by the calendar, not by the row count - are scanned per
+    patient for line numbers and the next day's first episode.
     """
     cols = episodes.columns
-    ties = [F.col(c).asc_nulls_last() for c in tie_breaks if c in cols]
+    ties = [c for c in tie_breaks if c in cols]
+    rest = [c for c in cols if c not in (id_col, date_col)]
     counted = episodes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
-    day = Window.partitionBy(id_col, date_col).orderBy(*ties)
-    in_day = (counted
-              .withColumn("_day_pos", F.row_number().over(day))
-              .withColumn("_next_drug_day", F.lead(drug_col).over(day))
-              .withColumn("_last_in_day", F.lead("_copies").over(day).isNull()))
-
-    days = in_day.groupBy(id_col, date_col).agg(
-        F.sum("_copies").alias("_day_rows"),
-        F.max(F.when(F.col("_day_pos") == 1, F.col(drug_col))).alias("_first_drug"))
+    # NULL last: each tie-break sorts behind a flag that says whether it is NULL.
+    order = [F.struct(F.col(c).isNull(), F.col(c)).alias(f"_o{i}") for i, c in enumerate(ties)]
+    episode = F.struct(*order, F.struct(*[F.col(c) for c in rest], "_copies").alias("_e"))
+    days = counted.groupBy(id_col, date_col).agg(
+        F.transform(F.array_sort(F.collect_list(episode)), lambda x: x["_e"]).alias("_day"),
+        F.sum("_copies").alias("_day_rows"))
     by_day = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
     before = F.coalesce(F.sum("_day_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    day_info = days.select(
-        F.col(id_col).alias("_d_id"), F.col(date_col).alias("_d_date"),
-        F.when(F.col(date_col).isNotNull(), before + 1).cast("long").alias("line"),
-        F.lead(date_col).over(by_day).alias("_next_day_start"),
-        F.lead("_first_drug").over(by_day).alias("_next_day_drug"),
-        (before + F.col("_day_rows") + 1).cast("long").alias("_next_day_line"))
-
-    # Null-safe on both keys: a NULL date is a day of its own, and no inferred
-    # not-NULL filter makes the two readers of ``counted`` differ, so the
-    # shuffle of ``counted`` by patient-day is planned once and reused.
-    cond = in_day[id_col].eqNullSafe(day_info["_d_id"]) & in_day[date_col].eqNullSafe(day_info["_d_date"])
-    joined = in_day.join(day_info, cond, "inner")
-
-    last = F.col("_last_in_day")
-    next_start = F.when(last, F.col("_next_day_start")).otherwise(F.col(date_col))
-    next_drug = F.when(last, F.col("_next_day_drug")).otherwise(F.col("_next_drug_day"))
-    next_line = F.when(last, F.col("_next_day_line")).otherwise(F.col("line"))
+    scanned = days.select(
+        id_col, date_col, "_day", F.when(F.col(date_col).isNotNull(), before + 1).cast("long").alias("line"),
+        F.struct(F.lead(date_col).over(by_day).alias("start"), (before + F.col("_day_rows") + 1).alias("line"),
+                 F.lead(F.col("_day")[0][drug_col]).over(by_day).alias("drug")).alias("_next_day"))
+
+    # Every episode beside the one that follows it: on the same day, or first on the next.
+    same_day = F.transform("_day", lambda x: F.struct(F.col(date_col).alias("start"), F.col("line"), x[drug_col].alias("drug")))
+    following = F.concat(F.slice(same_day, 2, F.size("_day")), F.array("_next_day"))
+    linked = scanned.select(id_col, date_col, "line", F.inline(F.arrays_zip("_day", following.alias("_next")))).select(
+        id_col, date_col, "line", "_day.*", "_next")
+
     label = F.concat(F.col("line").cast("string"), F.lit("_"), F.col(drug_col))
-    next_label = F.when(next_start.isNotNull(), F.concat(next_line.cast("string"), F.lit("_"), next_drug))
+    next_label = F.when(F.col("_next.start").isNotNull(), F.concat(F.col("_next.line").cast("string"), F.lit("_"), F.col("_next.drug")))
     links = F.array(
-        F.struct(label.alias("next_label"), F.col(date_col).alias("next_start"),
-                 (F.col("_copies") - 1).alias(WEIGHT)),
-        F.struct(next_label.alias("next_label"), next_start.alias("next_start"), F.lit(1).cast("long").alias(WEIGHT)))
-    out = joined.select(*cols, "line", label.alias("label"), F.explode(links).alias("_l"))
-    return (out.select(*cols, "line", "label", "_l.next_label", "_l.next_start", "_l." + WEIGHT)
-            .where(F.col(WEIGHT) > 0))
+        F.struct(label.alias("next_label"), F.col(date_col).alias("next_start"), (F.col("_copies") - 1).alias(WEIGHT)),
+        F.struct(next_label.alias("next_label"), F.col("_next.start").alias("next_start"), F.lit(1).cast("long").alias(WEIGHT)))
+    return linked.select(*cols, "line", label.alias("label"), F.inline(links)).where(F.col(WEIGHT) > 0)
 
 
 def therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col: str = "start_date",
-                  drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS,
-                  hot_rows: int | None = None) -> DataFrame:
+                  drug_col: str = "drug", tie_breaks: Sequence[str] = TIE_BREAKS) -> DataFrame:
     """Add ``line``, ``label``, ``next_label`` and ``next_start`` to dated episodes.
 
     ``line`` ranks the start date within the patient (ties share a rank and the
     next rank skips; a NULL date has no line).  ``label`` is ``<line>_<drug>``.
     The next values come from the following episode in date-then-tie-break
     order, so same-day episodes link to each other, and exact copies of an
-    episode link to each other.  One row per input row, whichever plan
-    ``counted_therapy_lines`` picks.
+    episode link to each other.  One row per input row.
     """
-    return expand_copies(counted_therapy_lines(episodes, id_col, date_col, drug_col, tie_breaks, hot_rows))
+    return expand_copies(counted_therapy_lines(episodes, id_col, date_col, drug_col, tie_breaks))
 
 
 def expand_copies(lines: DataFrame) -> DataFrame:

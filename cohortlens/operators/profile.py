@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -131,3 +131,50 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFram
     lower = F.col("_lo") + F.col("bin") * width
     return out.select("variable", "bin", lower.alias("lower"), (lower + width).alias("upper"),
                       F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+
+
+def distributions(df: DataFrame, bins: int = 5, top: int = 4, leave_out: Sequence[str] = ()) -> DataFrame:
+    """Histograms of all numeric columns and the ``top`` most frequent values of all text columns.
+
+    Numeric columns have ``bins`` bins of equal width from ``lo`` to ``hi``,
+    which hold ``lo < value <= hi``, the first one also its ``lo``; a constant
+    column has one.  Text values rank by frequency, then by code point, as
+    ``level``.  ``share`` is of the rows with a value; NULL and NaN are none.
+    Columns without a value have no rows.  The table is read twice, whatever
+    its number of columns: for the ranges, and for all counts together.
+    """
+    spark = df.sparkSession
+    fields = [f for f in df.schema.fields if f.name not in leave_out]
+    texts = [f.name for f in fields if isinstance(f.dataType, StringType)]
+    numbers = {f.name: F.nanvl(F.col(f.name).cast("double"), F.lit(None)) for f in fields if isinstance(f.dataType, NumericType)}
+    row = df.agg(*[F.count(c).alias(c) for c in texts],
+                 *[F.struct(F.count(v), F.min(v), F.max(v)).alias(c) for c, v in numbers.items()]).first()
+    rows_with = {c: row[c] for c in texts} | {c: row[c][0] for c in numbers}
+
+    def cell(name, position, level):
+        return F.struct(F.lit(name).alias("variable"), position.alias("position"), level.alias("level"))
+
+    cells, grid = [cell(c, F.lit(None).cast("int"), F.col(c)) for c in texts if rows_with[c]], []
+    for name, value in numbers.items():
+        count, least, most = row[name]
+        if not count:
+            continue
+        edges = [least + k * (most - least) / bins for k in range(bins)] + [most]
+        used = bins if least < most else 1
+        grid += [(name, k + 1, edges[k], edges[k + 1] if used > 1 else most) for k in range(used)]
+        position = sum(((value > F.lit(edge)).cast("int") for edge in edges[1:bins]), F.lit(1))
+        cells.append(cell(name, F.when(value.isNotNull(), position), F.lit(None).cast("string")))
+    shape = "variable string, position int, lo double, hi double, level string, n long, share double"
+    if not cells:
+        return spark.createDataFrame([], shape)
+
+    counts = (df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+              .where("position IS NOT NULL OR level IS NOT NULL")
+              .groupBy("variable", "position", "level").agg(F.count(F.lit(1)).alias("n")))
+    totals = F.create_map(*[F.lit(x) for item in rows_with.items() for x in item])
+    binned = spark.createDataFrame(grid, "variable string, position int, lo double, hi double").join(
+        counts.where("position IS NOT NULL").drop("level"), ["variable", "position"], "left")
+    ranked = counts.where("position IS NULL").withColumn("position", F.row_number().over(
+        Window.partitionBy("variable").orderBy(F.desc("n"), "level"))).where(F.col("position") <= top)
+    found = binned.unionByName(ranked, allowMissingColumns=True).withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+    return found.select("variable", "position", "lo", "hi", "level", "n", (F.col("n") / totals[F.col("variable")]).alias("share"))

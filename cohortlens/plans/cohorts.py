@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, dose_group, parse_date_text
-from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, histograms, profile_tables
+from cohortlens.functions.codes import DOSE_GROUPS
+from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, distributions, histograms, profile_tables
+from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.sqlparts import ADR_STOP, EXPOSURE, SUBJECT, canonical, cohort_population, numeric_profile
 from cohortlens.plans.sqlparts import text_profile
-from cohortlens.sources import publish, read_extract
+from cohortlens.sources import materialize, publish, read_extract, read_text_csv
 
 BASELINE_COLUMNS = ("patid", "fstdosen", "fstdosec", "fstdosec2", "fstdate", "enddate", "obsterm", "doses",
                     "dosecyc", "rdi", "prepsa_a", "psaeff2_a", "stopum", "stop_ae", "ttf")
@@ -142,6 +144,53 @@ def subject_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile_rows(subject_analysis_table(spark, data_dir), kinds=True)
 
 
+def subject_table_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the numeric columns and the four most frequent values of the text columns of the analysis table."""
+    return distributions(materialize(subject_analysis_table(spark, data_dir), data_dir), leave_out=["patid"])
+
+
+PLANNED_DOSE = 25.0
+CYCLE_DAYS = 21
+
+
+def dose_intensity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative dose intensity from the dosing records, in percent of 25 mg/m2 every 21 days, by first-dose group.
+
+    Doses are given in mg, so body surface turns them into mg/m2.  The last
+    cycle lasts as long as the others.  Patients without a usable dose,
+    duration or body surface count as ``unknown``.
+    """
+    base = read_extract(spark, data_dir, "baseline").select(
+        canonical_id("patid").alias("patid"), dose_group("fstdosen").alias("trtgrp")).where(F.col("trtgrp").isNotNull())
+    size = read_extract(spark, data_dir, "body_size").select(canonical_id("patid").alias("patid"), "bsa")
+    periods = (F.col("max_dur") + CYCLE_DAYS) / F.lit(float(CYCLE_DAYS))
+    planned = F.lit(PLANNED_DOSE) * F.col("bsa") * periods
+    usable = (F.col("bsa") > 0) & ~F.isnan("bsa") & (periods > 0)
+    patients = (base.join(drug_exposure_per_patient(spark, data_dir), "patid").join(size, "patid", "left")
+                .select(F.explode(F.array("trtgrp", F.lit("Overall"))).alias("grp"),
+                        F.when(usable, F.col("cumdose") * 100.0 / planned).alias("rdi")))
+    stored = materialize(patients, data_dir)
+    counts = stored.groupBy("grp").agg(F.count(F.lit(1)).alias("subjects"), F.count("rdi").alias("n"),
+                                       F.avg("rdi").alias("mean"), F.min("rdi").alias("min"), F.max("rdi").alias("max"))
+    middle = exact_quantiles(stored, ["grp"], "rdi", [0.5], method="scan").select("grp", F.col(qcol(0.5)).alias("median"))
+    groups = spark.createDataFrame([(g,) for g in (*DOSE_GROUPS, "Overall")], "grp string")
+    subjects, n = (F.coalesce(c, F.lit(0)).cast("long") for c in ("subjects", "n"))
+    return groups.join(counts, "grp", "left").join(middle, "grp", "left").select(
+        "grp", subjects.alias("subjects"), n.alias("n"), (subjects - n).alias("unknown"), "mean", "median", "min", "max")
+
+
+def import_cohort_csv(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """The hand-kept cohort list from a CSV file with the column PATID, one row per record.
+
+    ``raw_patid`` is the entry exactly as written; ``patid`` is its canonical
+    form, and ``in_safety`` marks patients of the safety population.
+    """
+    entries = read_text_csv(spark, path).select(F.col("PATID").alias("raw_patid"), canonical_id("PATID").alias("patid"))
+    safety = safety_ids(spark, data_dir).withColumn("in_safety", F.lit(True))
+    return entries.join(safety, "patid", "left").select(
+        "raw_patid", "patid", F.coalesce("in_safety", F.lit(False)).alias("in_safety"))
+
+
 def exposure_baseline_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose dosing records disagree with the cycles or cumulative dose in baseline."""
     exposure = drug_exposure_per_patient(spark, data_dir)

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import canonical_id, contains_sentinel, dose_group, hormone_drug, parse_date_text
+from cohortlens.functions import (
+    canonical_id,
+    contains_sentinel,
+    dose_group,
+    has_unknown_part,
+    hormone_drug,
+    parse_date_text,
+)
 from cohortlens.functions.codes import CHEMO_DRUG, STUDY_DRUG
 from cohortlens.operators.flow import (counted_therapy_lines, expand_copies, flow_nodes, index_links, linked_rows,
                                        row_weight, therapy_lines, transition_links)
@@ -43,9 +50,9 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.unionByName(chemo).unionByName(hormone)
 
 
-def _usable_dates() -> F.Column:
-    start_ok = F.col("start_text").isNotNull() & ~contains_sentinel("start_text")
-    end_ok = F.col("end_text").isNotNull() & ~contains_sentinel("end_text")
+def _usable_dates(is_partial=contains_sentinel) -> F.Column:
+    start_ok = F.col("start_text").isNotNull() & ~is_partial("start_text")
+    end_ok = F.col("end_text").isNotNull() & ~is_partial("end_text")
     return start_ok & ((F.col("feed") == FEED_STUDY) | end_ok)
 
 
@@ -97,6 +104,26 @@ def treatment_pathway_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(table, data_dir, "pathway_nodes_csv")
 
 
+DATE_RULES = {"substring": contains_sentinel, "month_day": has_unknown_part}
+
+
+def pathway_date_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition counts when 99 anywhere marks a date as partial, and when it must stand as month or day.
+
+    The first rule also drops valid dates of the 1990s, and with them whole
+    therapies.  Both are worked out from one scan of the feeds; the links of the
+    second are exported as CSV.
+    """
+    rules = F.array_compact(F.array(*[F.when(_usable_dates(test), F.lit(name)) for name, test in DATE_RULES.items()]))
+    episodes = feed_rows(spark, data_dir).select(F.explode(rules).alias("rule"), *EPISODE_COLUMNS).select(
+        "rule", F.concat("rule", F.lit(":"), "patid").alias("key"), *EPISODE_COLUMNS,
+        parse_date_text("start_text").alias("start_date"), parse_date_text("end_text").alias("end_date"))
+    links = materialize(transition_links(counted_therapy_lines(episodes, id_col="key"), by=["rule"]), data_dir)
+    publish_csv(links.where("rule = 'month_day'").select("source", "target", "n"), data_dir, "pathway_links_month_day_csv")
+    counts = [F.coalesce(F.sum(F.when(F.col("rule") == name, F.col("n"))), F.lit(0)).alias(f"n_{name}") for name in DATE_RULES]
+    return links.groupBy("source", "target").agg(*counts).withColumn("diff", F.col("n_month_day") - F.col("n_substring"))
+
+
 def overlapping_therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes during which the next episode already started (start <= next start < end).
 
@@ -163,23 +190,25 @@ def pathway_flows_by_dose_group(spark: SparkSession, data_dir: str) -> DataFrame
 SEQUENCE_ORDER = ("start_date", "feed", "recordno", "pageno", "verno", "drug", "end_date", "start_text", "end_text")
 
 
-def pathway_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients per whole treatment sequence (drugs in line order joined by '>').
+def drug_sequences(episodes: DataFrame) -> DataFrame:
+    """``patid`` and ``drugs``, the drugs of each patient's dated episodes in the order of their lines.
 
     Exact repeated episodes count once; distinct same-day episodes each appear.
     Each patient-day's drugs are joined first, then the days of a patient in
     date order, so no list gathered in one task holds more than one day's
     episodes or one patient's days.
     """
-    episodes = therapy_episodes(spark, data_dir).distinct()
-    lines = counted_lines_of(episodes).where(F.col("line").isNotNull() & F.col("drug").isNotNull())
+    dated = episodes.distinct().where(F.col("start_date").isNotNull() & F.col("drug").isNotNull())
     within_day = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in SEQUENCE_ORDER[1:]])))
-    per_day = lines.groupBy("patid", "start_date").agg(
-        F.array_join(F.transform(within_day, lambda e: e["drug"]), ">").alias("_day"))
+    per_day = dated.groupBy("patid", "start_date").agg(F.transform(within_day, lambda e: e["drug"]).alias("_day"))
     days = F.array_sort(F.collect_list(F.struct("start_date", "_day")))
-    per_patient = per_day.groupBy("patid").agg(
-        F.array_join(F.transform(days, lambda e: e["_day"]), ">").alias("sequence"))
-    return per_patient.groupBy("sequence").agg(F.count(F.lit(1)).alias("patients")).select(
+    return per_day.groupBy("patid").agg(F.flatten(F.transform(days, lambda e: e["_day"])).alias("drugs"))
+
+
+def pathway_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per whole treatment sequence (drugs in line order joined by '>')."""
+    sequences = drug_sequences(therapy_episodes(spark, data_dir)).select(F.array_join("drugs", ">").alias("sequence"))
+    return sequences.groupBy("sequence").agg(F.count(F.lit(1)).alias("patients")).select(
         "sequence", "patients", F.array_contains(F.split("sequence", ">"), STUDY_DRUG).alias("has_study_drug"))
 
 

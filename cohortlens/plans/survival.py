@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, dose_group
-from cohortlens.functions.codes import HIGH_DOSE_GROUP, LOW_DOSE_GROUP
-from cohortlens.operators.cox import fit_binary_cox, risk_sets
+from cohortlens.functions.codes import HIGH_DOSE_GROUP, LOW_DOSE_GROUP, STUDY_DRUG
+from cohortlens.operators.cox import fit_binary_cox, fit_cox, risk_sets, standardized, wald
 from cohortlens.operators.survival import (
     CURVE_COLUMNS,
     curve_points,
@@ -21,6 +21,7 @@ from cohortlens.operators.survival import (
     risk_table,
     usable,
 )
+from cohortlens.plans.pathways import drug_sequences, therapy_episodes
 from cohortlens.plans.sqlparts import canonical
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
 from cohortlens.sources import read_extract
@@ -104,6 +105,58 @@ def cox_hazard_ratio_dose_group(spark: SparkSession, data_dir: str) -> DataFrame
                                           for c in ("coef", "hr", "se", "lower", "upper", "z", "p_value")])
 
 
+def survival_by_prior_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median survival with 95% limits by the drugs that patients had before the study drug, such as Dox>Abi.
+
+    Patients without earlier drugs are in the group ``none``.  Every sequence
+    has its row, however few patients share it.
+    """
+    episodes = therapy_episodes(spark, data_dir).distinct().withColumn("patid", canonical_id("patid"))
+    start = F.array_position("drugs", STUDY_DRUG)
+    before = F.when(start > 0, F.slice("drugs", 1, (start - 1).cast("int"))).otherwise(F.col("drugs"))
+    prior = drug_sequences(episodes).select("patid", F.array_join(before, ">").alias("prior"))
+    rows = materialize(usable(follow_up(spark, data_dir)).join(prior, "patid", "left").select(
+        F.coalesce(F.nullif("prior", F.lit("")), F.lit("none")).alias("prior"), "time", "event"), data_dir)
+    counts = rows.groupBy("prior").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("event") == 1).alias("events"))
+    return counts.join(median_times(km_curve(rows, by=["prior"]), by=["prior"]), "prior").select(
+        "prior", "n", "events", "median", "lower_limit", "upper_limit")
+
+
+ADJUSTED_COVARIATES = ("high_dose", "log_psa", "prior_episodes")
+
+
+def prior_episode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior chemotherapy and hormone episodes per canonical id; a repeated record counts once."""
+    feeds = [read_extract(spark, data_dir, name).distinct().select(canonical_id("patid").alias("patid"))
+             for name in ("prior_chemo", "prior_hormone")]
+    return feeds[0].unionByName(feeds[1]).groupBy("patid").agg(F.count(F.lit(1)).alias("prior_episodes"))
+
+
+def cox_adjusted_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazard ratio of death for the higher first dose, adjusted for baseline PSA and prior treatments.
+
+    A difference between the dose groups may come from sicker patients getting
+    the lower dose; the adjusted ratio compares patients of equal PSA and
+    history.  Patients without a positive PSA value are left out.
+    """
+    base = read_extract(spark, data_dir, "baseline").select(
+        canonical_id("patid").alias("patid"), dose_group("fstdosen").alias("trtgrp"), "prepsa_a")
+    known = base.where(F.col("trtgrp").isNotNull() & (F.col("prepsa_a") > 0) & ~F.isnan("prepsa_a"))
+    rows = (usable(follow_up(spark, data_dir)).join(known, "patid")
+            .join(prior_episode_counts(spark, data_dir), "patid", "left")
+            .select("time", "event", (F.col("trtgrp") == HIGH_DOSE_GROUP).cast("double").alias("high_dose"),
+                    F.log("prepsa_a").alias("log_psa"), F.coalesce("prior_episodes", F.lit(0)).alias("prior_episodes")))
+    stored = materialize(rows, data_dir)
+    n, events = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("event") == 1, 1)), F.lit(0))).first()
+    scaled, scales = standardized(stored, ADJUSTED_COVARIATES)
+    fit = fit_cox(scaled, scales, events)
+    statistics = ("coef", "hr", "se", "lower", "upper", "z", "p_value")
+    found = [wald(*x) for x in fit] if fit else [dict.fromkeys(statistics)] * len(ADJUSTED_COVARIATES)
+    return spark.createDataFrame(
+        [(name, n, events, *(x[c] for c in statistics)) for name, x in zip(ADJUSTED_COVARIATES, found)],
+        f"covariate string, n long, events long, {', '.join(f'{c} double' for c in statistics)}")
+
+
 # Reference SQL (DuckDB dialect, extracts registered as views by name), for tests.
 _INPUT = f"""
 inp AS (

@@ -1,10 +1,20 @@
 """Reading study extracts and publishing results."""
 
-from cohortlens.sources.tables import EXTRACT_SCHEMAS, EXTRACTS, extract_columns, read_extract, read_extract_csv
+from cohortlens.sources.tables import (
+    EXTRACT_SCHEMAS,
+    EXTRACTS,
+    STUDY_TABLES,
+    extract_columns,
+    read_extract,
+    read_extract_csv,
+    read_text_csv,
+)
 from cohortlens.sources.sinks import (
     dataset_dir,
     ensure_checkpoint_dir,
+    latest_run,
     materialize,
+    new_run,
     output_root,
     publish,
     publish_csv,
@@ -15,15 +25,19 @@ from cohortlens.sources.sinks import (
 __all__ = [
     "EXTRACTS",
     "EXTRACT_SCHEMAS",
+    "STUDY_TABLES",
     "extract_columns",
     "read_extract_csv",
     "dataset_dir",
     "ensure_checkpoint_dir",
+    "latest_run",
     "materialize",
+    "new_run",
     "output_root",
     "publish",
     "publish_csv",
     "read_extract",
+    "read_text_csv",
     "scratch_dir",
     "stored_table",
 ]

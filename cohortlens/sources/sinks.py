@@ -50,10 +50,24 @@ def scratch_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_dir(spark, data_dir)}/_work/{name}"
 
 
+def new_run(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder for one run of the result ``name``."""
+    return f"{dataset_dir(spark, data_dir)}/{name}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, data_dir: str, name: str, last_written: str = "") -> str | None:
+    """Folder of the latest complete run, whose table ``last_written`` is there; None before the first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(
+        f"{dataset_dir(spark, data_dir)}/{name}/run-*/{last_written and last_written + '/'}_SUCCESS")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    marked = sorted(f.getPath().getParent().toString() for f in files or ())
+    return marked[-1].removesuffix(f"/{last_written}") if marked else None
+
+
 def publish(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` (parquet) as the newest run of the table ``name`` and return a scan of it."""
     spark = df.sparkSession
-    path = f"{dataset_dir(spark, data_dir)}/{name}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = new_run(spark, data_dir, name)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -64,17 +78,15 @@ def publish(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | N
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The latest complete run of a published table, or None before its first."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{dataset_dir(spark, data_dir)}/{name}/run-*/_SUCCESS")
-    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    runs = sorted(f.getPath().getParent().toString() for f in files or ())
-    return spark.read.parquet(runs[-1]) if runs else None
+    run = latest_run(spark, data_dir, name)
+    return spark.read.parquet(run) if run else None
 
 
 def publish_csv(df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Replace the CSV export ``name``: header row, NULL written as NA; return the parsed export."""
+    """Store ``df`` as the newest run of the CSV export ``name``, NULL written as NA; return the parsed export."""
     spark = df.sparkSession
-    path = f"{dataset_dir(spark, data_dir)}/{name}"
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+    path = new_run(spark, data_dir, name)
+    df.write.option("header", True).option("nullValue", "NA").csv(path)
     return spark.read.schema(df.schema).option("header", True).option("nullValue", "NA").csv(path)
 
 

@@ -23,6 +23,9 @@ EXTRACTS = (
     "adverse_events",
 )
 
+# All tables of a study: the extracts, and the body measurements taken at entry.
+STUDY_TABLES = (*EXTRACTS, "body_size")
+
 
 # Declared schema of each extract, in file column order.  Dates stay text as the
 # forms wrote them; patient keys are text (never numbers, which would drop zeros).
@@ -40,6 +43,7 @@ EXTRACT_SCHEMAS = {
     "adverse_events": ("patid string, saf int, aerl int, aeflg int, com_e_pt_j string, com_e_soc_j string, "
                        "aebeg string, aebegday double, ctcgr int, jettr4 int, aekbn1 int, aekbn2 int, aekbn3 int, "
                        "aekbn4 int, aekbn5 int, aekbn6 int, aekbn7 int, neutbase double, neutmin double"),
+    "body_size": "patid string, bsa double",
 }
 
 
@@ -65,3 +69,16 @@ def read_extract_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     return (spark.read.schema(EXTRACT_SCHEMAS[name]).option("header", True).option("nullValue", "NA")
             .option("emptyValue", None).csv(path))
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file with a header without changing any value: every column is text, kept character by character.
+
+    Fields may be quoted and then hold commas, line breaks and doubled quotes.
+    White space and leading zeros stay, and an empty field is empty text.  A
+    field may span lines, so each file is read by one task; give large data as
+    several files.
+    """
+    return spark.read.options(header=True, inferSchema=False, multiLine=True, lineSep="\n", quote='"', escape='"',
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\u0000",
+                              emptyValue="").csv(path)

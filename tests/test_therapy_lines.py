@@ -1,7 +1,6 @@
-"""Both plans for lines of therapy against a brute-force sort per patient.
+"""Lines of therapy against a brute-force sort per patient.
 
-The per-patient window and the patient-day plan must give the same rows, the
-same links and the same counts, including exact copies of an episode, several
+Rows, links and counts must be the same, including exact copies of an episode, several
 episodes on one day, undated episodes, episodes without a drug and one patient
 far larger than the others.
 """
@@ -16,9 +15,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortlens.operators.flow import (TIE_BREAKS, counted_therapy_lines, day_ordered_lines, expand_copies,
-                                       patient_window_lines, therapy_lines, transition_links)
-from cohortlens.plans import pathways
+from cohortlens.operators.flow import TIE_BREAKS, counted_therapy_lines, therapy_lines, transition_links
 
 SCHEMA = ("patid string, verno int, pageno int, recordno int, feed int, drug string, start_text string, "
           "end_text string, start_date date, end_date date")
@@ -74,58 +71,36 @@ def odd_episodes():
     return rows
 
 
-def test_both_plans_match_brute_force(spark):
+def test_lines_match_brute_force(spark):
     rows = odd_episodes()
-    df = spark.createDataFrame(rows, SCHEMA)
-    want = brute_force(rows)
-    assert rows_of(patient_window_lines(df)) == want
-    assert rows_of(expand_copies(day_ordered_lines(df))) == want
-    assert rows_of(therapy_lines(df, hot_rows=0)) == want
-    assert rows_of(therapy_lines(df)) == want
-
-
-def test_session_setting_picks_the_patient_day_plan(spark, small_dir):
-    episodes = pathways.therapy_episodes(spark, small_dir)
-    default = Counter(tuple(r) for r in transition_links(counted_therapy_lines(episodes)).collect())
-    spark.conf.set("spark.cohortlens.hotPatientRows", "0")
-    try:
-        counted = counted_therapy_lines(episodes)
-        assert "copies" in counted.columns
-        assert Counter(tuple(r) for r in transition_links(counted).collect()) == default
-    finally:
-        spark.conf.unset("spark.cohortlens.hotPatientRows")
+    assert rows_of(therapy_lines(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
 
 
 def test_counted_lines_give_the_same_links(spark):
     df = spark.createDataFrame(odd_episodes(), SCHEMA)
-    plain = Counter(tuple(r) for r in transition_links(patient_window_lines(df)).collect())
-    counted = day_ordered_lines(df)
-    assert "copies" in counted.columns
+    plain = Counter(tuple(r) for r in transition_links(therapy_lines(df)).collect())
+    counted = counted_therapy_lines(df)
     assert counted.agg(F.sum("copies")).first()[0] == len(odd_episodes())
     assert Counter(tuple(r) for r in transition_links(counted).collect()) == plain
-    assert Counter(tuple(r) for r in transition_links(counted_therapy_lines(df, hot_rows=0)).collect()) == plain
 
 
-def test_patient_day_plan_has_no_window_over_a_whole_patient_of_rows(spark):
-    df = spark.createDataFrame(odd_episodes(), SCHEMA)
-    plan = day_ordered_lines(df)._jdf.queryExecution().executedPlan().toString()
-    # Row-level windows are partitioned by patient and day; the window by patient alone runs
-    # on the per-day aggregate, below which copies were collapsed map-side.
+def test_no_task_sees_a_whole_patient_of_rows(spark):
+    plan = counted_therapy_lines(spark.createDataFrame(odd_episodes(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    # Copies are collapsed map-side and episodes gathered by patient and day; the exchange by
+    # patient alone carries days.
     assert "partial_count(1)" in plan
     assert re.search(r"Exchange hashpartitioning\(patid#\d+, start_date#\d+, ", plan)
-    by_patient = re.findall(r"Exchange hashpartitioning\(patid#\d+, \d+\)", plan)
-    assert len(by_patient) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(patid#\d+, \d+\)", plan)) == 1
+    assert "Join" not in plan
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(spec=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 4)),
                                st.integers(0, 2), st.sampled_from(["Dox", "Abi", None]), st.integers(1, 3),
                                st.integers(1, 3)), min_size=1, max_size=40))
-def test_plans_agree_on_random_episodes(spark, spec):
+def test_random_episodes_match_brute_force(spark, spec):
     rows = []
     for pid, day, feed, drug, recordno, copies in spec:
         rows += [episode(pid, day, feed=feed, drug=drug, recordno=recordno)] * copies
     df = spark.createDataFrame(rows, SCHEMA)
-    want = brute_force(rows)
-    assert rows_of(patient_window_lines(df)) == want
-    assert rows_of(therapy_lines(df, hot_rows=0)) == want
+    assert rows_of(therapy_lines(df)) == brute_force(rows)
