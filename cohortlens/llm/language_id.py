@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from .sampling import labelled_sample
 from .wordhash import slices, text_bytes
 
 BUCKETS = 1 << 13
@@ -89,14 +90,13 @@ def _descend(x: np.ndarray, y: np.ndarray, languages: int, epochs: int = 30, bat
 
 
 def train(labelled: DataFrame, sample_rows: int = 3000, precision: float = 0.99) -> LanguageModel:
-    """Learn from ``labelled`` (id, text, lang); rows without a language are left out.
+    """Learn from ``labelled`` (id, text, lang); rows without an id or a language are left out.
 
-    Fits on the ``sample_rows`` rows whose ids hash lowest, whole texts each.
+    Fits on the ``sample_rows`` ids that hash lowest, one whole text each.
     Scores below ``reject_below`` are those under which fewer than
     ``precision`` of the calibration texts are right.
     """
-    sample = (labelled.filter("lang is not null").select("id", "text", "lang")
-              .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
+    sample = labelled_sample(labelled, "lang", sample_rows).orderBy(F.xxhash64("id"), "id")
 
     def counted(batches):
         for batch in batches:

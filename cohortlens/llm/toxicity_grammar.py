@@ -25,6 +25,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from .sampling import labelled_sample
+
 #: Words that set a clause's state, by tag.
 GRAMMAR_WORDS = {
     "not": "not no never isn't aren't nicht kein keine nie pas jamais ne no nunca",
@@ -164,12 +166,12 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> list[float]:
 def train(labelled: DataFrame, sample_rows: int = 10_000) -> Grammar:
     """Learn lexicon and weights from ``labelled`` (id, text, toxic as 0 or 1).
 
-    Fits on the ``sample_rows`` rows whose ids hash lowest; rows without a
+    Fits on the ``sample_rows`` ids that hash lowest; rows without an id or a
     label are left out.  Without labelled rows the grammar has no lexicon and
     every score is low.
     """
-    sample = (labelled.filter("toxic in (0, 1)").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("id"), "id").limit(sample_rows).checkpoint())
+    marked = labelled.filter("toxic in (0, 1)").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
+    sample = labelled_sample(marked, "toxic", sample_rows)
     grammar = Grammar(learn_lexicon(sample))
     rows = _features(sample.select("text", "toxic"), grammar, ["toxic"]).collect()
     values = np.array([r.features for r in rows]).reshape(len(rows), len(PATHS) + 2)

@@ -14,10 +14,10 @@ only up to the time by which all slots of a text have one.
 
 Texts whose bands of slots agree are candidates.  In each bucket every text is
 first compared with the bucket's most connected text and with its neighbour in a
-pseudorandom order, which joins most groups with few comparisons.  Then all
-candidates that are still in different groups are compared, so no pair of a
-bucket that could join two groups is left out.  The comparison counts the whole
-multisets.  Groups are the connected components of the links found.
+pseudorandom order, which joins most groups with few comparisons.  In buckets
+that still hold several groups every pair is compared, block by block inside the
+tasks, so no pair that could join two groups is left out.  Comparisons count the
+whole multisets.  Groups are the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ SIMILARITY = 0.8
 BANDS = 26
 ROWS = 5
 
+#: Texts that one task compares with each other or with another block.
+BLOCK = 400
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -197,18 +200,56 @@ def _links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long"))
 
 
-def _across_groups(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs (a, b) that share a bucket but not a group, and whose numbers of shingles allow the similarity."""
-    members = placed.join(groups, "id", "left").select("band", "id", "shingles", F.coalesce("group", "id").alias("group"))
+def overlaps(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For all pairs of texts the summed smaller counts of their shingles, and each text's number of shingles."""
+    owner, hashes, counts, _ = shingles(text)
+    # A shingle's first, second, ... occurrence are elements of their own, so that multisets become sets.
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    elements, owner = mix(np.repeat(hashes, counts) + _GOLDEN * nth.astype(np.uint64)), np.repeat(owner, counts)
+    order = np.argsort(elements)
+    begins = runs(elements[order])
+    sizes = np.diff(np.append(begins, len(order)))
+    shared = np.repeat(sizes > 1, sizes)
+    column = np.repeat(np.cumsum(sizes > 1) - 1, sizes)[shared]
+    row, total = owner[order][shared], np.zeros((len(text), len(text)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, (first, first + 4096)))
+        held = np.zeros((len(text), 4096), np.float32)
+        held[row[part], column[part] - first] = 1
+        total += held @ held.T
+    return total, np.bincount(owner, minlength=len(text))
+
+
+def _joined(table: pa.Table) -> pa.Table:
+    """Links that connect exactly those texts of ``table`` (id, text) that chains of near duplicates connect."""
+    both, sizes = overlaps(table["text"].combine_chunks())
+    near = both >= SIMILARITY * (sizes[:, None] + sizes - both) - 1e-6
+    np.fill_diagonal(near, True)
+    least, before = np.arange(len(sizes)), None
+    while before is None or (least != before).any():
+        before = least
+        least = np.where(near, least, len(sizes)).min(axis=1)
+        least = np.minimum(least, least[least])
+    ids, more = table["id"].to_numpy(), np.flatnonzero(least != np.arange(len(sizes)))
+    return pa.table({"a": ids[more], "b": ids[least[more]]})
+
+
+def _rest(rows: DataFrame, placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) among the texts of all buckets that still hold several groups, where every pair is compared.
+
+    A bucket of more than ``BLOCK`` texts is dealt to as many tasks as it has
+    pairs of blocks.  Each gives out at most one link per text.
+    """
+    members = placed.join(groups, "id", "left").select("band", "id", "size", F.coalesce("group", "id").alias("group"))
     mixed = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     members = members.join(mixed.select("band"), "band", "left_semi").checkpoint()
-    # Groups meet first, so that members of one group, however large, never do.
-    kinds = members.select("band", "group").distinct()
-    meeting = (kinds.withColumnRenamed("group", "g").join(kinds.withColumnRenamed("group", "h"), "band").filter("g < h")
-               .join(members.select("band", F.col("group").alias("g"), F.col("id").alias("x"), F.col("shingles").alias("n")), ["band", "g"])
-               .join(members.select("band", F.col("group").alias("h"), F.col("id").alias("y"), F.col("shingles").alias("m")), ["band", "h"]))
-    return (meeting.filter(F.least("n", "m") >= SIMILARITY * F.greatest("n", "m") - 1e-9)
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    last = F.ceil(F.col("size") / BLOCK).cast("int") - 1
+    block = F.pmod(F.xxhash64("id"), last + 1).cast("int")
+    tasks = members.select("band", "id", F.explode(F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(
+        F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))).alias("blocks"))
+    return (tasks.join(texts, "id").groupBy("band", "blocks")
+            .applyInArrow(lambda table: _joined(table.select(["id", "text"])), "a long, b long").distinct())
 
 
 def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,7 +278,7 @@ def duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
              .select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct().checkpoint())
     links = _links(rows, pairs).checkpoint()
     groups = connected_groups(links)
-    more = _links(rows, _across_groups(placed, groups).join(pairs, ["a", "b"], "left_anti").checkpoint()).checkpoint()
+    more = _rest(rows, placed, groups).checkpoint()
     if not more.isEmpty():
         groups = connected_groups(links.union(more))
     classes = texts.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
