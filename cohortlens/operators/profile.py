@@ -113,24 +113,27 @@ def _union(dfs: Sequence[DataFrame]) -> DataFrame:
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFrame:
     """Equal-width histograms of numeric columns: (variable, bin, lower, upper, count).
 
-    The range of each column comes from one small aggregate (a row per
-    column); values are binned against it with a join on the column name, so
-    the only large input is scanned once.  The top edge falls in the last bin,
-    and a constant column puts every value in bin 0.  Every bin is listed, with
-    0 where empty.
+    The ranges of all columns come from one aggregate, and all counts from a
+    second pass.  The top edge falls in the last bin, and a constant column puts
+    every value in bin 0.  Every bin is listed, with 0 where empty.
     """
-    long = _long(df, "t", columns, "double").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    ranges = long.groupBy("variable").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = long.join(ranges, "variable").select(
-        "variable", F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(bins - 1))).cast("int").alias("bin"))
-    counts = binned.groupBy("variable", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = ranges.select("variable", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, ["variable", "bin"], "left")
-    lower = F.col("_lo") + F.col("bin") * width
-    return out.select("variable", "bin", lower.alias("lower"), (lower + width).alias("upper"),
-                      F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in columns}
+    ranges = df.agg(*[F.struct(F.min(v), F.max(v)).alias(c) for c, v in values.items()]).first()
+    grid, cells = [], []
+    for name, value in values.items():
+        low, high = ranges[name]
+        if low is None:
+            continue
+        width = (high - low) / bins
+        grid += [(name, k, low + k * width, low + k * width + width) for k in range(bins)]
+        place = F.least(F.floor((value - F.lit(low)) / F.lit(width)), F.lit(bins - 1)) if width else F.lit(0)
+        cells.append(F.struct(F.lit(name).alias("variable"), F.when(value.isNotNull(), place).cast("int").alias("bin")))
+    table = df.sparkSession.createDataFrame(grid, "variable string, bin int, lower double, upper double")
+    if not cells:
+        return table.withColumn("count", F.lit(0).cast("long"))
+    counts = df.select(F.inline(F.array(*cells))).where("bin IS NOT NULL").groupBy("variable", "bin").agg(
+        F.count(F.lit(1)).alias("count"))
+    return table.join(counts, ["variable", "bin"], "left").fillna(0, ["count"])
 
 
 def distributions(df: DataFrame, bins: int = 5, top: int = 4, leave_out: Sequence[str] = ()) -> DataFrame:

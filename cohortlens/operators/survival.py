@@ -31,14 +31,23 @@ def usable(df: DataFrame, time_col: str = "time", event_col: str = "event") -> D
     return df.where(F.col(time_col).isNotNull() & ~F.isnan(time_col) & F.col(event_col).isNotNull())
 
 
-def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by: Sequence[str] = ()) -> DataFrame:
-    """Product-limit curve: one row per (``by``, distinct time) with the columns of ``CURVE_COLUMNS``."""
-    by = list(by)
-    per_time = usable(df, time_col, event_col).groupBy(*by, F.col(time_col).cast("double").alias("time")).agg(
+def counts_by_time(df: DataFrame, time_col: str = "time", event_col: str = "event", by: Sequence[str] = ()) -> DataFrame:
+    """Rows, deaths and censored rows (``n_at``, ``n_event``, ``n_censor``) at every distinct time."""
+    return usable(df, time_col, event_col).groupBy(*by, F.col(time_col).cast("double").alias("time")).agg(
         F.count(F.lit(1)).alias("n_at"),
         F.sum(F.when(F.col(event_col) == 1, 1).otherwise(0)).cast("long").alias("n_event"),
         F.sum(F.when(F.col(event_col) == 0, 1).otherwise(0)).cast("long").alias("n_censor"),
     )
+
+
+def km_curve(df: DataFrame, time_col: str = "time", event_col: str = "event", by: Sequence[str] = ()) -> DataFrame:
+    """Product-limit curve: one row per (``by``, distinct time) with the columns of ``CURVE_COLUMNS``."""
+    return curve_of_counts(counts_by_time(df, time_col, event_col, by), by)
+
+
+def curve_of_counts(per_time: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``km_curve`` of the table of ``counts_by_time``, which it reads several times."""
+    by = list(by)
     staged = with_bucket(per_time, "time")
     at_risk = ordered_scan(staged, "time", by=by, sums=["n_at"])
     at_risk = at_risk.withColumn("n_risk", (F.col("tot_n_at") - F.col("cum_n_at") + F.col("n_at")).cast("long"))

@@ -141,7 +141,7 @@ def subject_table_all_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profile of the subject analysis table."""
-    return _profile_rows(subject_analysis_table(spark, data_dir), kinds=True)
+    return _profile_rows(materialize(subject_analysis_table(spark, data_dir), data_dir), kinds=True)
 
 
 def subject_table_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

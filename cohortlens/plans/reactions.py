@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions import canonical_id, is_grade3, parse_date_text
+from cohortlens.functions import canonical_id, parse_date_text
 from cohortlens.functions.codes import AESI_CATEGORIES, HIGH_DOSE_GROUP, LOW_DOSE_GROUP
 from cohortlens.operators.asof import asof_join
 from cohortlens.operators.survival import Z95
 from cohortlens.plans.cohorts import safety_ids, subject_analysis_table
-from cohortlens.plans.safety import reaction_events
+from cohortlens.plans.safety import population_events
 from cohortlens.sources import materialize, read_extract
 
 
@@ -36,9 +36,8 @@ def adr_onset_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     members = safety_ids(spark, data_dir)
     starts = cycle_starts(spark, data_dir).join(members, "patid", "left_semi")
-    events = read_extract(spark, data_dir, "adverse_events").where((F.col("aerl") == 2) & (F.col("aeflg") == 1)).select(
-        canonical_id("patid").alias("patid"), parse_date_text("aebeg").alias("onset"), is_grade3("ctcgr").alias("g3"))
-    days = events.join(members, "patid", "left_semi").groupBy("patid", "onset").agg(
+    events = population_events(spark, data_dir, "all").select("patid", parse_date_text("aebeg").alias("onset"), "g3")
+    days = events.groupBy("patid", "onset").agg(
         F.count(F.lit(1)).alias("events"), F.max("g3").alias("g3"))
     placed = asof_join(days, starts, ["patid"], "onset", "start", ["jetcycle"])
     per_patient = placed.groupBy("jetcycle", "patid").agg(F.sum("events").alias("events"), F.max("g3").alias("g3"))
@@ -59,7 +58,7 @@ def adr_term_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     of terms are counted first, so pairs are written out once per distinct set;
     a set is bounded by the vocabulary of terms.
     """
-    events = reaction_events(spark, data_dir).where((F.col("population") == "all") & F.col("term_grouped").isNotNull())
+    events = population_events(spark, data_dir, "all").where(F.col("term_grouped").isNotNull())
     terms = events.groupBy("patid").agg(F.array_sort(F.collect_set("term_grouped")).alias("terms"))
     sets = materialize(terms.groupBy("terms").agg(F.count(F.lit(1)).alias("patients")), data_dir)
     single = sets.select(F.explode("terms").alias("term"), "patients").groupBy("term").agg(F.sum("patients").alias("n"))
@@ -85,7 +84,7 @@ def safety_comparison_by_dose_group(spark: SparkSession, data_dir: str) -> DataF
     """
     subjects = materialize(subject_analysis_table(spark, data_dir).where(F.col("trtgrp").isNotNull())
                            .select("patid", "trtgrp", "adr_stop"), data_dir)
-    events = reaction_events(spark, data_dir).where(F.col("population") == "cohort").select(
+    events = population_events(spark, data_dir, "cohort").select(
         "patid", F.explode(F.array_compact(F.array(
             F.lit("any"), F.when(F.col("g3"), "g3"), F.coalesce("aesi", F.lit("no category"))))).alias("outcome"))
     outcomes = (events.distinct().join(subjects.select("patid", "trtgrp"), "patid")

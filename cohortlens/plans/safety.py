@@ -2,9 +2,7 @@
 
 Drug-related events (aerl = 2, counted aeflg = 1) are kept for two analysis
 populations: everyone in the safety population, and the analysis cohort
-(where the event's own safety flag must also be 1).  Both populations come
-from one join of the events to a patient table carrying an ``in_cohort``
-flag.  Incidence numerators count patients, computed with the two-step
+(where the event's own safety flag must also be 1).  Incidence numerators count patients, computed with the two-step
 distinct count of ``operators.incidence``; denominators are whole
 populations, including patients without events, and enter as scalar
 subqueries rather than joins.
@@ -37,6 +35,7 @@ from cohortlens.operators.incidence import (
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.cohorts import (
     adr_stop_ids,
+    cohort_ids,
     drug_exposure_per_patient,
     population_members,
     safety_ids,
@@ -83,24 +82,32 @@ def term_regrouping(spark: SparkSession, data_dir: str) -> DataFrame:
                         reassign_class("com_e_pt_j", "com_e_soc_j").alias("soc_grouped"), "n_events")
 
 
-def reaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drug-related events of both populations with severity, category and regrouped coding."""
-    ae = read_extract(spark, data_dir, "adverse_events").where(_drug_related())
-    keyed = ae.withColumn("patid", canonical_id("patid"))
-    joined = keyed.join(population_members(spark, data_dir), "patid", "inner")
-    cohort_too = F.col("in_cohort") & F.coalesce(F.col("saf") == 1, F.lit(False))
-    pops = F.when(cohort_too, F.array(F.lit("all"), F.lit("cohort"))).otherwise(F.array(F.lit("all")))
-    return joined.select(
-        F.explode(pops).alias("population"), "patid", "com_e_pt_j", "com_e_soc_j", "ctcgr",
-        is_grade3("ctcgr").alias("g3"), aesi_category().alias("aesi"),
-        regroup_term("com_e_pt_j").alias("term_grouped"),
-        reassign_class("com_e_pt_j", "com_e_soc_j").alias("soc_grouped"),
+def _related_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, data_dir, "adverse_events").where(_drug_related()).withColumn("patid", canonical_id("patid"))
+
+
+def _coded(events: DataFrame, *more: str | Column) -> DataFrame:
+    """Events with severity, special-interest category and regrouped coding, behind the columns ``more``."""
+    return events.select(
+        *more, "patid", "com_e_pt_j", "com_e_soc_j", "ctcgr", is_grade3("ctcgr").alias("g3"), aesi_category().alias("aesi"),
+        regroup_term("com_e_pt_j").alias("term_grouped"), reassign_class("com_e_pt_j", "com_e_soc_j").alias("soc_grouped"),
         "aebegday", "aebeg", "jettr4")
 
 
+def population_events(spark: SparkSession, data_dir: str, population: str) -> DataFrame:
+    """Drug-related events of ``all`` safety patients, or of the ``cohort``, with severity, category and coding."""
+    events = _related_events(spark, data_dir)
+    if population == "all":
+        return _coded(events.join(safety_ids(spark, data_dir), "patid", "left_semi"))
+    return _coded(events.where(F.col("saf") == 1).join(cohort_ids(spark, data_dir), "patid", "left_semi"))
+
+
 def drug_reaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug-related events kept for the cohort and for everyone, flagged and recoded."""
-    return reaction_events(spark, data_dir).select(*REACTION_COLUMNS)
+    joined = _related_events(spark, data_dir).join(population_members(spark, data_dir), "patid")
+    cohort_too = F.col("in_cohort") & F.coalesce(F.col("saf") == 1, F.lit(False))
+    pops = F.when(cohort_too, F.array(F.lit("all"), F.lit("cohort"))).otherwise(F.array(F.lit("all")))
+    return _coded(joined, F.explode(pops).alias("population")).select(*REACTION_COLUMNS)
 
 
 LISTING_COLUMNS = ("patid", "onset_day", "onset_date", "onset_text", "soc", "term", "soc_grouped", "term_grouped",
@@ -118,7 +125,7 @@ def adverse_event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     (NULL last) with Spark's range-partitioned sort, so a patient with very
     many events is spread over several tasks rather than one.
     """
-    events = _population_events(spark, data_dir, "all")
+    events = population_events(spark, data_dir, "all")
     listing = events.select(
         "patid", F.col("aebegday").alias("onset_day"), parse_date_text("aebeg").alias("onset_date"),
         F.col("aebeg").alias("onset_text"), F.col("com_e_soc_j").alias("soc"), F.col("com_e_pt_j").alias("term"),
@@ -127,14 +134,8 @@ def adverse_event_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.orderBy(*[F.col(c).asc_nulls_last() for c in LISTING_ORDER])
 
 
-def _population_events(spark: SparkSession, data_dir: str, population: str) -> DataFrame:
-    return reaction_events(spark, data_dir).where(F.col("population") == population)
-
-
 def _population_size(spark: SparkSession, data_dir: str, population: str) -> Column:
-    members = population_members(spark, data_dir)
-    if population == "cohort":
-        members = members.where("in_cohort")
+    members = safety_ids(spark, data_dir) if population == "all" else cohort_ids(spark, data_dir)
     return members.agg(F.count(F.lit(1))).scalar()
 
 
@@ -156,7 +157,7 @@ def aesi_table(events: DataFrame, denominator: Column) -> DataFrame:
 
 
 def _incidence_job(spark, data_dir, population, regrouped, name):
-    events = _population_events(spark, data_dir, population)
+    events = population_events(spark, data_dir, population)
     soc, term = ("soc_grouped", "term_grouped") if regrouped else ("com_e_soc_j", "com_e_pt_j")
     table = incidence_table(events, soc, term, _population_size(spark, data_dir, population))
     return publish(table, data_dir, name)
@@ -183,7 +184,7 @@ def ae_incidence_all_regrouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aesi_job(spark, data_dir, population, name):
-    events = _population_events(spark, data_dir, population)
+    events = population_events(spark, data_dir, population)
     return publish(aesi_table(events, _population_size(spark, data_dir, population)), data_dir, name)
 
 
@@ -201,7 +202,7 @@ def ae_incidence_by_dose_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort incidence by term within each first-dose group, over that group's patients."""
     groups = subject_analysis_table(spark, data_dir).where(F.col("trtgrp").isNotNull()).select("patid", "trtgrp")
     sizes = groups.groupBy("trtgrp").agg(F.count(F.lit(1)).alias("_n_g"))
-    events = _population_events(spark, data_dir, "cohort").join(groups, "patid", "inner").select(
+    events = population_events(spark, data_dir, "cohort").join(groups, "patid", "inner").select(
         "trtgrp", F.col("com_e_soc_j").alias("soc"), F.col("com_e_pt_j").alias("term"), "patid", "g3")
     counts = patient_counts(events, "patid", ["trtgrp", "soc", "term"], {"any": F.lit(True), "g3": F.col("g3")})
     with_n = counts.join(sizes, "trtgrp", "inner")
@@ -213,7 +214,7 @@ def ae_incidence_by_dose_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_distribution_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients by their worst grade for each drug-related term in the safety population."""
-    events = _population_events(spark, data_dir, "all")
+    events = population_events(spark, data_dir, "all")
     worst = events.groupBy(F.col("com_e_soc_j").alias("soc"), F.col("com_e_pt_j").alias("term"), "patid").agg(
         F.max("ctcgr").alias("worst_grade"))
     return worst.groupBy("soc", "term", "worst_grade").agg(F.count(F.lit(1)).alias("patients")).select(
@@ -222,7 +223,7 @@ def grade_distribution_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_adr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per safety patient with a drug-related event: event count, first onset day and its term."""
-    events = _population_events(spark, data_dir, "all")
+    events = population_events(spark, data_dir, "all")
     first = F.min(F.when(F.col("aebegday").isNotNull(),
                          F.struct("aebegday", F.col("com_e_pt_j").isNull().alias("_nt"), "com_e_pt_j")))
     per = events.groupBy("patid").agg(F.count(F.lit(1)).alias("n_events"), first.alias("_first"))
@@ -232,7 +233,7 @@ def time_to_first_adr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ae_onset_day_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onset-day statistics of drug-related events per preferred term."""
-    events = _population_events(spark, data_dir, "all").select("com_e_pt_j", "aebegday")
+    events = population_events(spark, data_dir, "all").select("com_e_pt_j", "aebegday")
     stats = events.groupBy("com_e_pt_j").agg(
         F.count(F.lit(1)).alias("events"), F.count("aebegday").alias("n_day"),
         F.min("aebegday").alias("min_day"), F.max("aebegday").alias("max_day"))
@@ -249,7 +250,7 @@ def approx_distinct_patients_per_term(spark: SparkSession, data_dir: str, rsd: f
     shuffle volume do not grow with the number of patients.  At ``rsd`` 0.01
     the typical relative error is about 1%.
     """
-    events = _population_events(spark, data_dir, "all").select(
+    events = population_events(spark, data_dir, "all").select(
         F.col("com_e_soc_j").alias("soc"), F.col("com_e_pt_j").alias("term"), "patid", "g3")
     est = events.groupingSets([["soc", "term"], ["soc"]], "soc", "term").agg(
         (F.grouping("term") == 1).alias(SUBTOTAL),
@@ -262,7 +263,7 @@ def approx_distinct_patients_per_term(spark: SparkSession, data_dir: str, rsd: f
 
 def patient_safety_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per safety patient: event, severe-event and term counts, worst grade, treatment stop."""
-    events = _population_events(spark, data_dir, "all")
+    events = population_events(spark, data_dir, "all")
     per = events.groupBy("patid").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum(F.col("g3").cast("long")).alias("n_g3"),
@@ -281,7 +282,7 @@ def exposure_adjusted_event_rate(spark: SparkSession, data_dir: str) -> DataFram
     """Drug-related events per 100 patient-cycles of exposure, per preferred term."""
     exposure = (drug_exposure_per_patient(spark, data_dir).join(safety_ids(spark, data_dir), "patid", "left_semi")
                 .agg(F.sum("max_cyc").cast("long")).scalar())
-    events = _population_events(spark, data_dir, "all")
+    events = population_events(spark, data_dir, "all")
     per_patient = events.groupBy("com_e_pt_j", "patid").agg(F.count(F.lit(1)).alias("_e"))
     per_term = per_patient.groupBy("com_e_pt_j").agg(
         F.sum("_e").cast("long").alias("events"), F.count(F.lit(1)).alias("patients"))

@@ -16,7 +16,7 @@ from cohortlens.functions.text import fmt_fixed
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.cohorts import subject_analysis_table
 from cohortlens.plans.sqlparts import SUBJECT, fixed
-from cohortlens.sources import publish
+from cohortlens.sources import materialize, publish
 
 OVERALL = "Overall"
 GROUPS = (*DOSE_GROUPS, OVERALL)
@@ -55,8 +55,8 @@ def _scaffold(spark: SparkSession, variables) -> DataFrame:
 
 
 def grouped_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subject rows with a first-dose group."""
-    return subject_analysis_table(spark, data_dir).where(F.col("trtgrp").isNotNull())
+    """Subject rows with a first-dose group, stored once for the several summaries that read them."""
+    return materialize(subject_analysis_table(spark, data_dir).where(F.col("trtgrp").isNotNull()), data_dir)
 
 
 def continuous_summary(subjects: DataFrame, variables=CONTINUOUS) -> DataFrame:
@@ -68,7 +68,7 @@ def continuous_summary(subjects: DataFrame, variables=CONTINUOUS) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    med = exact_quantiles(long, ["variable", "grp"], "value", [0.5]).select(
+    med = exact_quantiles(long, ["variable", "grp"], "value", [0.5], method="scan").select(
         "variable", "grp", F.col(qcol(0.5)).alias("median"))
     out = _scaffold(spark, variables).join(stats, ["variable", "grp"], "left").join(med, ["variable", "grp"], "left")
     subjects_n = F.coalesce("subjects", F.lit(0)).cast("long")

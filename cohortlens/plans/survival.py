@@ -14,6 +14,8 @@ from cohortlens.functions.codes import HIGH_DOSE_GROUP, LOW_DOSE_GROUP, STUDY_DR
 from cohortlens.operators.cox import fit_binary_cox, fit_cox, risk_sets, standardized, wald
 from cohortlens.operators.survival import (
     CURVE_COLUMNS,
+    counts_by_time,
+    curve_of_counts,
     curve_points,
     km_curve,
     life_table,
@@ -48,7 +50,8 @@ def survival_analysis_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kaplan_meier_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-limit survival with Greenwood error and 95% limits at every distinct time."""
-    return km_curve(follow_up(spark, data_dir)).select(*CURVE_COLUMNS)
+    counts = materialize(counts_by_time(follow_up(spark, data_dir)), data_dir)
+    return curve_of_counts(counts).select(*CURVE_COLUMNS)
 
 
 def survival_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def survival_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step segments of the curve with band and censoring marks, ready to plot."""
-    return curve_points(kaplan_meier_curve(spark, data_dir))
+    return curve_points(materialize(kaplan_meier_curve(spark, data_dir), data_dir))
 
 
 def median_survival(spark: SparkSession, data_dir: str) -> DataFrame:

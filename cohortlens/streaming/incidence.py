@@ -29,6 +29,10 @@ INCIDENCE_STREAM_COLUMNS = ("soc", "term", "is_subtotal", "n_any", "pct_any", "n
 
 CELL = ("soc", "term", "is_subtotal")
 
+# Keeps the keys seen so far on disk instead of in executor memory, which they would outgrow.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def first_reports(events: DataFrame, population: DataFrame) -> DataFrame:
     """(class, term or subtotal, patient, kind) for related events of the population, each key once."""
@@ -77,10 +81,15 @@ def live_incidence(spark: SparkSession, source: str, population: DataFrame, tabl
         total.write.mode("overwrite").parquet(path)
         incidence_from_counts(session.read.parquet(path), size).write.mode("overwrite").parquet(table)
 
-    query = (first_reports(events, population).writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    session_store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        query = (first_reports(events, population).writeStream.outputMode("append")
+                 .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, session_store)
     return spark.read.parquet(table).select(*INCIDENCE_STREAM_COLUMNS)
 
 

@@ -79,11 +79,12 @@ def _plan(df) -> str:
 
 
 def test_pathway_plan_prunes_columns_and_stays_in_jvm(spark, small_dir):
-    plan = _plan(pathways.patient_therapy_lines(spark, small_dir))
+    plan = _plan(pathways.counted_lines_of(pathways.therapy_episodes(spark, small_dir)))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<verno:int,patid:string,pageno:int,recordno:int,pchedfdt:string,pchedtdt:string>" in plan
     assert "EqualTo(jetcycle,1)" in plan and "Not(StringContains(pchedfdt,99))" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies, patient-days and patients; nothing is read or joined twice.
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
     assert plan.count("Sort [") == 1
 
 
