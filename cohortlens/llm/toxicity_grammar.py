@@ -15,10 +15,11 @@ German, French and Spanish.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import accumulate, product
 from math import log, log1p
 
 import numpy as np
@@ -39,7 +40,10 @@ PATHS = ("plain", "aimed", "denied", "reported", "threat")
 
 _CLAUSE_END = re.compile(r"[.,;:!?|\n]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_NEAR = 200  # characters on either side of a match in which its clause is read
+_THREATS = re.compile(rf"\b(?:{'|'.join(GRAMMAR_WORDS['threat'].split())})\b")
+
+#: What a threat adds that holds no entry of the lexicon, as log-odds.
+THREAT_WEIGHT = 3.0
 
 
 @dataclass(frozen=True)
@@ -67,22 +71,33 @@ _TABLE = compose(NEGATION, REPORT, TARGET, THREAT)
 _TAGS = {word: tag for tag, listed in GRAMMAR_WORDS.items() for word in listed.split()}
 
 
-def _run(words: list[str], state: tuple[int, ...] = (0, 0, 0, 0)) -> tuple[int, ...]:
-    for word in words:
-        state = _TABLE[state, _TAGS.get(word, "")]
-    return state
-
-
-def _path(before: str, after: str) -> str:
-    """The path on which a match is reached, given its clause's text before and after it."""
-    at_match = _run(_WORD.findall(before))
-    denied, reported, aimed, threat = at_match
-    if denied:
-        return "denied"
-    if reported:
-        return "reported"
-    _, _, aimed, threat = _run(_WORD.findall(after), at_match)
-    return "threat" if threat and aimed else "aimed" if aimed else "plain"
+def clause_paths(clause: str, matches: list[tuple[int, int]]) -> list[str]:
+    """The path on which each match, a span of its clause, is reached; the clause is read once."""
+    words = [(w.start(), w.end(), _TAGS.get(w[0], "")) for w in _WORD.finditer(clause)]
+    starts, ends, tags = zip(*words) if words else ((), (), ())
+    states = list(accumulate(tags, lambda state, tag: _TABLE[state, tag], initial=(0, 0, 0, 0)))
+    last = {tag: i for i, tag in enumerate(tags)}
+    found = []
+    for begin, end in matches:
+        denied, reported, aimed, threat = states[bisect_right(ends, begin)]
+        after = bisect_left(starts, end)
+        aimed, threat = aimed or last.get("you", -1) >= after, threat or last.get("threat", -1) >= after
+        found.append("denied" if denied else "reported" if reported else
+                     "threat" if threat and aimed else "aimed" if aimed else "plain")
+    return found
+
+
+def _clauses(text: str, matches: list[re.Match]) -> Iterator[tuple[str, int, list[re.Match]]]:
+    """Every clause that holds one of the ordered ``matches``, where it begins, and its matches."""
+    begin, ends = 0, (m.end() for m in _CLAUSE_END.finditer(text))
+    end, at = next(ends, len(text)), 0
+    while at < len(matches):
+        first = at
+        while at < len(matches) and matches[at].start() < end:
+            at += 1
+        if at > first:
+            yield text[begin:end], begin, matches[first:at]
+        begin, end = end, next(ends, len(text) + 1)
 
 
 class Grammar:
@@ -105,12 +120,17 @@ class Grammar:
         """Weights of the matches on each path, log-scaled, then the text's log length."""
         sums = Counter()
         text, pattern = (text or "").lower(), self._compiled()
-        for found in pattern.finditer(text) if pattern else ():
-            begin, end = found.span()
-            before = _CLAUSE_END.split(text[max(0, begin - _NEAR):begin])[-1]
-            after = _CLAUSE_END.split(text[end:end + _NEAR], maxsplit=1)[0]
-            entry = found[0] + "+"
-            sums[_path(before, after)] += self.lexicon.get(entry if entry in self.lexicon else found[0] + "$", 0.0)
+        for clause, begin, matches in _clauses(text, list(pattern.finditer(text)) if pattern else []):
+            paths = clause_paths(clause, [(m.start() - begin, m.end() - begin) for m in matches])
+            for found, path in zip(matches, paths):
+                entry = found[0] + "+"
+                sums[path] += self.lexicon.get(entry if entry in self.lexicon else found[0] + "$", 0.0)
+        # A threat that someone follows in its clause counts by itself.
+        for clause, begin, matches in _clauses(text, list(_THREATS.finditer(text))):
+            paths = clause_paths(clause, [(m.start() - begin, m.end() - begin) for m in matches])
+            someone = max((w.start() for w in _WORD.finditer(clause) if _TAGS.get(w[0]) == "you"), default=0)
+            sums["threat"] += THREAT_WEIGHT * sum(path in ("aimed", "threat") and m.end() - begin < someone
+                                                  for m, path in zip(matches, paths))
         return [*(log1p(sums[p]) for p in PATHS), log1p(sum(sums.values())), log1p(len(text)) / 10]
 
     def probability(self, features: np.ndarray) -> np.ndarray:

@@ -121,4 +121,17 @@ def test_held_out_toxicity(spark):
     ("", "", "plain"), ("you are such an ", "", "aimed"), ("he is not an ", "", "denied"),
     ("they said he is an ", "", "reported"), ("i will kill ", " and you", "threat"), ("not one of us is a ", "", "plain")])
 def test_clause_paths(before, after, path):
-    assert toxicity_grammar._path(before, after) == path
+    clause, filler = f"{before}zork{after}", "and then some more words " * 60
+    assert toxicity_grammar.clause_paths(clause, [(len(before), len(before) + 4)]) == [path]
+    # Words far from the match count as well; only negation wears off.
+    far = f"{before}{filler}zork{after}"
+    at = far.index("zork")
+    assert toxicity_grammar.clause_paths(far, [(at, at + 4)]) == ["aimed" if path == "denied" else path]
+
+
+def test_threats_count_without_an_entry_of_the_lexicon():
+    grammar = toxicity_grammar.Grammar({})
+    threat = 4
+    assert grammar.features("Fine weather. I will kill you! Bye.")[threat] > 0
+    for text in ("I will not kill you.", "He said I will kill you.", "They kill time. Thank you.", "", None):
+        assert grammar.features(text)[threat] == 0
