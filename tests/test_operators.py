@@ -89,7 +89,7 @@ def test_pathway_plan_prunes_columns_and_stays_in_jvm(spark, small_dir):
 
 
 def test_incidence_plan_pushes_filters_and_avoids_python(spark, small_dir):
-    events = safety.reaction_events(spark, small_dir)
+    events = safety.population_events(spark, small_dir, "all")
     plan = _plan(events)
     assert "EqualTo(aerl,2)" in plan and "EqualTo(aeflg,1)" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

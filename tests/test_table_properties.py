@@ -34,7 +34,7 @@ def test_counts_are_nested_and_classes_bounded_by_terms(spark, odd_dir):
 
 
 def test_repeated_events_and_partitioning_change_nothing(spark, odd_dir):
-    events = safety.reaction_events(spark, odd_dir).where(F.col("population") == "all")
+    events = safety.population_events(spark, odd_dir, "all")
     size = F.lit(safety_ids(spark, odd_dir).count())
     base = safety.incidence_table(events, "com_e_soc_j", "com_e_pt_j", size)
     doubled = events.unionByName(events.sample(fraction=0.5, seed=7)).repartition(13, "com_e_pt_j")
