@@ -104,6 +104,41 @@ def treatment_pathway_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_csv(table, data_dir, "pathway_nodes_csv")
 
 
+LONGEST_BREAK = 30
+
+
+def treatment_periods(episodes: DataFrame, longest_break: int = LONGEST_BREAK) -> DataFrame:
+    """Episodes of the same ``patid`` and ``drug`` joined into periods more than ``longest_break`` days apart.
+
+    An episode covers its first to its last day; without an end it is ongoing
+    and covers all later ones.  ``episodes`` counts the rows of a period and
+    ``days`` the days that any of them covers (NULL while ongoing).  Episodes
+    are first reduced to one row per start date, so each patient's scan is
+    bounded by the calendar.
+    """
+    endless = F.lit("9999-12-31").cast("date")
+    dated = episodes.where(F.col("drug").isNotNull() & F.col("start_date").isNotNull())
+    starts = dated.groupBy("patid", "drug", "start_date").agg(
+        F.max(F.when(F.col("end_date").isNull(), endless).otherwise(F.greatest("end_date", "start_date"))).alias("last"),
+        F.count(F.lit(1)).alias("rows"))
+    in_order = Window.partitionBy("patid", "drug").orderBy("start_date")
+    covered = starts.withColumn("reached", F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    begins = F.coalesce(F.datediff("start_date", "reached") > longest_break, F.lit(True)).cast("int")
+    added = F.greatest(F.datediff("last", F.greatest(F.col("start_date"), F.date_add("reached", 1))) + 1, F.lit(0))
+    return (covered.select("*", F.sum(begins).over(in_order).alias("period"), added.alias("added"))
+            .groupBy("patid", "drug", "period").agg(
+                F.min("start_date").alias("start_date"), F.nullif(F.max("last"), endless).alias("end_date"),
+                F.sum("rows").alias("episodes"), F.sum("added").alias("days"))
+            .select("patid", "drug", "start_date", "end_date", "episodes",
+                    F.when(F.col("end_date").isNotNull(), F.col("days")).alias("days")))
+
+
+def continuous_treatment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior chemotherapy and hormone therapy as continuous periods per drug, so that one treatment isn't taken for several."""
+    prior = therapy_episodes(spark, data_dir).where(F.col("feed") != FEED_STUDY)
+    return treatment_periods(prior.withColumn("patid", canonical_id("patid")))
+
+
 DATE_RULES = {"substring": contains_sentinel, "month_day": has_unknown_part}
 
 

@@ -6,7 +6,7 @@ included); covariates come from baseline by a left join on the canonical key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, dose_group
@@ -23,6 +23,7 @@ from cohortlens.operators.survival import (
     risk_table,
     usable,
 )
+from cohortlens.plans.cohorts import subject_table_all_patients
 from cohortlens.plans.pathways import drug_sequences, therapy_episodes
 from cohortlens.plans.sqlparts import canonical
 from cohortlens.plans.sqlparts import dose_group as sql_dose_group
@@ -125,6 +126,36 @@ def survival_by_prior_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         "prior", "n", "events", "median", "lower_limit", "upper_limit")
 
 
+STOP_CAUSES = {"adverse event": "by_ae", "other": "by_other"}
+
+
+def discontinuation_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative incidence of stopping treatment by an adverse event or for another reason, by first-dose group.
+
+    The causes compete: who stops by one can't stop by the other, so each
+    cause's incidence counts only patients still on treatment (Aalen-Johansen).
+    At every time the share on treatment and both incidences add up to 1.
+    Patients are reduced to one row per group and day before the scan.
+    """
+    ttf = F.nanvl("ttf", F.lit(None).cast("double"))
+    rows = subject_table_all_patients(spark, data_dir).select("trtgrp", ttf.alias("time"), "stopum", "stop_ae").dropna()
+    by_ae = F.col("stop_ae") == 1
+    days = rows.groupBy("trtgrp", "time").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(by_ae).alias("by_ae"), F.count_if(~by_ae & (F.col("stopum") == 1)).alias("by_other"))
+    group = Window.partitionBy("trtgrp")
+    upward = group.orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    risk = days.withColumn("n_risk", F.sum("n").over(group.orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)))
+    stays = 1 - (F.col("by_ae") + F.col("by_other")) / F.col("n_risk")
+    curve = (risk.withColumn("on_treatment", F.product(stays).over(upward))
+             .withColumn("before", F.coalesce(F.lag("on_treatment").over(group.orderBy("time")), F.lit(1.0))))
+    causes = F.array(*[F.struct(
+        F.lit(cause).alias("cause"), F.col(n).alias("n_event"),
+        F.sum(F.col(n) / F.col("n_risk") * F.col("before")).over(upward).alias("cum_inc")) for cause, n in STOP_CAUSES.items()])
+    return (curve.withColumn("causes", causes).where("by_ae + by_other > 0")
+            .select("trtgrp", "time", "n_risk", "on_treatment", F.inline("causes"))
+            .select("trtgrp", "time", "cause", "n_risk", "n_event", "on_treatment", "cum_inc"))
+
+
 ADJUSTED_COVARIATES = ("high_dose", "log_psa", "prior_episodes")
 
 
