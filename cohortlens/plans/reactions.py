@@ -51,6 +51,54 @@ def adr_onset_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("n_g3") * 100.0 / F.col("treated")).alias("pct_g3"))
 
 
+CYCLE_DAYS = 21
+
+
+def _cycle_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each started cycle of the safety population: ``continued``, its dose and the next one's, and the next one's delay."""
+    starts = cycle_starts(spark, data_dir).join(safety_ids(spark, data_dir), "patid", "left_semi")
+    last = read_extract(spark, data_dir, "study_drug_starts").groupBy(canonical_id("patid").alias("patid")).agg(
+        F.max("jetcycle").alias("last_cycle"))
+    doses = read_extract(spark, data_dir, "dosing").where((F.col("jetdosen") > 0) & ~F.isnan("jetdosen")).groupBy(
+        canonical_id("patid").alias("patid"), "jetcycle").agg(F.max("jetdosen").alias("dose"))
+    earlier = F.col("jetcycle") - 1
+    following = starts.select("patid", earlier.alias("jetcycle"), F.col("start").alias("next_start"))
+    next_doses = doses.select("patid", earlier.alias("jetcycle"), F.col("dose").alias("next_dose"))
+    cycles = starts.join(last, "patid")
+    for table in (following, doses, next_doses):
+        cycles = cycles.join(table, ["patid", "jetcycle"], "left")
+    return cycles.select("patid", "jetcycle", (F.col("last_cycle") > F.col("jetcycle")).alias("continued"), "dose", "next_dose",
+                         (F.datediff("next_start", "start") - CYCLE_DAYS).alias("delay"))
+
+
+def treatment_after_severe_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How treatment went on after cycles with a severe drug-related reaction, per term and for any, and after all others.
+
+    A reaction counts for the cycle in which it began, if within 21 days of the
+    cycle's start.  A dose counts as reduced if the next cycle's is lower.
+    """
+    cycles = materialize(_cycle_outcomes(spark, data_dir), data_dir)
+    severe = population_events(spark, data_dir, "all").where("g3").select(
+        "patid", parse_date_text("aebeg").alias("onset"), F.col("term_grouped").alias("term")).distinct()
+    starts = cycle_starts(spark, data_dir).join(safety_ids(spark, data_dir), "patid", "left_semi")
+    placed = asof_join(severe, starts, ["patid"], "onset", "start", ["jetcycle", "start"])
+    hit = materialize(placed.where(F.datediff("onset", "start") < CYCLE_DAYS).select("patid", "jetcycle", "term").distinct(), data_dir)
+
+    key, no_term = ["patid", "jetcycle"], F.lit(None).cast("string").alias("term")
+    sets = (cycles.join(hit, key).select(F.lit("term").alias("kind"), "term", *cycles.columns)
+            .unionByName(cycles.join(hit, key, "left_semi").select(F.lit("any").alias("kind"), no_term, "*"))
+            .unionByName(cycles.join(hit, key, "left_anti").select(F.lit("none").alias("kind"), no_term, "*")))
+    both_doses = F.col("dose").isNotNull() & F.col("next_dose").isNotNull()
+    found = sets.groupBy("kind", "term").agg(
+        F.count(F.lit(1)).alias("cycles"), F.count_if("continued").alias("continued"), F.count_if(both_doses).alias("n_dose"),
+        F.count_if(F.col("next_dose") < F.col("dose")).alias("n_reduced"), F.avg("delay").alias("mean_delay"))
+    always = spark.createDataFrame([("any",), ("none",)], "kind string").join(found.where("kind <> 'term'"), "kind", "left")
+    table = found.where("kind = 'term'").unionByName(always.fillna(0, ["cycles", "continued", "n_dose", "n_reduced"]))
+    return table.select("kind", "term", "cycles", "continued",
+                        F.try_divide(F.col("continued") * 100.0, F.col("cycles").cast("double")).alias("pct_continued"),
+                        "n_dose", "n_reduced", "mean_delay")
+
+
 def adr_term_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of regrouped terms that the same patients have, with how often chance would bring them together.
 

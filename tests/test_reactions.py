@@ -7,7 +7,7 @@ import math
 import pytest
 
 from cohortlens.functions.codes import AESI_CATEGORIES
-from cohortlens.plans.reactions import adr_term_pairs, safety_comparison_by_dose_group
+from cohortlens.plans.reactions import adr_term_pairs, safety_comparison_by_dose_group, treatment_after_severe_reaction
 from tests.study import write_study
 
 
@@ -55,3 +55,26 @@ def test_an_empty_dose_group_has_no_percentages(spark, scratch):
         baseline=[{"patid": "0000000001", "fstdosen": 25.0}], dosing=[{"patid": "0000000001", "jetcycle": 1, "jetdosen": 1.0}])
     rows = safety_comparison_by_dose_group(spark, folder).collect()
     assert len(rows) == 11 and all(tuple(r)[1:] == (0, 0, None, 0, None, None, None) for r in rows)
+
+
+def test_treatment_after_severe_reactions(spark, scratch):
+    def start(patid, cycle, date):
+        return {"patid": patid.zfill(10), "jetcycle": cycle, "jetfdt": date}
+    folder = write_study(
+        spark, scratch, safety_flags=[{"patid": "1", "saf": 1}, {"patid": "2", "saf": 1}, {"patid": "3", "saf": 0}],
+        study_drug_starts=[start("1", 1, "20200101"), start("1", 2, "20200129"), start("1", 3, "20200219"),
+                           start("2", 1, "20200101"), start("2", 2, None), start("3", 1, "20200101")],
+        dosing=[{"patid": p.zfill(10), "jetcycle": c, "jetdosen": d} for p, c, d in
+                [("1", 1, 40.0), ("1", 1, -40.0), ("1", 2, 30.0), ("1", 3, 30.0), ("2", 1, 40.0), ("2", 2, None)]],
+        adverse_events=[
+            event("1", "下痢", ctcgr=3, aebeg="20200105"), event("1", "下痢", ctcgr=4, aebeg="20200106"),
+            event("1", "悪心", ctcgr=3, aebeg="20200105"), event("1", "悪心", ctcgr=2, aebeg="20200130"),
+            event("1", "悪心", ctcgr=3, aebeg="20200125"),    # 24 days into cycle 1
+            event("2", None, ctcgr=5, aebeg="20200121"), event("3", "下痢", ctcgr=3, aebeg="20200102")])
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in treatment_after_severe_reaction(spark, folder).collect()}
+    assert found == {
+        ("term", "下痢"): (1, 1, 100.0, 1, 1, 7.0), ("term", "悪心"): (1, 1, 100.0, 1, 1, 7.0),
+        ("term", None): (1, 1, 100.0, 0, 0, None), ("any", None): (2, 2, 100.0, 1, 1, 7.0),
+        ("none", None): (2, 1, 50.0, 1, 0, 0.0)}
+    found = treatment_after_severe_reaction(spark, write_study(spark, f"{scratch}/none")).collect()
+    assert sorted(map(tuple, found)) == [("any", None, 0, 0, None, 0, 0, None), ("none", None, 0, 0, None, 0, 0, None)]
