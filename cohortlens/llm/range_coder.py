@@ -1,151 +1,165 @@
-"""Adaptive range coder for blocks of token ids, run over many blocks in step.
-
-Every block starts with fresh models and decodes by itself.  An id is first
-compared with two predictions: the id that last followed the same two ids, and
-the one that last followed the same id.  The chance that either holds is the
-mean of two adaptive models, one for the confidence in each prediction.  An id
-that neither foresaw is coded in four parts of four bits with adaptive
-frequencies of order 0.  Arrays hold one entry for each block, so one NumPy
-operation serves all blocks.
+"""Adaptive context-mixing range coder for blocks of token ids.
+
+A block starts with fresh models and decodes by itself.  Its ids are cut into
+lanes of equal length that are coded in step, so one NumPy operation serves all
+lanes, and all lanes teach the same models:
+
+* order 2: the id that last followed the same two ids,
+* order 1: the id that last followed the same id,
+* order 0: how often each id had to be coded without those two.
+
+The first two predictions each carry a confidence, from 0 to 3.  For each pair
+of confidences the coder learns which share of the range the three orders get.
+Frequencies are counted anew at fixed steps, and stay as they are in between.
+
+A coded block holds the numbers of ids, of distinct id values to expect and of
+lanes (32 bits each), the 32-bit words of each lane (16 bits each), and these
+words, lane by lane; all little-endian.
 """
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 
-_TOP = 1 << 15  # sum of all frequencies
-_MASK = np.uint64((1 << 48) - 1)
-_LOW16 = np.uint64(0xFFFF)
-_SLOTS = 4096  # remembered contexts of each order and block
+_STEPS = 512  # ids a lane
+_ORDER_BITS, _ID_BITS = 12, 20  # sums of the frequencies of orders and of ids
+_PAIRS = 1 << 18  # remembered contexts of order 2
+_HALF, _LEAST = np.uint64(32), np.uint64(1 << 32)
 
-#: Where a row of cumulated frequencies moves when a symbol occurs.
-_GOAL = np.array([[i if i <= s else _TOP - 16 + i for i in range(16)] for s in range(16)], np.int16)
 
-#: First row of each part's frequencies: parts know the one or two parts before them.
-_PARTS = (0, 1, 17, 273)
-_ROWS = 529
+def _recount(step: int) -> bool:
+    """Whether frequencies are counted anew before this step: early on often, later every 32 steps."""
+    return step % 32 == 0 or step & (step - 1) == 0
 
 
-class _Coder:
-    """Carryless range coder with 48-bit state and 16-bit output, one lane for each block."""
+class _Writer:
+    """One range coder a lane: 64-bit state, 32-bit output, carries settled at the end."""
 
     def __init__(self, lanes: int):
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, _MASK)
-        self.at = np.zeros(lanes, np.int64)
-
-    def narrow(self, i: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        part = self.range[i] >> np.uint64(15)
-        low, span = (self.low[i] + part * start.astype(np.uint64)), part * size.astype(np.uint64)
-        while True:
-            same = ((low ^ (low + span)) >> np.uint64(32)) == 0
-            short = span <= _LOW16
-            out = np.flatnonzero(same | short)
-            if not len(out):
-                break
-            cut = out[~same[out]]
-            span[cut] = (~low[cut] + np.uint64(1)) & _LOW16
-            self.shift(i[out], low[out])
-            low[out] = (low[out] << np.uint64(16)) & _MASK
-            span[out] = (span[out] << np.uint64(16)) & _MASK
-        self.low[i], self.range[i] = low, span
-
-
-class _Writer(_Coder):
-    def __init__(self, lanes: int, length: int):
-        super().__init__(lanes)
-        self.words = np.zeros((lanes, length * 5 + 8), np.uint16)
-
-    def shift(self, i: np.ndarray, low: np.ndarray) -> None:
-        self.words[i, self.at[i]] = (low >> np.uint64(32)).astype(np.uint16)
-        self.at[i] += 1
-
-    def symbol(self, i, rows, symbol):
-        start = np.take_along_axis(rows, symbol[:, None], 1)[:, 0].astype(np.int64)
-        after = np.take_along_axis(rows, np.minimum(symbol + 1, 15)[:, None], 1)[:, 0].astype(np.int64)
-        self.narrow(i, start, np.where(symbol < 15, after, _TOP) - start)
-        return symbol
-
-    def finish(self) -> list[bytes]:
-        i = np.arange(len(self.low))
-        for _ in range(3):
-            self.shift(i, self.low)
-            self.low = (self.low << np.uint64(16)) & _MASK
-        return [w[:n].astype("<u2").tobytes() for w, n in zip(self.words, self.at)]
-
-
-class _Reader(_Coder):
-    def __init__(self, blocks: list[bytes]):
-        super().__init__(len(blocks))
-        self.words = np.zeros((len(blocks), max(map(len, blocks)) // 2 + 4), np.uint64)
-        for row, block in zip(self.words, blocks):
-            row[:len(block) // 2] = np.frombuffer(block, "<u2")
-        self.code = (self.words[:, 0] << np.uint64(32)) | (self.words[:, 1] << np.uint64(16)) | self.words[:, 2]
-        self.at += 3
-
-    def shift(self, i: np.ndarray, low: np.ndarray) -> None:
-        self.code[i] = ((self.code[i] << np.uint64(16)) & _MASK) | self.words[i, self.at[i]]
-        self.at[i] += 1
-
-    def symbol(self, i, rows, symbol):
-        value = ((self.code[i] - self.low[i]) & _MASK) // (self.range[i] >> np.uint64(15))
-        value = np.minimum(value, _TOP - 1).astype(np.int16)
-        symbol = (rows <= value[:, None]).sum(axis=1) - 1
-        return _Writer.symbol(self, i, rows, symbol)
-
-
-def _run(coder: _Coder, ids: np.ndarray, decode: bool) -> np.ndarray:
-    """Code ``ids`` (one row for each step) or fill them in from the coder."""
-    lanes = ids.shape[1]
-    lane, flat = np.arange(lanes), np.arange(lanes) * _SLOTS
-    fresh = (np.arange(16) * (_TOP // 16)).astype(np.int16)
-    parts = np.tile(fresh, (lanes * _ROWS, 1))
-    # Rows for the confidence in each prediction; symbols 0, 1 and 2 say which one holds.
-    trust = [np.tile(np.array([0, 20000, 26000, *range(_TOP - 13, _TOP)], np.int16), (lanes * 4, 1)) for _ in range(2)]
-    guess = [np.zeros(lanes * _SLOTS, np.uint16) for _ in range(2)]
-    sure = [np.zeros(lanes * _SLOTS, np.uint8) for _ in range(2)]
-    last, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-    none = np.zeros(lanes, np.int64)
+        self.low, self.range = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
+        self.words, self.at = np.zeros((_STEPS + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+
+    def narrow(self, start: np.ndarray, size: np.ndarray, bits: int) -> None:
+        part = self.range >> np.uint64(bits)
+        more = part * start
+        self.low += more
+        self.range = part * size
+        over = np.flatnonzero(self.low < more)
+        self.words[self.at[over] - 1, over] += np.uint64(1)
+
+    def shift(self, lanes: np.ndarray) -> None:
+        self.words[self.at[lanes], lanes] = self.low[lanes] >> _HALF
+        self.low[lanes] <<= _HALF
+        self.range[lanes] <<= _HALF
+        self.at[lanes] += 1
+
+    def finish(self) -> bytes:
+        for _ in range(2):
+            self.shift(np.arange(len(self.low)))
+        for row in range(len(self.words) - 1, 0, -1):
+            self.words[row - 1] += self.words[row] >> _HALF
+        used = np.arange(len(self.words)) < self.at[:, None]
+        return self.at.astype("<u2").tobytes() + self.words.T[used].astype("<u4").tobytes()
+
+
+class _Reader:
+    def __init__(self, lanes: int, data: bytes):
+        sizes = np.frombuffer(data, "<u2", lanes).astype(np.int64)
+        self.words = np.frombuffer(data, "<u4", offset=2 * lanes).astype(np.uint64)
+        self.at = np.cumsum(sizes) - sizes
+        self.code = (self.words[self.at] << _HALF) | self.words[self.at + 1]
+        self.at, self.range = self.at + 2, np.full(lanes, ~np.uint64(0))
+
+    def value(self, bits: int) -> np.ndarray:
+        """Where the code lies among the frequencies; damaged data stay inside, for the checksum to find."""
+        return np.minimum(self.code // np.maximum(self.range >> np.uint64(bits), 1), (1 << bits) - 1).astype(np.int64)
+
+    def narrow(self, start: np.ndarray, size: np.ndarray, bits: int) -> None:
+        part = self.range >> np.uint64(bits)
+        self.code -= part * start
+        self.range = part * size
+
+    def shift(self, lanes: np.ndarray) -> None:
+        self.code[lanes] = (self.code[lanes] << _HALF) | self.words[np.minimum(self.at[lanes], len(self.words) - 1)]
+        self.range[lanes] <<= _HALF
+        self.at[lanes] += 1
+
+
+def _edges(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Cumulated frequencies from counts; unseen symbols share as much as new ones have taken so far."""
+    total, kinds = int(counts.sum()), counts.shape[-1]
+    new = min(max(np.count_nonzero(counts) / (total + 1), 1 / 64), 1 / 2) if total else 1
+    least = max(int(new * (1 << bits)) // kinds, 1)
+    sizes = least + counts * ((1 << bits) - least * kinds) // max(total, 1)
+    sizes[np.argmax(sizes)] += (1 << bits) - int(sizes.sum())
+    return np.concatenate(([0], np.cumsum(sizes))).astype(np.uint64)
+
+
+def _run(coder: _Writer | _Reader, ids: np.ndarray, kinds: int) -> None:
+    """Code ``ids`` (one row for each step), or fill them in from a reader."""
+    reads, lanes = isinstance(coder, _Reader), ids.shape[1]
+    # An entry holds the id that followed last, and above its 16 bits the confidence in it.
+    after_one, after_two = np.zeros(1 << 16, np.int32), np.zeros(_PAIRS, np.int32)
+    last, before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+    id_counts, order_counts = np.zeros(kinds, np.int64), np.zeros((16, 3), np.int64)
+    orders, counted = np.zeros(ids.shape, np.int8), 0
+    trusts = np.zeros(ids.shape, np.int8)
     for step in range(len(ids)):
-        at = [flat + (last * 40503 >> 4) % _SLOTS, flat + (last * 40503 + before * 30011 >> 3) % _SLOTS]
-        one, two = (g[a].astype(np.int64) for g, a in zip(guess, at))
-        of = [lane * 4 + s[a] for s, a in zip(sure, at)]
-        rows = [t[o] for t, o in zip(trust, of)]
-        mixed = ((rows[0].astype(np.int32) + rows[1]) >> 1).astype(np.int16)
-        now = none if decode else ids[step].astype(np.int64)
-        which = coder.symbol(lane, mixed, none if decode else np.where(now == two, 2, np.where(now == one, 1, 0)))
-        for t, o, r in zip(trust, of, rows):
-            t[o] = r + ((_GOAL[which] - r) >> 5)
-        if decode:
-            now = np.where(which == 2, two, np.where(which == 1, one, 0))
-        i = np.flatnonzero(which == 0)
-        if len(i):
-            value, known = now[i], np.zeros(len(i), np.int64)
-            for part, first in enumerate(_PARTS):
-                o = i * _ROWS + first + (known & 255 if part else 0)
-                r = parts[o]
-                symbol = coder.symbol(i, r, (value >> (12 - 4 * part)) & 15)
-                parts[o] = r + ((_GOAL[symbol] - r) >> 5)
-                known = (known << 4) | symbol
-            if decode:
-                now[i] = known
-                ids[step] = now
-        elif decode:
+        if _recount(step):
+            fresh = slice(counted, step)
+            id_counts += np.bincount(ids[fresh][orders[fresh] == 0], minlength=kinds)[:kinds]
+            order_counts += np.bincount((trusts[fresh] * np.int8(3) + orders[fresh]).ravel(), minlength=48).reshape(16, 3)
+            counted = step
+            edges = _edges(id_counts, _ID_BITS)
+            shares = np.array([_edges(row + 1, _ORDER_BITS) for row in order_counts])
+            starts, sizes = shares[:, :3].ravel(), np.diff(shares).ravel()
+            id_sizes = np.diff(edges)
+            if reads:
+                named = np.repeat(np.arange(kinds, dtype=np.int32), id_sizes.astype(np.int64))
+        pair = (last * np.int32(40503) + before * np.int32(30011)) & np.int32(_PAIRS - 1)
+        one, two = after_one[last], after_two[pair]
+        said_one, said_two = one & 0xFFFF, two & 0xFFFF
+        trust = (two >> 16) * 4 + (one >> 16)
+        if reads:
+            value, first = coder.value(_ORDER_BITS).astype(np.uint64), trust * 3
+            order = (value >= starts[first + 1]).astype(np.int32) + (value >= starts[first + 2])
+        else:
+            now = ids[step].astype(np.int32)
+            order = np.where(now == said_two, 2, now == said_one)
+        symbol = trust * 3 + order
+        coder.narrow(starts[symbol], sizes[symbol], _ORDER_BITS)
+        rest = np.flatnonzero(order == 0)
+        whole = np.uint64(1 << _ID_BITS)
+        start, size = np.zeros(lanes, np.uint64), np.full(lanes, whole)
+        if reads:
+            now = np.where(order == 2, said_two, said_one)
+            now[rest] = named[coder.value(_ID_BITS)[rest]]
             ids[step] = now
-        for g, s, a, said in zip(guess, sure, at, (one, two)):
-            s[a] = np.where(said == now, np.minimum(s[a] + 1, 3), 0)
-            g[a] = now
+        start[rest], size[rest] = edges[now[rest]], id_sizes[now[rest]]
+        coder.narrow(start, size, _ID_BITS)
+        coder.shift(np.flatnonzero(coder.range < _LEAST))
+        orders[step], trusts[step] = order, trust
+        after_one[last] = now | np.where(said_one == now, np.minimum((one >> 16) + 1, 3), 0) << 16
+        after_two[pair] = now | np.where(said_two == now, np.minimum((two >> 16) + 1, 3), 0) << 16
         last, before = now, last
-    return ids
 
 
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code a table of ids below 65,536, one row for each block."""
-    coder = _Writer(*ids.shape)
-    _run(coder, np.ascontiguousarray(ids.T), False)
-    return coder.finish()
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code ids below 65,536."""
+    lanes, kinds = -(-len(ids) // _STEPS), int(ids.max(initial=0)) + 1
+    table = np.zeros((lanes, _STEPS), np.uint16)
+    table.reshape(-1)[:len(ids)] = ids
+    coder = _Writer(lanes)
+    _run(coder, np.ascontiguousarray(table.T), kinds)
+    return struct.pack("<3I", len(ids), kinds, lanes) + coder.finish()
 
 
-def decode_blocks(blocks: list[bytes], length: int) -> np.ndarray:
-    """The ids of every block, each ``length`` long."""
-    return _run(_Reader(blocks), np.zeros((length, len(blocks)), np.uint16), True).T
+def decode_block(data: bytes) -> np.ndarray:
+    """The ids of a coded block."""
+    count, kinds, lanes = struct.unpack_from("<3I", data)
+    table = np.zeros((_STEPS, lanes), np.uint16)
+    if lanes:
+        _run(_Reader(lanes, data[12:]), table, kinds)
+    return np.ascontiguousarray(table.T).reshape(-1)[:count]

@@ -1,15 +1,15 @@
 """Token ids of a corpus in compressed binary files.
 
-Documents are sorted by id into ranges, one file each.  A file is a sequence
-of groups; a group holds whole documents:
+Documents are sorted into ranges, by id or by another order, one file each.  A
+file is a sequence of groups; a group holds whole documents:
 
-    "TOKB", then as little-endian 32-bit numbers: documents, ids, ids a block, blocks
+    "TOKC", then as little-endian 32-bit numbers: documents, blocks
     document ids (64 bits each), ids of each document (64 bits each)
-    coded bytes of each block (32 bits each), CRC-32 of each block's ids (32 bits each)
-    the coded blocks
+    coded bytes of each block (32 bits each), CRC-32 of each block (32 bits each)
+    the coded blocks, of 2**20 ids each but for the last
 
-Every block decodes by itself (see ``range_coder``), and a checksum that
-doesn't fit is an error.  Ids are below 65,536.  Each document ends with an end
+Every block decodes by itself (see ``range_coder``).  Its checksum covers its ids
+and its coded bytes; one that doesn't fit is an error.  Ids are below 65,536.  Each document ends with an end
 id.  Files are written under another name and renamed when complete, so a
 repeated task leaves a whole file.
 """
@@ -25,15 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from .arrays import new_shared_folder, runs
-from .range_coder import decode_blocks, encode_blocks
+from .range_coder import decode_block, encode_block
 from .wordhash import slices, words
 
-_MAGIC = b"TOKB"
-_BLOCK_IDS = 2048
+_MAGIC = b"TOKC"
+_BLOCK_IDS = 1 << 20
 _GROUP_IDS = 2_000_000
 
 
@@ -84,38 +84,42 @@ class _WordIds:
         return ids, np.diff(np.concatenate(([0], ends))[found.first])
 
 
+def _checksum(ids: np.ndarray, coded: bytes) -> int:
+    return zlib.crc32(coded, zlib.crc32(ids.astype("<u2").tobytes()))
+
+
 def _group(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    length = min(_BLOCK_IDS, max(len(ids), 1))
-    blocks = -(-len(ids) // length)
-    table = np.zeros((blocks, length), np.uint16)
-    table.reshape(-1)[:len(ids)] = ids
-    coded = encode_blocks(table)
+    blocks = [ids[i:i + _BLOCK_IDS] for i in range(0, len(ids), _BLOCK_IDS)]
+    coded = [encode_block(block) for block in blocks]
     return b"".join((
-        _MAGIC, struct.pack("<4I", len(keys), len(ids), length, blocks), keys.astype("<i8").tobytes(),
-        sizes.astype("<i8").tobytes(), np.array([len(c) for c in coded], "<u4").tobytes(),
-        np.array([zlib.crc32(row.astype("<u2").tobytes()) for row in table], "<u4").tobytes(), *coded))
+        _MAGIC, struct.pack("<2I", len(keys), len(blocks)), keys.astype("<i8").tobytes(), sizes.astype("<i8").tobytes(),
+        np.array([len(c) for c in coded], "<u4").tobytes(), np.array([*map(_checksum, blocks, coded)], "<u4").tobytes(), *coded))
 
 
 def read_groups(path: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document ids, their numbers of ids, and all these ids, for each group of a file."""
     with open(path, "rb") as file:
-        while head := file.read(20):
+        while head := file.read(12):
             if head[:4] != _MAGIC:
                 raise ValueError(f"{path}: not a token file")
-            documents, total, length, blocks = struct.unpack("<4I", head[4:])
+            documents, blocks = struct.unpack("<2I", head[4:])
             keys, sizes = (np.frombuffer(file.read(8 * documents), "<i8") for _ in range(2))
             coded, sums = (np.frombuffer(file.read(4 * blocks), "<u4") for _ in range(2))
-            table = decode_blocks([file.read(int(n)) for n in coded], length)
-            for i, row in enumerate(table):
-                if zlib.crc32(row.astype("<u2").tobytes()) != sums[i]:
+            ids = []
+            for i, size in enumerate(coded):
+                data = file.read(int(size))
+                ids.append(decode_block(data))
+                if _checksum(ids[-1], data) != sums[i]:
                     raise ValueError(f"{path}: block {i} is damaged")
-            yield keys, sizes, np.ascontiguousarray(table).reshape(-1)[:total]
+            yield keys, sizes, np.concatenate(ids)
 
 
-def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None) -> DataFrame:
-    """Tokenize whole texts and write them in ascending ``doc_id`` order.
+def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, folder: str | None = None,
+                      order: Column | None = None) -> DataFrame:
+    """Tokenize whole texts and write them in ascending ``doc_id`` order, or in that of ``order``.
 
-    Null texts are empty: only the end id.  Rows with a null id are left out.  Returns one row for each file, in
+    Rows that tie follow by id, then text.  Null texts are empty: only the end
+    id.  Rows with a null id are left out.  Returns one row for each file, in
     order: ``part``, ``path``, ``documents`` and ``ids``.  The tokenizer must
     drop white space and treat the words on either side of it separately.
     """
@@ -148,8 +152,9 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
         yield pa.record_batch({"part": pa.array([part], pa.int64()), "path": [path], "documents": [count], "ids": [total]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    return (rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    rows = documents.filter("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("doc_id") if order is None else order).alias("place"))
+    return (rows.repartitionByRange(parts, "place").sortWithinPartitions("place", "doc_id", "text").drop("place")
             .mapInArrow(written, "part long, path string, documents long, ids long").checkpoint())
 
 

@@ -42,9 +42,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token files; return each piece's place, length and checksum in them."""
+    """Write the mix as token files; return each piece's place, length and checksum in them.
+
+    Pieces are written in a pseudorandom order that reruns repeat, so every
+    stretch of the files holds the sources in the mix's proportions.
+    """
     return token_files.read_token_files(token_files.write_token_files(
-        docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1))
+        docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1, order=F.xxhash64("doc_id", "text")))
 
 
 STAGES = [

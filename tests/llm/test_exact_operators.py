@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm import decontamination, line_rules, range_coder, repeated_spans, source_mixing, token_files
 
@@ -102,11 +104,28 @@ def test_mixed_texts_are_pieces_of_their_documents(spark):
 
 
 @pytest.mark.parametrize("ids", [
-    np.zeros((1, 1)), np.full((2, 70), 65535), np.random.default_rng(1).integers(0, 65536, (4, 300)),
-    np.random.default_rng(2).zipf(1.3, (9, 500)) % 49408])
+    np.zeros(0), np.zeros(1), np.full(140, 65535), np.random.default_rng(1).integers(0, 65536, 1200),
+    np.random.default_rng(2).zipf(1.3, 4500) % 49408, np.tile(np.arange(700), 90)])
 def test_coded_blocks_round_trip(ids):
     ids = ids.astype(np.uint16)
-    assert (range_coder.decode_blocks(range_coder.encode_blocks(ids), ids.shape[1]) == ids).all()
+    coded = range_coder.encode_block(ids)
+    assert (range_coder.decode_block(coded) == ids).all()
+
+
+def test_coder_learns_from_all_three_orders():
+    rng = np.random.default_rng(3)
+    skewed = (rng.zipf(1.5, 50_000) % 5000).astype(np.uint16)
+    phrases = np.tile(rng.integers(0, 50_000, 500), 100).astype(np.uint16)
+    assert len(range_coder.encode_block(skewed)) < 0.6 * 2 * len(skewed)
+    assert len(range_coder.encode_block(phrases)) < 0.2 * 2 * len(phrases)
+
+
+def test_token_files_keep_a_given_order(spark, scratch):
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    texts = [(i, f"text {i}") for i in range(50)] + [(7, "text 7"), (7, "another text")]
+    files = token_files.write_token_files(frame(spark, texts), path, 1, scratch, order=-F.col("doc_id") % 10)
+    found = [k for r in files.orderBy("part").collect() for keys, _, _ in token_files.read_groups(r.path) for k in keys]
+    assert found == sorted((i for i, _ in texts), key=lambda i: (-(i % 10), i))
 
 
 def test_mix_leaves_out_rows_without_id(spark):
@@ -117,9 +136,6 @@ def test_mix_leaves_out_rows_without_id(spark):
 
 
 def test_token_files_round_trip_and_notice_damage(spark, scratch):
-    import os
-    from tokenizers import Tokenizer
-
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     plain, texts, start = Tokenizer.from_file(path), sorted(made_up()), 0
     files = token_files.write_token_files(frame(spark, texts), path, 1, scratch)
