@@ -26,6 +26,7 @@ import numpy as np
 _STEPS = 512  # ids a lane
 _ORDER_BITS, _ID_BITS = 12, 20  # sums of the frequencies of orders and of ids
 _PAIRS = 1 << 18  # remembered contexts of order 2
+_SURER = np.array([1, 2, 3, 3]) << 16  # an entry's next confidence, in place
 _HALF, _LEAST = np.uint64(32), np.uint64(1 << 32)
 
 
@@ -101,8 +102,8 @@ def _run(coder: _Writer | _Reader, ids: np.ndarray, kinds: int) -> None:
     """Code ``ids`` (one row for each step), or fill them in from a reader."""
     reads, lanes = isinstance(coder, _Reader), ids.shape[1]
     # An entry holds the id that followed last, and above its 16 bits the confidence in it.
-    after_one, after_two = np.zeros(1 << 16, np.int32), np.zeros(_PAIRS, np.int32)
-    last, before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+    after_one, after_two = np.zeros(1 << 16, np.int64), np.zeros(_PAIRS, np.int64)
+    last, before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
     id_counts, order_counts = np.zeros(kinds, np.int64), np.zeros((16, 3), np.int64)
     orders, counted = np.zeros(ids.shape, np.int8), 0
     trusts = np.zeros(ids.shape, np.int8)
@@ -117,32 +118,35 @@ def _run(coder: _Writer | _Reader, ids: np.ndarray, kinds: int) -> None:
             starts, sizes = shares[:, :3].ravel(), np.diff(shares).ravel()
             id_sizes = np.diff(edges)
             if reads:
-                named = np.repeat(np.arange(kinds, dtype=np.int32), id_sizes.astype(np.int64))
-        pair = (last * np.int32(40503) + before * np.int32(30011)) & np.int32(_PAIRS - 1)
-        one, two = after_one[last], after_two[pair]
+                second, third = shares[:, 1].astype(np.int64), shares[:, 2].astype(np.int64)
+                named = np.repeat(np.arange(kinds, dtype=np.uint16), id_sizes.astype(np.int64))
+        pair = (last * 40503 + before * 30011) & (_PAIRS - 1)
+        one, two = after_one.take(last), after_two.take(pair)
         said_one, said_two = one & 0xFFFF, two & 0xFFFF
-        trust = (two >> 16) * 4 + (one >> 16)
+        sure_one, sure_two = one >> 16, two >> 16
+        trust = sure_two * 4 + sure_one
         if reads:
-            value, first = coder.value(_ORDER_BITS).astype(np.uint64), trust * 3
-            order = (value >= starts[first + 1]).astype(np.int32) + (value >= starts[first + 2])
+            value = coder.value(_ORDER_BITS)
+            order = (value >= second.take(trust)).astype(np.int64) + (value >= third.take(trust))
         else:
-            now = ids[step].astype(np.int32)
-            order = np.where(now == said_two, 2, now == said_one)
+            now = ids[step].astype(np.int64)
+            hit = now == said_two
+            order = 2 * hit + ((now == said_one) & ~hit)
         symbol = trust * 3 + order
-        coder.narrow(starts[symbol], sizes[symbol], _ORDER_BITS)
+        coder.narrow(starts.take(symbol), sizes.take(symbol), _ORDER_BITS)
         rest = np.flatnonzero(order == 0)
-        whole = np.uint64(1 << _ID_BITS)
-        start, size = np.zeros(lanes, np.uint64), np.full(lanes, whole)
         if reads:
             now = np.where(order == 2, said_two, said_one)
-            now[rest] = named[coder.value(_ID_BITS)[rest]]
+            now[rest] = named.take(coder.value(_ID_BITS).take(rest))
             ids[step] = now
-        start[rest], size[rest] = edges[now[rest]], id_sizes[now[rest]]
+        start, size = np.zeros(lanes, np.uint64), np.full(lanes, np.uint64(1 << _ID_BITS))
+        spelt = now.take(rest)
+        start[rest], size[rest] = edges.take(spelt), id_sizes.take(spelt)
         coder.narrow(start, size, _ID_BITS)
         coder.shift(np.flatnonzero(coder.range < _LEAST))
         orders[step], trusts[step] = order, trust
-        after_one[last] = now | np.where(said_one == now, np.minimum((one >> 16) + 1, 3), 0) << 16
-        after_two[pair] = now | np.where(said_two == now, np.minimum((two >> 16) + 1, 3), 0) << 16
+        after_one[last] = now | ((said_one == now) * _SURER.take(sure_one))
+        after_two[pair] = now | ((said_two == now) * _SURER.take(sure_two))
         last, before = now, last
 
 

@@ -6,7 +6,7 @@ file is a sequence of groups; a group holds whole documents:
     "TOKC", then as little-endian 32-bit numbers: documents, blocks
     document ids (64 bits each), ids of each document (64 bits each)
     coded bytes of each block (32 bits each), CRC-32 of each block (32 bits each)
-    the coded blocks, of 2**20 ids each but for the last
+    the coded blocks, of 2**21 ids each but for the last
 
 Every block decodes by itself (see ``range_coder``).  Its checksum covers its ids
 and its coded bytes; one that doesn't fit is an error.  Ids are below 65,536.  Each document ends with an end
@@ -21,33 +21,44 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from .arrays import new_shared_folder, runs
 from .range_coder import decode_block, encode_block
 from .wordhash import slices, words
 
 _MAGIC = b"TOKC"
-_BLOCK_IDS = 1 << 20
-_GROUP_IDS = 2_000_000
+_BLOCK_IDS = 1 << 21
+_GROUP_IDS = _BLOCK_IDS
 
 
 class _WordIds:
     """Ids of distinct words, kept between batches; a tokenizer that drops white space sees words one by one."""
 
-    def __init__(self, tokenizer: str, most: int = 1_500_000):
+    def __init__(self, tokenizer: str, most: int = 3_000_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        # No word holds a tab, so a token for it tells where words end that are encoded together.
+        self.tokenizer.add_special_tokens([AddedToken("\t", normalized=False)])
+        self.tab = self.tokenizer.token_to_id("\t")
         self._clear()
 
     def _clear(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.begin, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
+    def _encode_words(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in order, and how many each has."""
+        joined = ["\t".join(found[i:i + 64]) + "\t" for i in range(0, len(found), 64)]
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        tabs = np.flatnonzero(ids == self.tab)
+        return ids[ids != self.tab], np.diff(tabs, prepend=-1) - 1
+
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and how many each text has."""
         found = words(text)
@@ -65,18 +76,13 @@ class _WordIds:
         new[inside] = self.known[at[inside]] != distinct[inside]
         if new.any():
             data = found.data.tobytes()
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [data[found.starts[i]:found.ends[i]].decode() for i in example[new]], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            starts = len(self.ids) + np.cumsum(sizes) - sizes
-            more = np.fromiter((x for ids in coded for x in ids), np.int64, int(sizes.sum()))
+            more, sizes = self._encode_words([data[found.starts[i]:found.ends[i]].decode() for i in example[new]])
             if len(more) and more.max() > 65535:
                 raise ValueError("the file format holds ids below 65,536")
-            known = np.concatenate((self.known, distinct[new]))
-            place = np.argsort(known)
-            self.known, self.ids = known[place], np.concatenate((self.ids, more.astype(np.uint16)))
-            self.begin = np.concatenate((self.begin, starts))[place]
-            self.size = np.concatenate((self.size, sizes))[place]
+            place, starts = at[new], len(self.ids) + np.cumsum(sizes) - sizes
+            self.known, self.begin, self.size = (np.insert(*x) for x in (
+                (self.known, place, distinct[new]), (self.begin, place, starts), (self.size, place, sizes)))
+            self.ids = np.concatenate((self.ids, more.astype(np.uint16)))
             at = np.searchsorted(self.known, distinct)
         sizes, starts = self.size[at][back], self.begin[at][back]
         ends = np.cumsum(sizes)
@@ -84,6 +90,12 @@ class _WordIds:
         return ids, np.diff(np.concatenate(([0], ends))[found.first])
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> _WordIds:
+    """Known words stay with a Python worker, for all tasks that it runs."""
+    return _WordIds(tokenizer)
+
+
 def _checksum(ids: np.ndarray, coded: bytes) -> int:
     return zlib.crc32(coded, zlib.crc32(ids.astype("<u2").tobytes()))
 
@@ -130,7 +142,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
 
     def written(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        part, coder = TaskContext.get().partitionId(), _WordIds(tokenizer)
+        part, coder = TaskContext.get().partitionId(), _word_ids(tokenizer)
         path, held, count, total = f"{folder}/part-{part:06d}.tok", [], 0, 0
         temporary = f"{path}.{uuid.uuid4().hex}"
         with open(temporary, "wb") as file:
