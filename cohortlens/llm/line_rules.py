@@ -19,9 +19,13 @@ _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "[#*$%&|<>]"
 _SEPARATORS = "[|»›•]"
 
+#: Marks that end a line of prose: of Latin, Chinese and Japanese, Arabic and Indic scripts.
+_LINE_END = r"[.!?:;,…»”\"')\]。！？：；，、．｡」』）】》؟؛،۔।॥][\x20\x09-\x0D]*$"
+
 #: Phrases of page furniture, in lower case; they start where a word starts.
 BOILERPLATE = (
-    r"©|\b(?:cookie|all rights reserved|terms of (use|service)|privacy policy|javascript|subscribe to|sign up|log ?in\b"
+    r"©|\b(?:cookie (policy|notice|settings|preferences|consent)|(we|site|website|accept|reject)( all| uses?)? cookies|use of cookies"
+    r"|verwende[nt] cookies|utilis\w+ des cookies|utiliza\w* cookies|all rights reserved|terms of (use|service)|privacy policy|javascript|subscribe to|sign up|log ?in\b"
     r"|click here|read more|share this|powered by|newsletter|alle rechte vorbehalten|datenschutz"
     r"|tous droits réservés|todos los derechos reservados)"
 )
@@ -42,7 +46,7 @@ def _count(text: Column, pattern: str) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose; lines without words pass."""
     def fails(words: Column) -> Column:
-        punctuated = (words >= 8) | line.rlike(r"[.!?:;,…»”\"')\]][\x20\x09-\x0D]*$")
+        punctuated = (words >= 8) | line.rlike(_LINE_END)
         navigation = (words > 1) & (_count(line, _SEPARATORS) * 5 >= words)
         symbols = _count(line, _SYMBOLS) * 10 > F.length(line)
         return ~punctuated | navigation | symbols | F.lower(line).rlike(BOILERPLATE)
