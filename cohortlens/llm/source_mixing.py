@@ -64,12 +64,19 @@ def spread_targets(sizes: dict[str | None, int], weights: dict[str | None, float
 
 
 def _deal(rng: np.random.Generator, totals: np.ndarray, count: int) -> np.ndarray:
-    """Part of ``totals`` that falls to ``count`` places drawn from all of them."""
-    if totals.sum() < 10**9:
-        return rng.multivariate_hypergeometric(totals, count, method="marginals")
-    # Beyond the generator's range the draw hardly differs from the exact proportion.
-    cumulated = [int(x) * count // int(totals.sum()) for x in np.cumsum(totals.astype(object))]
-    return np.diff([0, *cumulated]).astype(np.int64)
+    """Part of ``totals`` that falls to ``count`` places drawn at random from all of them."""
+    dealt, left = np.zeros_like(totals), int(totals.sum())
+    for i, good in enumerate(map(int, totals)):
+        bad = left - good
+        if left < 10**9:
+            dealt[i] = rng.hypergeometric(good, bad, count)
+        elif left:
+            # Beyond the generator's range, the normal distribution of the same mean and variance.
+            mean = count * good / left
+            spread = (mean * (bad / left) * ((left - count) / (left - 1))) ** 0.5
+            dealt[i] = min(max(round(rng.normal(mean, spread)), 0, count - bad), good, count)
+        left, count = bad, count - int(dealt[i])
+    return dealt
 
 
 def shard_counts(totals: np.ndarray, shard: int, per_shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +150,8 @@ def mix_pieces(sized: DataFrame, shares: list[Share], block_words: int = 1024, s
     """The mix as pieces of documents: ``sized`` (id, source, size) with shard, slot, first and last word.
 
     Words are numbered from 0 in each document and ``last`` is one past the
-    piece's end.  Documents without words give no piece.  Sources are few
+    piece's end.  Documents without words give no piece, rows of the same id
+    count as documents of their own, and other columns stay.  Sources are few
     enough to be listed, as their weights are; their sizes don't matter.
     """
     spark = sized.sparkSession
@@ -154,7 +162,7 @@ def mix_pieces(sized: DataFrame, shares: list[Share], block_words: int = 1024, s
     ranges = rows.groupBy("number", "range").agg(F.sum("size").alias("words"))
     ranges = ranges.withColumn("begin", F.sum("words").over(
         Window.partitionBy("number").orderBy("range")) - F.col("words")).drop("words")
-    inner = Window.partitionBy("number", "range").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("number", "range").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (rows.withColumn("until", F.sum("size").over(inner)).join(ranges, ["number", "range"])
               .withColumn("at", F.col("begin") + F.col("until") - F.col("size")).drop("begin", "until", "range"))
     cut = placed.withColumn("block", F.explode(F.sequence(
@@ -170,7 +178,8 @@ def mix_pieces(sized: DataFrame, shares: list[Share], block_words: int = 1024, s
     slots = spark.range(-(-total // shard_blocks)).mapInPandas(
         filled, "number int, block long, take long, shard long, slot long")
     start = F.col("block") * block_words
-    return (cut.join(slots, ["number", "block"])
+    # Both sides grow with the corpus, and Spark can't foresee how many slots there are: never send them all to every worker.
+    return (cut.join(slots.hint("merge"), ["number", "block"])
             .withColumn("first", F.greatest(F.lit(0), start - F.col("at")))
             .withColumn("last", F.least(F.col("size"), start + F.col("take") - F.col("at")))
             .filter("first < last").drop("number", "block", "take", "at"))
@@ -204,13 +213,17 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: its words, its source's words and target, and the words that the mix takes of it."""
+    """For every document: its words, its source's words and target, and the words that the mix takes of it.
+
+    Rows with a repeated id or none are documents of their own.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sized = _sized(documents.select(F.col("doc_id").alias("id"), "source", "text"), F.col("text")).drop("text").checkpoint()
+    sized = _sized(documents.select(F.col("doc_id").alias("id"), "source", "text"), F.col("text")).drop("text")
+    sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     shares = plan_shares(sized)
-    taken = mix_pieces(sized, shares).groupBy("id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    taken = mix_pieces(sized, shares).groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
     targets = spark.createDataFrame([(s.source, s.size, float(s.target)) for s in shares],
                                     "_source string, source_size long, target double")
-    return (sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).join(taken, "id", "left")
+    return (sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).join(taken, "row", "left")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
