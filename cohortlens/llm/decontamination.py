@@ -56,10 +56,13 @@ def _fingerprints(words: Column, width: int) -> Column:
     return let(_prints(words, K), smallest)
 
 
-def _matches(words: Column, item: Column, offset: Column, width: int) -> Column:
-    """Runs (first, last) of document words that match ``item`` laid at ``offset``, long enough to count."""
-    size = F.size(item)
-    differ = F.filter(span(size), lambda i: ~F.coalesce(F.get(words, i + offset - 1) == F.get(item, i - 1), F.lit(False)))
+def _matches(part: Column, item: Column, offset: Column, width: int) -> Column:
+    """Runs (first, last) of document words that match ``item`` laid at ``offset``, long enough to count.
+
+    ``part`` has the document's words under the item, from the document's first word at the earliest.
+    """
+    size, shift = F.size(item), F.least(offset, F.lit(0))
+    differ = F.filter(span(size), lambda i: ~F.coalesce(F.get(part, i + shift - 1) == F.get(item, i - 1), F.lit(False)))
 
     def between(stops: Column) -> Column:
         found = F.transform(span(F.size(stops) - 1), lambda j: F.struct(
@@ -69,6 +72,16 @@ def _matches(words: Column, item: Column, offset: Column, width: int) -> Column:
     return let(F.concat(F.array(F.lit(0)), differ, F.array(size + 1)), between)
 
 
+def _parts(words: Column, hits: Column) -> Column:
+    """``hits`` (key, offset, size) with the words that each of them covers instead of its size."""
+    def part(hit: Column) -> Column:
+        first = F.greatest(hit["offset"], F.lit(0))
+        return F.struct(hit["key"].alias("key"), hit["offset"].alias("offset"),
+                        F.slice(words, first + 1, hit["offset"] + hit["size"] - first).alias("part"))
+
+    return F.transform(hits, part)
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> tuple[DataFrame, DataFrame]:
     """Where items of ``benchmark`` (item_id, text) occur in ``documents`` (doc_id, text).
 
@@ -90,7 +103,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, width: int = WIDT
         return [F.shiftright(prints, _PLACE_BITS).alias("print"),
                 F.col(prints).bitwiseAND((1 << _PLACE_BITS) - 1).cast("int").alias("at")]
 
-    item_prints = (items.select("key", F.explode(of_item).alias("p")).select("key", *placed("p"))
+    item_prints = (items.select("key", F.size("item").alias("size"), F.explode(of_item).alias("p")).select("key", "size", *placed("p"))
                    .withColumnRenamed("at", "item_at"))
     texts = documents.select("doc_id", "text")
     # One pass over the words of all texts; later steps read them again only where there are hits.
@@ -100,12 +113,12 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, width: int = WIDT
     printed = printed.select("doc_id", "of.n_words", "of.prints").checkpoint()
     offsets = (printed.select("doc_id", F.explode("prints").alias("p")).select("doc_id", *placed("p"))
                .join(item_prints, "print")
-               .select("doc_id", "key", (F.col("at") - F.col("item_at")).alias("offset")).distinct()
-               .groupBy("doc_id").agg(F.collect_list(F.struct("key", "offset")).alias("hits")).checkpoint())
+               .select("doc_id", "key", (F.col("at") - F.col("item_at")).alias("offset"), "size").distinct()
+               .groupBy("doc_id").agg(F.collect_list(F.struct("key", "offset", "size")).alias("hits")).checkpoint())
     counted = printed.select("doc_id", "n_words")
     matches = (texts.join(offsets, "doc_id").select("doc_id", _words(F.col("text")).alias("words"), "hits")
-               .select("doc_id", "words", F.inline("hits")).join(items, "key")
-               .select("doc_id", "item_id", F.inline(_matches(F.col("words"), F.col("item"), F.col("offset"), width))))
+               .select("doc_id", F.inline(_parts(F.col("words"), F.col("hits")))).join(items, "key")
+               .select("doc_id", "item_id", F.inline(_matches(F.col("part"), F.col("item"), F.col("offset"), width))))
     return counted, matches
 
 

@@ -78,6 +78,37 @@ def test_line_rules_count_and_keep_prose(spark):
     assert "cookies" not in found[1002].kept_text
 
 
+def test_line_rules_know_cookies_to_eat_and_other_full_stops(spark):
+    # Made-up texts: recipes about cookies, and Japanese lines.
+    baked = "\n".join(f"The cookies of baker{i} need sugar{i} butter{i} spice{i} flour{i}." for i in range(12))
+    japanese = "\n".join(f"これは{i}番目の 短い文です。" for i in range(40))
+    notice = "\n".join(f"This website uses cookies for a{i} b{i} c{i} d{i} e{i} f{i} g{i}." for i in range(12))
+    found = {r.doc_id: r.kept for r in line_rules.clean_lines(frame(spark, [(1, baked), (2, japanese), (3, notice)])).collect()}
+    assert found == {1: True, 2: True, 3: False}
+
+
+def test_long_texts_with_a_frequent_short_item(spark):
+    words = 200_000
+    found = decontamination.contamination(frame(spark, [(1, "the word " * (words // 2))]),
+                                          spark.createDataFrame([("a", "word")], "item_id string, text string")).first()
+    assert (found.n_words, found.n_hit, found["items"]) == (words, words // 2, ["a"])
+
+
+def test_shards_beyond_the_generators_range_are_still_drawn():
+    totals = np.array([3 * 10**9, 10**9, 0, 5])
+    dealt = np.array([source_mixing._deal(np.random.default_rng(i), totals, 10**6) for i in range(200)])
+    assert (dealt.sum(axis=1) == 10**6).all() and (dealt >= 0).all() and (dealt <= totals).all()
+    assert abs(dealt[:, 0].mean() - 750_000) < 200 and 300 < dealt[:, 0].std() < 600
+
+
+def test_repeated_ids_are_mixed_as_documents_of_their_own(spark, scratch):
+    rows = [(7, "a b c " * 20, "s")] * 3 + [(None, "d e f", "s"), (8, None, "s"), (9, "g " * 50, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = source_mixing.document_mix(spark, scratch).collect()
+    assert len(found) == len(rows) and all(r.taken <= 2 * r.size for r in found)
+    assert sum(r.taken for r in found) == pytest.approx(1.5 * sum(r.size for r in found), abs=2)
+
+
 def test_mix_reaches_targets_and_repeats_no_word_more_than_twice(spark):
     sized = spark.createDataFrame(
         [(i, None if i % 11 == 0 else f"s{i % 5}", 0 if i % 13 == 0 else i * i % 97) for i in range(300)],
