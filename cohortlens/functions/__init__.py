@@ -4,8 +4,10 @@ from cohortlens.functions.keys import canonical_id
 from cohortlens.functions.dates import (
     contains_sentinel,
     date_text_outcome,
+    half_year,
     has_unknown_part,
     parse_date_text,
+    possible_days,
 )
 from cohortlens.functions.codes import (
     AESI_CATEGORIES,
@@ -32,11 +34,13 @@ __all__ = [
     "date_text_outcome",
     "dose_group",
     "fmt_fixed",
+    "half_year",
     "has_unknown_part",
     "hormone_drug",
     "is_grade3",
     "parse_date_text",
     "paste_label",
+    "possible_days",
     "reassign_class",
     "regroup_term",
     "snake_case",

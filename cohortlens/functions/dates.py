@@ -41,6 +41,32 @@ def has_unknown_part(col: Column | str) -> Column:
     return _c(col).rlike(r"^[0-9]{4}(99[0-9]{2}|[0-9]{2}99|[-/]99[-/][0-9]{1,2}|[-/][0-9]{1,2}[-/]99)$")
 
 
+def possible_days(col: Column | str) -> tuple[Column, Column]:
+    """First and last day that date text can mean; both NULL for text that names no day, month or year.
+
+    A readable date means itself.  In eight digits, 99 as the month stands for
+    any day of the year, and 99 as the day for any day of the month.
+    """
+    s = _c(col)
+    parsed = parse_date_text(s)
+    compact = s.rlike(COMPACT_PATTERN)
+    any_month = compact & (F.substring(s, 5, 2) == SENTINEL)
+    any_day = compact & (F.substring(s, 7, 2) == SENTINEL)
+
+    def day(known: int, rest: str) -> Column:
+        return F.try_to_date(F.concat(F.substring(s, 1, known), F.lit(rest)), "yyyyMMdd")
+
+    first = F.when(any_month, day(4, "0101")).when(any_day, day(6, "01")).otherwise(parsed)
+    last = F.when(any_month, day(4, "1231")).when(any_day, F.last_day(day(6, "01"))).otherwise(parsed)
+    return first, last
+
+
+def half_year(date: Column | str) -> Column:
+    """First day of the calendar half-year of a date: 1 January or 1 July."""
+    d = _c(date)
+    return F.make_date(F.year(d), F.when(F.month(d) < 7, 1).otherwise(7), F.lit(1))
+
+
 def date_text_outcome(col: Column | str, parsed: Column | None = None) -> Column:
     """Classify date text as 'null', 'empty', 'partial', 'valid' or 'malformed'.
 

@@ -4,8 +4,9 @@
 one pass over the rows, which sums the weights, their products with the
 covariates and those with pairs of covariates over every risk set.
 
-``fit_binary_cox`` is for one binary covariate, which needs no more passes: the partial likelihood depends on the data only through, at each distinct
-death time, the deaths ``d``, the deaths with x = 1 ``s``, and the numbers at
+``fit_binary_cox`` is for one binary covariate, which needs no more passes: the
+partial likelihood depends on the data only through, at each distinct death
+time, the deaths ``d``, the deaths with x = 1 ``s``, and the numbers at
 risk with x = 0 and x = 1 (``r0``, ``r1``).  Spark reduces the rows to that
 per-time table (running sums come from ``ordered_scan``); the table is
 checkpointed and each Newton-Raphson step is one aggregate over it, so only
@@ -28,6 +29,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.newton import FLAT, LONGEST_STEP, newton_maximum
 from cohortlens.operators.ordered import ordered_scan
 from cohortlens.operators.survival import Z95, usable
 
@@ -50,10 +52,6 @@ def risk_sets(df: DataFrame, time_col: str = "time", event_col: str = "event", x
     )
 
 
-#: Longest step of the coefficient; flat stretches of the likelihood would send it far off.
-LONGEST_STEP = 2.0
-
-
 def _score_info(table: DataFrame, beta: float) -> tuple[float, float, float]:
     # Divided by the larger of 1 and e^b, so that no coefficient overflows.
     w0, w1 = math.exp(-max(beta, 0.0)), math.exp(min(beta, 0.0))
@@ -100,10 +98,6 @@ def fit_binary_cox(table: DataFrame, max_iter: int = 50, tol: float = 1e-9) -> d
     return wald(beta, 1.0 / math.sqrt(info))
 
 
-#: Information per death, in units of the covariates' deviations, below which the likelihood counts as flat.
-FLAT = 1e-10
-
-
 def standardized(df: DataFrame, covariates: Sequence[str], time_col: str = "time",
                  event_col: str = "event") -> tuple[DataFrame, list[float]]:
     """Time, event and covariates ``z0``, ``z1``, ... with mean 0 and deviation 1, and the deviations."""
@@ -150,23 +144,11 @@ def fit_cox(rows: DataFrame, scales: Sequence[float], deaths: int, max_iter: int
     """
     if not deaths or not all(scales):
         return None
-    beta = np.zeros(len(scales))
-    likelihood, gradient, information = _derivatives(rows, beta)
-    for _ in range(max_iter):
-        if np.linalg.eigvalsh(information)[0] < FLAT * deaths:
-            return None
-        step = np.linalg.solve(information, gradient)
-        step *= min(1.0, LONGEST_STEP / max(np.abs(step).max(), 1e-300))
-        while True:
-            following = _derivatives(rows, beta + step)
-            if following[0] >= likelihood - 1e-9 * abs(likelihood) or np.abs(step).max() < tol:
-                break
-            step /= 2
-        beta, (likelihood, gradient, information) = beta + step, following
-        if np.abs(step).max() < tol:
-            errors = np.sqrt(np.diag(np.linalg.inv(information)))
-            return [(float(b / s), float(e / s)) for b, e, s in zip(beta, errors, scales)]
-    raise ArithmeticError(f"the Cox fit did not converge in {max_iter} steps")
+    found = newton_maximum(lambda beta: _derivatives(rows, beta), len(scales), FLAT * deaths, max_iter, tol)
+    if found is None:
+        return None
+    beta, covariance = found
+    return [(float(b / s), float(e / s)) for b, e, s in zip(beta, np.sqrt(np.diag(covariance)), scales)]
 
 
 def wald(coef: float, se: float) -> dict:

@@ -30,6 +30,8 @@ from cohortlens.sources import materialize, publish, publish_csv, read_extract
 
 FEED_STUDY, FEED_CHEMO, FEED_HORMONE = 0, 1, 2
 EPISODE_COLUMNS = ("patid", "verno", "pageno", "recordno", "feed", "drug", "start_text", "end_text")
+LINK_COLUMNS = ("source", "target", "n", "source_id", "target_id")
+NODE_COLUMNS = ("node_id", "name", "line", "drug", "inflow", "outflow", "total", "display", "colour")
 LINE_COLUMNS = ("patid", "feed", "drug", "start_date", "end_date", "line", "label", "next_label", "next_start")
 
 
@@ -93,15 +95,14 @@ def _links_with_ids(lines: DataFrame, by=()) -> tuple[DataFrame, DataFrame]:
 def treatment_pathway_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition counts between consecutive lines, with node ids; exported as CSV."""
     links = materialize(transition_links(counted_lines_of(therapy_episodes(spark, data_dir))), data_dir)
-    table = index_links(links, flow_nodes(links)).select("source", "target", "n", "source_id", "target_id")
+    table = index_links(links, flow_nodes(links)).select(*LINK_COLUMNS)
     return publish_csv(table, data_dir, "pathway_links_csv")
 
 
 def treatment_pathway_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow-diagram nodes with line, drug, id, flow totals, label and colour; exported as CSV."""
     _, nodes = _links_with_ids(counted_lines_of(therapy_episodes(spark, data_dir)))
-    table = nodes.select("node_id", "name", "line", "drug", "inflow", "outflow", "total", "display", "colour")
-    return publish_csv(table, data_dir, "pathway_nodes_csv")
+    return publish_csv(nodes.select(*NODE_COLUMNS), data_dir, "pathway_nodes_csv")
 
 
 LONGEST_BREAK = 30

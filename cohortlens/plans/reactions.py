@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cohortlens.functions import canonical_id, parse_date_text
 from cohortlens.functions.codes import AESI_CATEGORIES, HIGH_DOSE_GROUP, LOW_DOSE_GROUP
 from cohortlens.operators.asof import asof_join
+from cohortlens.operators.cox import wald
+from cohortlens.operators.logistic import fit_logistic
 from cohortlens.operators.survival import Z95
-from cohortlens.plans.cohorts import safety_ids, subject_analysis_table
+from cohortlens.plans.cohorts import safety_ids, subject_analysis_table, subject_table_all_patients
 from cohortlens.plans.safety import population_events
-from cohortlens.sources import materialize, read_extract
+from cohortlens.plans.survival import ADJUSTED_COVARIATES, prior_episode_counts
+from cohortlens.sources import materialize, publish, read_extract
 
 
 def cycle_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +150,35 @@ def safety_comparison_by_dose_group(spark: SparkSession, data_dir: str) -> DataF
                          (F.col("n_high") * 100.0 / n_high).alias("pct_high"))
             .withColumn("diff", F.col("pct_high") - F.col("pct_low"))
             .withColumns({"lower": F.col("diff") - Z95 * error, "upper": F.col("diff") + Z95 * error}))
+
+
+PREDICTED_RISKS = "febrile_neutropenia_predictions"
+
+
+def febrile_neutropenia_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratios of drug-related febrile neutropenia for first dose, baseline PSA and prior treatments.
+
+    Each patient's predicted risk is stored as the table PREDICTED_RISKS; it is
+    NULL, like the estimates, where the data allow no unique fit.  Patients
+    without a dose group or a positive PSA value are left out.
+    """
+    cases = read_extract(spark, data_dir, "adverse_events").where("aerl = 2 and aeflg = 1 and aekbn2 = 1").select(
+        canonical_id("patid").alias("patid"), F.lit(True).alias("is_case")).distinct()
+    known = F.col("trtgrp").isNotNull() & (F.col("prepsa_a") > 0) & (F.col("prepsa_a") < float("inf"))
+    patients = (subject_table_all_patients(spark, data_dir).where(known)
+                .join(safety_ids(spark, data_dir), "patid", "left_semi")
+                .join(prior_episode_counts(spark, data_dir), "patid", "left").join(cases, "patid", "left")
+                .select("patid", F.coalesce("is_case", F.lit(False)).alias("is_case"),
+                        (F.col("trtgrp") == HIGH_DOSE_GROUP).cast("double").alias("high_dose"),
+                        F.log("prepsa_a").alias("log_psa"), F.coalesce("prior_episodes", F.lit(0)).alias("prior_episodes")))
+    stored = materialize(patients, data_dir)
+    fit = fit_logistic(stored, ADJUSTED_COVARIATES, "is_case")
+    risk = fit.risk() if fit else F.lit(None).cast("double")
+    publish(stored.select("*", risk.alias("risk")), data_dir, PREDICTED_RISKS)
+    n, found = stored.agg(F.count(F.lit(1)), F.count_if("is_case")).first()
+    names = ("intercept", *ADJUSTED_COVARIATES)
+    estimates = [wald(*x) for x in zip(fit.coef, fit.se)] if fit else [{}] * len(names)
+    statistics = {"coef": "coef", "hr": "odds_ratio", "se": "se", "lower": "lower", "upper": "upper", "p_value": "p_value"}
+    return spark.createDataFrame(
+        [(name, n, found, *map(x.get, statistics)) for name, x in zip(names, estimates)],
+        f"covariate string, n long, cases long, {', '.join(f'{c} double' for c in statistics.values())}")

@@ -5,6 +5,7 @@ from cohortlens.sources.tables import (
     EXTRACTS,
     STUDY_TABLES,
     extract_columns,
+    extracts_state,
     read_extract,
     read_extract_csv,
     read_text_csv,
@@ -27,6 +28,7 @@ __all__ = [
     "EXTRACT_SCHEMAS",
     "STUDY_TABLES",
     "extract_columns",
+    "extracts_state",
     "read_extract_csv",
     "dataset_dir",
     "ensure_checkpoint_dir",

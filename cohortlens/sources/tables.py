@@ -8,7 +8,10 @@ groups it needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The nine extracts of a study folder and the column holding the patient key.
 EXTRACTS = (
@@ -61,6 +64,17 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(data_dir, name))
 
 
+def extracts_state(spark: SparkSession, data_dir: str, names: Sequence[str] = EXTRACTS) -> tuple[int, int, int]:
+    """A fingerprint of the extracts' files: number, bytes, and a checksum of names, sizes and times.
+
+    It changes when any file is added, removed or written again.  Files are
+    listed, not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([extract_path(data_dir, name) for name in names]).select("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def read_extract_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of an extract with a header, using the declared schema.
 
