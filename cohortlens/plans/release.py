@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id
 from cohortlens.operators.replicate import replicate
-from cohortlens.sources import STUDY_TABLES, latest_run, new_run, read_extract
+from cohortlens.sources import STUDY_TABLES, latest_run, new_run, read_extract, tasks_for
 
 RELEASE = "clean_release"
 RELEASED, REPEAT, UNKNOWN_PATIENT = "released", "repeat", "unknown_patient"
@@ -19,12 +19,15 @@ RELEASED, REPEAT, UNKNOWN_PATIENT = "released", "repeat", "unknown_patient"
 def with_outcomes(table: DataFrame, known: DataFrame) -> DataFrame:
     """Every row of ``table`` with its ``outcome``: one of several identical rows stays, if its patient is known.
 
-    Identical rows travel as one row with a count.  NULL equals NULL and NaN
-    equals NaN; text is compared exactly.
+    Rows move once, to the other rows of their patient; there identical ones are
+    counted and the patient is looked up.  NULL equals NULL and NaN equals NaN;
+    text is compared exactly.
     """
-    copies = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    marked = copies.withColumn("_key", canonical_id("patid")).join(
-        known.select(F.col("patid").alias("_key"), F.lit(True).alias("_known")), "_key", "left")
+    tasks = tasks_for(table)
+    by_patient = table.withColumn("_key", canonical_id("patid")).repartition(tasks, "_key")
+    copies = by_patient.groupBy("_key", *table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    marked = copies.join(known.select(F.col("patid").alias("_key"), F.lit(True).alias("_known"))
+                         .repartition(tasks, "_key").distinct(), "_key", "left")
     kept = F.when(F.col("_known"), RELEASED).otherwise(UNKNOWN_PATIENT)
     parts = F.array(F.struct(kept.alias("outcome"), F.lit(1).cast("long").alias("_rows")),
                     F.struct(F.lit(REPEAT).alias("outcome"), (F.col("_copies") - 1).alias("_rows")))
@@ -40,7 +43,7 @@ def clean_study_release(spark: SparkSession, data_dir: str, parallel_jobs: int =
     read; a rerun makes a new release and leaves earlier ones as they were.
     """
     run = new_run(spark, data_dir, RELEASE)
-    known = read_extract(spark, data_dir, "safety_flags").select(canonical_id("patid").alias("patid")).distinct()
+    known = read_extract(spark, data_dir, "safety_flags").select(canonical_id("patid").alias("patid"))
     outcomes = spark.createDataFrame([(x,) for x in (RELEASED, REPEAT, UNKNOWN_PATIENT)], "outcome string")
 
     def release(name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cohortlens.sources.tables import (
     read_extract,
     read_extract_csv,
     read_text_csv,
+    tasks_for,
 )
 from cohortlens.sources.sinks import (
     dataset_dir,
@@ -42,4 +43,5 @@ __all__ = [
     "read_text_csv",
     "scratch_dir",
     "stored_table",
+    "tasks_for",
 ]

@@ -8,6 +8,7 @@ groups it needs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,18 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(data_dir, name))
 
 
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to spread the rows of ``table`` over, so that a larger study means more tasks and not larger ones.
+
+    Given to ``repartition``, the number also keeps Spark from merging the parts
+    by their compressed size, which says little about the memory they take.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_PER_TASK))
+
+
 def extracts_state(spark: SparkSession, data_dir: str, names: Sequence[str] = EXTRACTS) -> tuple[int, int, int]:
     """A fingerprint of the extracts' files: number, bytes, and a checksum of names, sizes and times.
 

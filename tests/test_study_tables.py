@@ -13,8 +13,8 @@ from cohortlens.functions import has_unknown_part
 from cohortlens.operators.profile import distributions
 from cohortlens.plans.cohorts import dose_intensity_by_group, import_cohort_csv, subject_analysis_table, subject_table_distributions
 from cohortlens.plans.pathways import pathway_date_rule_impact, treatment_pathway_links
-from cohortlens.plans.release import clean_study_release, released_table
-from cohortlens.sources import STUDY_TABLES, read_text_csv
+from cohortlens.plans.release import clean_study_release, released_table, with_outcomes
+from cohortlens.sources import STUDY_TABLES, read_extract, read_text_csv
 from tests.study import write_study
 
 
@@ -35,6 +35,18 @@ def test_release_of_hand_worked_rows(spark, scratch):
         assert released_table(spark, folder, "dosing", "repeat").where("patid = '7'").count() == 1
 
 
+def test_release_moves_rows_once(spark, small_dir):
+    """Only to the other rows of their patient, not also for the lookup of patients."""
+    table, known = (read_extract(spark, small_dir, name) for name in ("adverse_events", "safety_flags"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = with_outcomes(table, known)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in text and "ENSURE_REQUIREMENTS" not in text
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_release_accounts_for_every_row(spark, request, folder):
     folder = request.getfixturevalue(folder)
