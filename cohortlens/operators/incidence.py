@@ -6,10 +6,10 @@ each patient once however many of its terms they had.
 
 Distinct counting is done in two aggregation steps instead of
 ``count(DISTINCT ...)``: first one row per (cell, patient) holding the max of
-each flag, then counts per cell.  Both steps aggregate map-side, and the
-first shuffle is keyed by (cell, patient), so a term that holds a large share
-of all events is still spread over many tasks.  Term rows and class
-subtotals come from one pass with grouping sets.
+each flag, then counts per cell.  The first step is keyed by patient too, so a
+term that holds a large share of all events is still spread over many tasks,
+and events that are already partitioned by patient aren't shuffled again.  For
+class subtotals, a patient counts in the first of their rows of the class.
 """
 
 from __future__ import annotations
@@ -38,10 +38,15 @@ def patient_counts(events: DataFrame, id_col: str, keys: Sequence[str], flags: M
     if subtotal_keys is None:
         per_patient = flagged.groupBy(*keys, id_col).agg(*per_patient_aggs).withColumn(SUBTOTAL, F.lit(False))
     else:
-        sets = [[*keys, id_col], [*subtotal_keys, id_col]]
         finer = [k for k in keys if k not in subtotal_keys]
-        per_patient = flagged.groupingSets(sets, *keys, id_col).agg(
-            *per_patient_aggs, (F.grouping(finer[0]) == 1).alias(SUBTOTAL))
+        coarse = Window.partitionBy(*subtotal_keys, id_col).orderBy(*finer)
+        whole = coarse.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        once = flagged.groupBy(*keys, id_col).agg(*per_patient_aggs).select("*", *[
+            F.when(F.row_number().over(coarse) == 1, F.max(f"_f_{k}").over(whole)).alias(f"_c_{k}") for k in flags])
+        is_subtotal = F.grouping(finer[0]) == 1
+        return once.groupingSets([keys, list(subtotal_keys)], *keys).agg(
+            is_subtotal.alias(SUBTOTAL),
+            *[F.when(is_subtotal, F.sum(f"_c_{k}")).otherwise(F.sum(f"_f_{k}")).cast("long").alias(f"n_{k}") for k in flags])
     return per_patient.groupBy(*keys, SUBTOTAL).agg(
         *[F.sum(f"_f_{k}").cast("long").alias(f"n_{k}") for k in flags])
 

@@ -55,7 +55,7 @@ from cohortlens.plans.sqlparts import (
     incidence_sql,
     parse_date,
 )
-from cohortlens.sources import publish, read_extract
+from cohortlens.sources import publish, read_extract, tasks_for
 
 INCIDENCE_COLUMNS = ("soc", "term", SUBTOTAL, "n_any", "pct_any", "n_g3", "pct_g3")
 AESI_COLUMNS = ("aesi", "n_any", "pct_any", "n_g3", "pct_g3")
@@ -95,11 +95,15 @@ def _coded(events: DataFrame, *more: str | Column) -> DataFrame:
 
 
 def population_events(spark: SparkSession, data_dir: str, population: str) -> DataFrame:
-    """Drug-related events of ``all`` safety patients, or of the ``cohort``, with severity, category and coding."""
-    events = _related_events(spark, data_dir)
-    if population == "all":
-        return _coded(events.join(safety_ids(spark, data_dir), "patid", "left_semi"))
-    return _coded(events.where(F.col("saf") == 1).join(cohort_ids(spark, data_dir), "patid", "left_semi"))
+    """Drug-related events of ``all`` safety patients, or of the ``cohort``, with severity, category and coding.
+
+    They come partitioned by patient, in parts of bounded size, so counts per patient need no further shuffle.
+    """
+    events, members = _related_events(spark, data_dir), safety_ids(spark, data_dir)
+    if population != "all":
+        events, members = events.where(F.col("saf") == 1), cohort_ids(spark, data_dir)
+    tasks = tasks_for(read_extract(spark, data_dir, "adverse_events"))
+    return _coded(events.repartition(tasks, "patid").join(members.repartition(tasks, "patid"), "patid"))
 
 
 def drug_reaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:

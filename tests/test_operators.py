@@ -12,6 +12,7 @@ from cohortlens.operators.ordered import ordered_scan, value_bucket, with_bucket
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.operators.replicate import replicate
 from cohortlens.plans import pathways, safety, survival
+from cohortlens.sources import tables
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -95,6 +96,20 @@ def test_incidence_plan_pushes_filters_and_avoids_python(spark, small_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_parts_of_a_population_do_not_grow_with_its_events(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    events = safety.population_events(spark, small_dir, "all")
+    parts = [r["count"] for r in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) > 2000 and max(parts) < 300
+
+
+def test_class_and_term_counts_shuffle_no_events_of_known_patients(spark, small_dir):
+    events = safety.population_events(spark, small_dir, "all")
+    table = safety.incidence_table(events, "com_e_soc_j", "com_e_pt_j", F.lit(1))
+    by_patient = [sum("Exchange" in line and "patid" in line for line in _plan(x).splitlines()) for x in (events, table)]
+    assert by_patient[0] == by_patient[1] > 0
+
+
 def test_event_listing_sorts_by_range_and_pushes_filters(spark, small_dir):
     plan = _plan(safety.adverse_event_listing(spark, small_dir))
     assert "rangepartitioning(patid" in plan
