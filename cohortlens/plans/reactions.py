@@ -7,7 +7,7 @@ patient with very many reports costs no more than another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id, parse_date_text
@@ -19,14 +19,18 @@ from cohortlens.operators.survival import Z95
 from cohortlens.plans.cohorts import safety_ids, subject_analysis_table, subject_table_all_patients
 from cohortlens.plans.safety import population_events
 from cohortlens.plans.survival import ADJUSTED_COVARIATES, prior_episode_counts
-from cohortlens.sources import materialize, publish, read_extract
+from cohortlens.sources import materialize, publish, read_extract, tasks_for
+
+
+def start_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``patid``, ``jetcycle`` and ``start`` of every record of a cycle's start; unreadable dates are NULL."""
+    return read_extract(spark, data_dir, "study_drug_starts").select(
+        canonical_id("patid").alias("patid"), "jetcycle", parse_date_text("jetfdt").alias("start"))
 
 
 def cycle_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``patid``, ``jetcycle`` and ``start``: each patient's earliest readable start date of each cycle."""
-    starts = read_extract(spark, data_dir, "study_drug_starts").select(
-        canonical_id("patid").alias("patid"), "jetcycle", parse_date_text("jetfdt").alias("start"))
-    return (starts.where(F.col("jetcycle").isNotNull() & F.col("start").isNotNull())
+    return (start_records(spark, data_dir).where(F.col("jetcycle").isNotNull() & F.col("start").isNotNull())
             .groupBy("patid", "jetcycle").agg(F.min("start").alias("start")))
 
 
@@ -58,20 +62,31 @@ CYCLE_DAYS = 21
 
 
 def _cycle_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each started cycle of the safety population: ``continued``, its dose and the next one's, and the next one's delay."""
-    starts = cycle_starts(spark, data_dir).join(safety_ids(spark, data_dir), "patid", "left_semi")
-    last = read_extract(spark, data_dir, "study_drug_starts").groupBy(canonical_id("patid").alias("patid")).agg(
-        F.max("jetcycle").alias("last_cycle"))
-    doses = read_extract(spark, data_dir, "dosing").where((F.col("jetdosen") > 0) & ~F.isnan("jetdosen")).groupBy(
-        canonical_id("patid").alias("patid"), "jetcycle").agg(F.max("jetdosen").alias("dose"))
-    earlier = F.col("jetcycle") - 1
-    following = starts.select("patid", earlier.alias("jetcycle"), F.col("start").alias("next_start"))
-    next_doses = doses.select("patid", earlier.alias("jetcycle"), F.col("dose").alias("next_dose"))
-    cycles = starts.join(last, "patid")
-    for table in (following, doses, next_doses):
-        cycles = cycles.join(table, ["patid", "jetcycle"], "left")
-    return cycles.select("patid", "jetcycle", (F.col("last_cycle") > F.col("jetcycle")).alias("continued"), "dose", "next_dose",
-                         (F.datediff("next_start", "start") - CYCLE_DAYS).alias("delay"))
+    """Each started cycle of the safety population: ``continued``, its dose and the next one's, and the next one's delay.
+
+    Starts and doses are stacked and move once, to the other records of their
+    patient; the next cycle is then the next row.
+    """
+    starts = start_records(spark, data_dir).withColumn("listed", F.lit(True))
+    doses = read_extract(spark, data_dir, "dosing").where((F.col("jetdosen") > 0) & ~F.isnan("jetdosen")).select(
+        canonical_id("patid").alias("patid"), "jetcycle", F.col("jetdosen").alias("dose"))
+    records = starts.unionByName(doses, allowMissingColumns=True).where(F.col("jetcycle").isNotNull())
+    tasks = tasks_for(read_extract(spark, data_dir, "study_drug_starts"))
+    cycles = (records.repartition(tasks, "patid")
+              .join(safety_ids(spark, data_dir).repartition(tasks, "patid"), "patid")
+              .groupBy("patid", "jetcycle").agg(F.min("start").alias("start"), F.max("dose").alias("dose"),
+                                                F.max("listed").alias("listed")))
+    in_order = Window.partitionBy("patid").orderBy("jetcycle")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def following(column: str) -> F.Column:
+        return F.when(F.lead("jetcycle").over(in_order) - 1 == F.col("jetcycle"), F.lead(column).over(in_order))
+
+    last_cycle = F.max(F.when(F.col("listed"), F.col("jetcycle"))).over(whole)
+    return cycles.select(
+        "patid", "jetcycle", "start", (last_cycle > F.col("jetcycle")).alias("continued"), "dose",
+        following("dose").alias("next_dose"), (F.datediff(following("start"), "start") - CYCLE_DAYS).alias("delay")).where(
+        F.col("start").isNotNull())
 
 
 def treatment_after_severe_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +98,16 @@ def treatment_after_severe_reaction(spark: SparkSession, data_dir: str) -> DataF
     cycles = materialize(_cycle_outcomes(spark, data_dir), data_dir)
     severe = population_events(spark, data_dir, "all").where("g3").select(
         "patid", parse_date_text("aebeg").alias("onset"), F.col("term_grouped").alias("term")).distinct()
-    starts = cycle_starts(spark, data_dir).join(safety_ids(spark, data_dir), "patid", "left_semi")
-    placed = asof_join(severe, starts, ["patid"], "onset", "start", ["jetcycle", "start"])
-    hit = materialize(placed.where(F.datediff("onset", "start") < CYCLE_DAYS).select("patid", "jetcycle", "term").distinct(), data_dir)
-
-    key, no_term = ["patid", "jetcycle"], F.lit(None).cast("string").alias("term")
-    sets = (cycles.join(hit, key).select(F.lit("term").alias("kind"), "term", *cycles.columns)
-            .unionByName(cycles.join(hit, key, "left_semi").select(F.lit("any").alias("kind"), no_term, "*"))
-            .unionByName(cycles.join(hit, key, "left_anti").select(F.lit("none").alias("kind"), no_term, "*")))
+    placed = asof_join(severe, cycles, ["patid"], "onset", "start", ["jetcycle", "start"])
+    # One row per cycle with all its terms, NULL among them, so cycles are joined once.
+    hit = placed.where(F.datediff("onset", "start") < CYCLE_DAYS).groupBy("patid", "jetcycle").agg(
+        F.collect_set(F.struct(F.lit("term").alias("kind"), "term")).alias("terms"))
+
+    def one(kind: str) -> F.Column:
+        return F.array(F.struct(F.lit(kind).alias("kind"), F.lit(None).cast("string").alias("term")))
+
+    sets = cycles.join(hit, ["patid", "jetcycle"], "left").select(
+        F.inline(F.coalesce(F.concat(one("any"), "terms"), one("none"))), *cycles.columns)
     both_doses = F.col("dose").isNotNull() & F.col("next_dose").isNotNull()
     found = sets.groupBy("kind", "term").agg(
         F.count(F.lit(1)).alias("cycles"), F.count_if("continued").alias("continued"), F.count_if(both_doses).alias("n_dose"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.ordered import ordered_scan, value_bucket, with_bucket
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.operators.replicate import replicate
-from cohortlens.plans import pathways, safety, survival
+from cohortlens.plans import pathways, reactions, safety, survival
 from cohortlens.sources import tables
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -110,6 +110,10 @@ def test_class_and_term_counts_shuffle_no_events_of_known_patients(spark, small_
     assert by_patient[0] == by_patient[1] > 0
 
 
+def test_treatment_course_reads_each_table_once(spark, small_dir):
+    assert _plan(reactions._cycle_outcomes(spark, small_dir)).count("FileScan parquet") == 3
+
+
 def test_event_listing_sorts_by_range_and_pushes_filters(spark, small_dir):
     plan = _plan(safety.adverse_event_listing(spark, small_dir))
     assert "rangepartitioning(patid" in plan
