@@ -16,7 +16,6 @@ and repeated tasks give the same mix.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from .columns import SPACED_WORDS
 from .wordhash import mix as scramble
 
+_SPACE = r"[\x20\x09-\x0D]"
+_WORD_STARTS = rf"(?<={_SPACE})(?!{_SPACE}|\z)"
+
 #: Ranges of documents in which word positions are summed up side by side.
 _RANGES = 4096
 
@@ -185,6 +187,14 @@ def mix_pieces(sized: DataFrame, shares: list[Share], block_words: int = 1024, s
             .filter("first < last").drop("number", "block", "take", "at"))
 
 
+def _words_between(text: Column, first: Column, last: Column) -> Column:
+    """The words ``first`` to ``last`` - 1 of a text, each with the white space after it."""
+    words = F.split(text, _WORD_STARTS)
+    # White space before the first word is a part of its own.
+    before = F.when(text.rlike(f"^{_SPACE}"), 1).otherwise(0)
+    return F.array_join(F.slice(words, (first + before + 1).cast("int"), (last - first).cast("int")), "")
+
+
 def mix_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix of ``documents`` (doc_id, text, source and others): one row for each piece, with its own text.
 
@@ -196,17 +206,10 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     light = _sized(documents.select(F.col("doc_id").alias("id"), "source", "text"), F.col("text")).drop("text")
     pieces = mix_pieces(light, plan_shares(light), **options).select(F.struct("id", "first", "last", "size").alias("_piece"))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, first: pd.Series, last: pd.Series, size: pd.Series) -> pd.Series:
-        def piece(text, a, b, n):
-            if (a, b) == (0, n):
-                return text
-            begins = [m.start() for m in re.finditer(SPACED_WORDS, text)]
-            return text[begins[a]:begins[b] if b < n else len(text)]
-        return pd.Series([piece(*x) for x in zip(texts, first, last, size)])
-
+    first, last = F.col("_piece.first"), F.col("_piece.last")
+    whole = (first == 0) & (last == F.col("_piece.size"))
     mixed = documents.join(pieces, F.col("doc_id") == F.col("_piece.id")).withColumn(
-        "text", cut("text", "_piece.first", "_piece.last", "_piece.size"))
+        "text", F.when(whole, F.col("text")).otherwise(_words_between(F.col("text"), first, last)))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

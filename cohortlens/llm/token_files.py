@@ -36,6 +36,7 @@ from .wordhash import slices, words
 _MAGIC = b"TOKC"
 _BLOCK_IDS = 1 << 21
 _GROUP_IDS = _BLOCK_IDS
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WordIds:
@@ -55,7 +56,9 @@ class _WordIds:
     def _encode_words(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many each has."""
         joined = ["\t".join(found[i:i + 64]) + "\t" for i in range(0, len(found), 64)]
-        ids = np.concatenate([np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        # A few at a time: an encoding takes far more memory than its ids.
+        ids = np.concatenate([np.array(e.ids, np.int64) for i in range(0, len(joined), 64)
+                              for e in self.tokenizer.encode_batch_fast(joined[i:i + 64], add_special_tokens=False)])
         tabs = np.flatnonzero(ids == self.tab)
         return ids[ids != self.tab], np.diff(tabs, prepend=-1) - 1
 
@@ -166,8 +169,23 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int, fo
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.filter("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", (F.col("doc_id") if order is None else order).alias("place"))
-    return (rows.repartitionByRange(parts, "place").sortWithinPartitions("place", "doc_id", "text").drop("place")
-            .mapInArrow(written, "part long, path string, documents long, ids long").checkpoint())
+    ordered = rows.repartitionByRange(parts, "place").sortWithinPartitions("place", "doc_id", "text").drop("place")
+    return _run_in_small_batches(ordered.mapInArrow(written, "part long, path string, documents long, ids long"))
+
+
+def _run_in_small_batches(made: DataFrame, most: str = "8m") -> DataFrame:
+    """Checkpoint ``made``, whose Python functions get about ``most`` of text at a time.
+
+    Both Spark and Python hold a batch, some of the time twice, in every task;
+    by rows alone, one of long texts takes as much as the rest of the work.
+    """
+    spark = made.sparkSession
+    session_size = spark.conf.get(_BATCH_SIZE)
+    spark.conf.set(_BATCH_SIZE, most)
+    try:
+        return made.checkpoint()
+    finally:
+        spark.conf.set(_BATCH_SIZE, session_size)
 
 
 def read_token_files(files: DataFrame) -> DataFrame:

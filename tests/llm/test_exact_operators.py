@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -190,3 +191,30 @@ def test_empty_tables(spark):
     assert line_rules.clean_lines(none).count() == 0
     assert source_mixing.mix_documents(none).count() == 0
     assert decontamination.contamination(none, spark.createDataFrame([], "item_id string, text string")).count() == 0
+
+
+def test_mixed_texts_are_cut_without_python(spark):
+    texts = [(1, " \n one two\t\tthree  four "), (2, "\u00a0a \U0001F600\U0001F600 c\x0bd\n"), (3, "x")] + made_up()[10:40]
+    texts = [(i, t) for i, (_, t) in enumerate(texts)]
+    mixed = source_mixing.mix_documents(frame(spark, texts), block_words=3)
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    pieces = {}
+    for i, t in texts:
+        begins = [m.start() for m in SPACED.finditer(t or "")]
+        ends = [*begins[1:], len(t or "")]
+        pieces[i] = {t} | {t[a:b] for k, a in enumerate(begins) for b in ends[k:k + 3]}
+    rows = mixed.collect()
+    assert len(rows) > 100 and all(r.text in pieces[r.doc_id] and r.n_chars == len(r.text) for r in rows)
+
+
+def test_long_texts_are_tokenized_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = [r.size for r in token_files._run_in_small_batches(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 300 * 100_000 and max(found) < 10 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
