@@ -16,7 +16,7 @@ from cohortlens.operators.profile import NUMERIC_STATS, TEXT_STATS, distribution
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.plans.sqlparts import ADR_STOP, EXPOSURE, SUBJECT, canonical, cohort_population, numeric_profile
 from cohortlens.plans.sqlparts import text_profile
-from cohortlens.sources import materialize, publish, read_extract, read_text_csv
+from cohortlens.sources import materialize, publish, read_extract, read_text_csv, tasks_for
 
 BASELINE_COLUMNS = ("patid", "fstdosen", "fstdosec", "fstdosec2", "fstdate", "enddate", "obsterm", "doses",
                     "dosecyc", "rdi", "prepsa_a", "psaeff2_a", "stopum", "stop_ae", "ttf")
@@ -60,13 +60,14 @@ def exposure_from_doses(dosing: DataFrame, id_col: str = "patid", cycle: str = "
     The running peak differs from the plain sum only after a negative
     correction.  Unless ``skip_nulls``, one missing dose makes it NULL.
 
-    Identical records are first collapsed with a count (map-side), so the
-    window by patient runs over distinct (cycle, dose) pairs, never over a
-    patient's raw copies.  Within a run of ``k`` equal doses ``d`` the running
-    sum peaks at the run's end when ``d >= 0`` and at its first copy otherwise.
+    Records move once, to their patient's part; parts are of bounded size.
+    There, identical records are first collapsed with a count, so the window by
+    patient runs over distinct (cycle, dose) pairs, never over a patient's raw
+    copies.  Within a run of ``k`` equal doses ``d`` the running sum peaks at
+    the run's end when ``d >= 0`` and at its first copy otherwise.
     """
     keyed = dosing.select(canonical_id(id_col).alias("patid"), F.col(cycle).alias("_cyc"), F.col(dose).alias("_dose"))
-    runs = keyed.groupBy("patid", "_cyc", "_dose").agg(F.count(F.lit(1)).alias("_k"))
+    runs = keyed.repartition(tasks_for(dosing), "patid").groupBy("patid", "_cyc", "_dose").agg(F.count(F.lit(1)).alias("_k"))
     w = (Window.partitionBy("patid").orderBy(F.col("_cyc").asc_nulls_last(), F.col("_dose").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, 0))
     run_total = F.col("_dose") * F.col("_k")
@@ -121,12 +122,17 @@ def adr_discontinuation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per cohort patient with baseline, exposure, first-dose group and ADR discontinuation."""
+    """One row per cohort patient with baseline, exposure, first-dose group and ADR discontinuation.
+
+    All tables are joined in the parts in which the exposure comes, so a larger study means more parts and not larger ones.
+    """
+    tasks = tasks_for(read_extract(spark, data_dir, "dosing"))
     base = read_extract(spark, data_dir, "baseline").select(
         canonical_id("patid").alias("patid"), *BASELINE_COLUMNS[1:])
-    cohort = base.join(cohort_ids(spark, data_dir), "patid", "left_semi")
+    members, stopped = (x(spark, data_dir).repartition(tasks, "patid") for x in (cohort_ids, adr_discontinuation_flag))
+    cohort = base.repartition(tasks, "patid").join(members, "patid", "left_semi")
     with_exposure = cohort.join(drug_exposure_per_patient(spark, data_dir), "patid", "inner")
-    flagged = with_exposure.join(adr_discontinuation_flag(spark, data_dir), "patid", "left")
+    flagged = with_exposure.join(stopped, "patid", "left")
     return flagged.select(*BASELINE_COLUMNS, *EXPOSURE_COLUMNS, dose_group("fstdosen").alias("trtgrp"), "adr_stop")
 
 

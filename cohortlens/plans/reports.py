@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import canonical_id
 from cohortlens.operators.flow import flow_nodes, index_links, transition_links
 from cohortlens.operators.survival import curve_points, life_table, usable
-from cohortlens.plans.cohorts import cohort_ids, safety_ids, subject_analysis_table
+from cohortlens.plans.cohorts import cohort_ids, safety_ids
 from cohortlens.plans.pathways import LINK_COLUMNS, NODE_COLUMNS, counted_lines_of, therapy_episodes
 from cohortlens.plans.safety import aesi_table, incidence_table, population_events
 from cohortlens.plans.summaries import characteristics_cells, grouped_subjects
@@ -24,8 +24,8 @@ Reports = dict[str, DataFrame]
 
 
 def _characteristics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Reports]:
-    subjects = subject_analysis_table(spark, data_dir).where(F.col("trtgrp").isNotNull())
-    return subjects, {"cohort_characteristics_report": characteristics_cells(grouped_subjects(spark, data_dir))}
+    subjects = grouped_subjects(spark, data_dir)
+    return subjects, {"cohort_characteristics_report": characteristics_cells(subjects)}
 
 
 def _incidence(population: str, members: Callable) -> Callable[[SparkSession, str], tuple[DataFrame, Reports]]:

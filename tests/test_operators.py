@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.ordered import ordered_scan, value_bucket, with_bucket
 from cohortlens.operators.quantiles import exact_quantiles, qcol
 from cohortlens.operators.replicate import replicate
-from cohortlens.plans import pathways, reactions, safety, survival
+from cohortlens.plans import cohorts, pathways, reactions, safety, survival
 from cohortlens.sources import tables
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -103,6 +103,14 @@ def test_parts_of_a_population_do_not_grow_with_its_events(spark, small_dir, mon
     assert sum(parts) > 2000 and max(parts) < 300
 
 
+def test_parts_of_the_subject_table_do_not_grow_with_the_doses(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    tasks = tables.tasks_for(tables.read_extract(spark, small_dir, "dosing"))
+    for table in (cohorts.drug_exposure_per_patient, cohorts.subject_analysis_table):
+        parts = [r["count"] for r in table(spark, small_dir).groupBy(F.spark_partition_id()).count().collect()]
+        assert tasks / 2 < len(parts) <= tasks and max(parts) < 50
+
+
 def test_class_and_term_counts_shuffle_no_events_of_known_patients(spark, small_dir):
     events = safety.population_events(spark, small_dir, "all")
     table = safety.incidence_table(events, "com_e_soc_j", "com_e_pt_j", F.lit(1))
