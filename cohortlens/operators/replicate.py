@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 CHUNK = 10_000
 
 
-def replicate(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times (rows with a count of 0 or less vanish)."""
+def replicate(df: DataFrame, count_col: str, chunk: int = CHUNK, most: int | None = None) -> DataFrame:
+    """Repeat each row ``count_col`` times (rows with a count of 0 or less vanish).
+
+    Small and large counts are taken from ``df`` one after the other, so it is
+    computed twice.  If no count is above ``most`` and that is within a chunk,
+    there are no large ones, and ``df`` is computed once.
+    """
     n = F.col(count_col).cast("long")
     small = df.where((n > 0) & (n <= chunk)).withColumn(
         "_i", F.explode(F.sequence(F.lit(1).cast("long"), n))).drop("_i")
+    if most is not None and most <= chunk:
+        return small
     chunks = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
     spread = chunks.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))

@@ -21,17 +21,19 @@ def with_outcomes(table: DataFrame, known: DataFrame) -> DataFrame:
 
     Rows move once, to the other rows of their patient; there identical ones are
     counted and the patient is looked up.  NULL equals NULL and NaN equals NaN;
-    text is compared exactly.
+    text is compared exactly.  Identical rows have one patient, so the largest
+    number of rows of a patient bounds the copies of a row.
     """
     tasks = tasks_for(table)
-    by_patient = table.withColumn("_key", canonical_id("patid")).repartition(tasks, "_key")
+    most = table.groupBy("patid").count().agg(F.max("count")).first()[0] or 0
+    by_patient = table.repartition(tasks, canonical_id("patid")).withColumn("_key", canonical_id("patid"))
     copies = by_patient.groupBy("_key", *table.columns).agg(F.count(F.lit(1)).alias("_copies"))
     marked = copies.join(known.select(F.col("patid").alias("_key"), F.lit(True).alias("_known"))
                          .repartition(tasks, "_key").distinct(), "_key", "left")
     kept = F.when(F.col("_known"), RELEASED).otherwise(UNKNOWN_PATIENT)
     parts = F.array(F.struct(kept.alias("outcome"), F.lit(1).cast("long").alias("_rows")),
                     F.struct(F.lit(REPEAT).alias("outcome"), (F.col("_copies") - 1).alias("_rows")))
-    return replicate(marked.select(*table.columns, F.inline(parts)), "_rows").drop("_rows")
+    return replicate(marked.select(*table.columns, F.inline(parts)), "_rows", most=most).drop("_rows")
 
 
 def clean_study_release(spark: SparkSession, data_dir: str, parallel_jobs: int = 4) -> DataFrame:

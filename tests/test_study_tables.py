@@ -47,6 +47,19 @@ def test_release_moves_rows_once(spark, small_dir):
     assert "SortMergeJoin" in text and "ENSURE_REQUIREMENTS" not in text
 
 
+@pytest.mark.parametrize("copies, readings", [(3, 1), (10_002, 2)])
+def test_release_reads_moved_rows_again_only_for_many_copies(spark, copies, readings):
+    known = spark.createDataFrame([("0000000012",)], "patid string")
+    table = spark.createDataFrame([(None, None), (None, None), ("7", ""), ("0000000012", "x")], "patid string, note string").union(
+        spark.range(copies).selectExpr("'12'", "CAST(NULL AS string)"))
+    marked = with_outcomes(table, known)
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == readings
+    assert {tuple(r) for r in marked.groupBy("patid", "note", "outcome").count().collect()} == {
+        (None, None, "unknown_patient", 1), (None, None, "repeat", 1), ("7", "", "unknown_patient", 1),
+        ("0000000012", "x", "released", 1), ("12", None, "released", 1), ("12", None, "repeat", copies - 1)}
+    assert with_outcomes(table.limit(0), known).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_release_accounts_for_every_row(spark, request, folder):
     folder = request.getfixturevalue(folder)
