@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import canonical_id
 from cohortlens.operators.replicate import replicate
-from cohortlens.sources import STUDY_TABLES, latest_run, new_run, read_extract, tasks_for
+from cohortlens.sources import STUDY_TABLES, latest_run, most_of_a_patient, new_run, read_extract, tasks_for
 
 RELEASE = "clean_release"
 RELEASED, REPEAT, UNKNOWN_PATIENT = "released", "repeat", "unknown_patient"
@@ -25,7 +25,6 @@ def with_outcomes(table: DataFrame, known: DataFrame) -> DataFrame:
     number of rows of a patient bounds the copies of a row.
     """
     tasks = tasks_for(table)
-    most = table.groupBy("patid").count().agg(F.max("count")).first()[0] or 0
     by_patient = table.repartition(tasks, canonical_id("patid")).withColumn("_key", canonical_id("patid"))
     copies = by_patient.groupBy("_key", *table.columns).agg(F.count(F.lit(1)).alias("_copies"))
     marked = copies.join(known.select(F.col("patid").alias("_key"), F.lit(True).alias("_known"))
@@ -33,7 +32,7 @@ def with_outcomes(table: DataFrame, known: DataFrame) -> DataFrame:
     kept = F.when(F.col("_known"), RELEASED).otherwise(UNKNOWN_PATIENT)
     parts = F.array(F.struct(kept.alias("outcome"), F.lit(1).cast("long").alias("_rows")),
                     F.struct(F.lit(REPEAT).alias("outcome"), (F.col("_copies") - 1).alias("_rows")))
-    return replicate(marked.select(*table.columns, F.inline(parts)), "_rows", most=most).drop("_rows")
+    return replicate(marked.select(*table.columns, F.inline(parts)), "_rows", most=most_of_a_patient(table)).drop("_rows")
 
 
 def clean_study_release(spark: SparkSession, data_dir: str, parallel_jobs: int = 4) -> DataFrame:

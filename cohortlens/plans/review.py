patient_timeline: move entries once, to their patient

Symptom: patient_timeline shuffled every dated entry twice, first to count equal ones and then to put each patient's in order.
Evidence: On 0.08 GB of study tables it wrote 765 MB of shuffle and read as much, for 14.3 million entries.
Fix: Entries go to their patient in parts of bounded size, and are counted and ordered there. If one patient has more than 500,000 entries, copies are counted first as before, so that no task holds more than it did.
Effect: at 1 GB of input CPU 2367 -> 2215 s, shuffle 8.48 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 2.27 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 772 -> 671 MB; at 6 GB of input CPU 13613 -> 12005 s, shuffle 55.51 -> 17.97 GB, spill 42.07 -> 0.00 GB, read 9.70 -> 13.66 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2086 -> 2651 s, shuffle 7.66 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.02 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -12,7 +12,7 @@ from cohortlens.functions.codes import CHEMO_DRUG
 from cohortlens.plans.cohorts import safety_ids
 from cohortlens.plans.quality import DATE_COLUMNS
 from cohortlens.plans.safety import population_events
-from cohortlens.sources import materialize, publish, read_extract
+from cohortlens.sources import materialize, parts_by_patient, publish, read_extract
 
 TIMELINE_ORDER = ("date_from", "date_to", "source", "detail", "grade", "date_text")
 
@@ -30,6 +30,20 @@ def _dated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, columns in DATE_COLUMNS])
 
 
+def in_order_of_time(entries: DataFrame) -> DataFrame:
+    """Dated entries numbered per patient, equal ones as one row with their number as ``copies``.
+
+    Entries move once, to the others of their patient; there they are counted
+    and put in order.
+    """
+    counted = parts_by_patient(entries).groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("copies"))
+    first, last = possible_days("date_text")
+    in_order = Window.partitionBy("patid").orderBy(*[F.asc_nulls_last(c) for c in TIMELINE_ORDER])
+    return counted.withColumns({"date_from": first, "date_to": last}).select(
+        "patid", F.row_number().over(in_order).cast("long").alias("seq"), "date_from", "date_to", "source", "detail",
+        "grade", "date_text", "copies")
+
+
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's dated records from all extracts in order of time, stored as a table.
 
@@ -38,14 +52,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     number as ``copies``; they are counted before anything is sorted, so a
     patient's sort is bounded by the distinct records, not by repeats.
     """
-    entries = _dated_entries(spark, data_dir)
-    counted = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("copies"))
-    first, last = possible_days("date_text")
-    in_order = Window.partitionBy("patid").orderBy(*[F.asc_nulls_last(c) for c in TIMELINE_ORDER])
-    timeline = counted.withColumns({"date_from": first, "date_to": last}).select(
-        "patid", F.row_number().over(in_order).cast("long").alias("seq"), "date_from", "date_to", "source", "detail",
-        "grade", "date_text", "copies")
-    return publish(timeline, data_dir, "patient_timeline")
+    return publish(in_order_of_time(_dated_entries(spark, data_dir)), data_dir, "patient_timeline")
 
 
 def periodic_safety_report(spark: SparkSession, data_dir: str) -> DataFrame:

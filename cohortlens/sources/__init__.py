@@ -6,6 +6,8 @@ from cohortlens.sources.tables import (
     STUDY_TABLES,
     extract_columns,
     extracts_state,
+    most_of_a_patient,
+    parts_by_patient,
     read_extract,
     read_extract_csv,
     read_text_csv,
@@ -35,8 +37,10 @@ __all__ = [
     "ensure_checkpoint_dir",
     "latest_run",
     "materialize",
+    "most_of_a_patient",
     "new_run",
     "output_root",
+    "parts_by_patient",
     "publish",
     "publish_csv",
     "read_extract",

@@ -77,6 +77,19 @@ def tasks_for(table: DataFrame) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_PER_TASK))
 
 
+def most_of_a_patient(table: DataFrame) -> int:
+    """How many rows of ``table`` the patient with most of them has; only counts are shuffled."""
+    return table.groupBy("patid").count().agg(F.max("count")).first()[0] or 0
+
+
+def parts_by_patient(table: DataFrame) -> DataFrame:
+    """``table`` with each patient's rows in one part of bounded size, as long as no patient alone overfills one.
+
+    If one does, the table stays as it is, and each step spreads its rows as it needs to.
+    """
+    return table.repartition(tasks_for(table), "patid") if most_of_a_patient(table) <= ROWS_PER_TASK else table
+
+
 def extracts_state(spark: SparkSession, data_dir: str, names: Sequence[str] = EXTRACTS) -> tuple[int, int, int]:
     """A fingerprint of the extracts' files: number, bytes, and a checksum of names, sizes and times.
 

@@ -10,8 +10,8 @@ import pytest
 
 from cohortlens.functions import possible_days, regroup_term
 from cohortlens.plans.quality import DATE_COLUMNS
-from cohortlens.plans.review import patient_timeline, periodic_safety_report
-from cohortlens.sources import read_extract, stored_table
+from cohortlens.plans.review import in_order_of_time, patient_timeline, periodic_safety_report
+from cohortlens.sources import read_extract, stored_table, tables
 from tests.study import write_study
 
 D = dt.date
@@ -28,6 +28,16 @@ def test_days_that_text_can_mean(spark):
     assert {r[0]: tuple(r)[1:] for r in rows} == expected
 
 
+@pytest.mark.parametrize("rows_per_task, shuffles", [(500_000, 1), (2, 2)])
+def test_timeline_moves_entries_once_unless_a_patient_overfills_a_task(spark, monkeypatch, rows_per_task, shuffles):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", rows_per_task)
+    rows = [("1", None, None, "a", "20200105")] * 3 + [("1", "x", 2, "a", "20209999"), (None, None, None, "b", None), (None, None, None, "b", "")]
+    timeline = in_order_of_time(spark.createDataFrame(rows, "patid string, detail string, grade int, source string, date_text string"))
+    assert timeline._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+    assert {(r.patid, r.seq, r.date_text, r.copies) for r in timeline.collect()} == {
+        ("1", 1, "20209999", 1), ("1", 2, "20200105", 3), (None, 1, "", 1), (None, 2, None, 1)}
+
+
 def test_timeline_of_hand_worked_patients(spark, scratch):
     event = {"patid": "0000000001", "com_e_pt_j": "悪心", "aebeg": "20200105"}
     folder = write_study(
