study_report_package: shuffle less for incidence and pathways

Symptom: study_report_package shuffled each patient's reactions twice per incidence table, and sent therapy episodes together with sort keys that repeat most of their columns.
Evidence: On 0.1 GB of study tables it wrote 987 MB of shuffle and read as much. Gathering the episodes of a day alone wrote 176 MB for 64 MB of input.
Fix: Reactions go to their patient once per table, in as many parts as the events have. Sort keys are made after a day's episodes have come together; all pathway queries share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2892 -> 2451 s, shuffle 10.60 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.60 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 463 -> 463 MB; at 6 GB of input CPU 12167 -> 9787 s, shuffle 63.74 -> 43.55 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 9.58 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 2544 -> 2206 s, shuffle 9.91 -> 6.97 GB, spill 0.23 -> 0.23 GB, read 1.73 -> 1.73 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 983 -> 983 MB.

@@ -54,15 +54,18 @@ def counted_therapy_lines(episodes: DataFrame, id_col: str = "patid", date_col:
     patient for line numbers and the next day's first episode.
     """
     cols = episodes.columns
-    ties = [c for c in tie_breaks if c in cols]
     rest = [c for c in cols if c not in (id_col, date_col)]
+    ties = [c for c in tie_breaks if c in rest]
     counted = episodes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
-    # NULL last: each tie-break sorts behind a flag that says whether it is NULL.
-    order = [F.struct(F.col(c).isNull(), F.col(c)).alias(f"_o{i}") for i, c in enumerate(ties)]
-    episode = F.struct(*order, F.struct(*[F.col(c) for c in rest], "_copies").alias("_e"))
+    def sortable(x: F.Column) -> F.Column:
+        """NULL last: each tie-break sorts behind a flag that says whether it is NULL."""
+        return F.struct(*[F.struct(x[c].isNull(), x[c]).alias(f"_o{i}") for i, c in enumerate(ties)], x.alias("_e"))
+
+    # Sort keys repeat most of an episode, so they are made only where a day's episodes have come together.
+    episodes_of_day = F.collect_list(F.struct(*rest, "_copies"))
     days = counted.groupBy(id_col, date_col).agg(
-        F.transform(F.array_sort(F.collect_list(episode)), lambda x: x["_e"]).alias("_day"),
+        F.transform(F.array_sort(F.transform(episodes_of_day, sortable)), lambda x: x["_e"]).alias("_day"),
         F.sum("_copies").alias("_day_rows"))
     by_day = Window.partitionBy(id_col).orderBy(F.col(date_col).asc_nulls_last())
     before = F.coalesce(F.sum("_day_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -16,7 +16,7 @@ from cohortlens.plans.pathways import LINK_COLUMNS, NODE_COLUMNS, counted_lines_
 from cohortlens.plans.safety import aesi_table, incidence_table, population_events
 from cohortlens.plans.summaries import characteristics_cells, grouped_subjects
 from cohortlens.plans.survival import follow_up, kaplan_meier_curve, median_survival, survival_risk_table
-from cohortlens.sources import extracts_state, latest_run, materialize, new_run
+from cohortlens.sources import extracts_state, latest_run, materialize, new_run, read_extract, tasks_for
 
 PACKAGE = "study_reports"
 
@@ -35,6 +35,7 @@ def _incidence(population: str, members: Callable) -> Callable[[SparkSession, st
         had = materialize(population_events(spark, data_dir, population).groupBy(*coding).agg(F.max("g3").alias("g3")), data_dir)
         patients = materialize(members(spark, data_dir), data_dir)
         size = F.lit(patients.count())
+        had = had.repartition(tasks_for(read_extract(spark, data_dir, "adverse_events")), "patid")
         return patients, {
             f"ae_incidence_{population}": incidence_table(had, "com_e_soc_j", "com_e_pt_j", size),
             f"ae_incidence_{population}_regrouped": incidence_table(had, "soc_grouped", "term_grouped", size),

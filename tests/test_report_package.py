@@ -35,6 +35,13 @@ def test_reports_equal_the_single_ones(spark, odd_dir):
     assert {r.report: (r.rows, r.patients) for r in again.collect()} == manifest
 
 
+def test_incidence_reports_move_patients_once(spark, small_dir):
+    _, tables = reports._incidence("all", cohorts.safety_ids)(spark, small_dir)
+    for name, table in tables.items():
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert sum("Exchange" in line and "patid#" in line for line in plan.splitlines()) == 1, name
+
+
 def test_failed_or_outdated_runs_leave_the_earlier_set(spark, scratch, monkeypatch):
     folder = write_study(spark, scratch, safety_flags=[{"patid": "1", "saf": 1}])
     with pytest.raises(LookupError):

@@ -84,6 +84,12 @@ def test_counted_lines_give_the_same_links(spark):
     assert Counter(tuple(r) for r in transition_links(counted).collect()) == plain
 
 
+def test_episodes_move_without_sort_keys(spark):
+    plan = counted_therapy_lines(spark.createDataFrame(odd_episodes(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    gathered = re.findall(r"partial_collect_list\((.*)", plan)
+    assert gathered and not any("isnull" in x for x in gathered)
+
+
 def test_no_task_sees_a_whole_patient_of_rows(spark):
     plan = counted_therapy_lines(spark.createDataFrame(odd_episodes(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
     # Copies are collapsed map-side and episodes gathered by patient and day; the exchange by
